@@ -1,0 +1,58 @@
+"""Mergeable frequency sketch for heavy hitters.
+
+Each partition keeps a Misra-Gries summary of at most ``k`` counters over its
+rows (processed in Arrow batches with pandas), emits it with its row count,
+and the summaries are merged by an ordinary grouped sum. The merged estimate
+of a key never exceeds its true count and falls short by at most
+``n / (k + 1)`` for ``n`` rows in total, whatever the number of distinct keys
+or partitions; memory per task is bounded by ``k``.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _reduce(summary: pd.Series, k: int) -> pd.Series:
+    if len(summary) <= k:
+        return summary
+    cut = summary.nlargest(k + 1).iloc[-1]
+    summary = summary - cut
+    return summary[summary > 0]
+
+
+def misra_gries(df: DataFrame, cols: Sequence[str], k: int) -> tuple[DataFrame, DataFrame]:
+    """``(estimates, total)``: per key the merged lower-bound estimate
+    ``estimate`` (keys with none are absent), and a one-row ``rows`` total."""
+    cols = list(cols)
+    key_fields = [T.StructField(c, T.StringType(), True) for c in cols]
+    schema = T.StructType(key_fields + [T.StructField("estimate", T.LongType()),
+                                        T.StructField("is_total", T.BooleanType())])
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        seen = 0
+        for pdf in batches:
+            seen += len(pdf)
+            counts = pdf.fillna("\u0000").groupby(cols, sort=False).size().astype("int64")
+            summary = counts if summary.empty else summary.add(counts, fill_value=0).astype("int64")
+            summary = _reduce(summary, k)
+        out = summary.rename("estimate").reset_index() if not summary.empty else \
+            pd.DataFrame({**{c: pd.Series(dtype="object") for c in cols},
+                          "estimate": pd.Series(dtype="int64")})
+        for c in cols:
+            out[c] = out[c].where(out[c] != "\u0000", None)
+        out["is_total"] = False
+        total = pd.DataFrame({**{c: [None] for c in cols}, "estimate": [seen], "is_total": [True]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    partial = df.select(*[F.col(c).cast("string") for c in cols]).mapInPandas(summarize, schema)
+    estimates = (partial.where(~F.col("is_total")).groupBy(*cols)
+                 .agg(F.sum("estimate").cast("long").alias("estimate")))
+    total = partial.where(F.col("is_total")).agg(F.sum("estimate").cast("long").alias("rows"))
+    return estimates, total
