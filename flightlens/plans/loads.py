@@ -189,15 +189,37 @@ def _partition_tag(year: Column, month: Column) -> Column:
                     F.coalesce(month, F.lit("\u0000")))
 
 
+def upsert_current(spark: SparkSession, rows: DataFrame, data: str) -> None:
+    """Merge raw record ``rows`` into the current-flights table at ``data``
+    (raw text columns, partitioned by Year and Month): per natural key the
+    greatest (loaded_at, fields) wins.
+
+    Only the (Year, Month) partitions the rows touch are read and rewritten
+    (dynamic partition overwrite). The merge is a maximum, so applying the
+    same rows twice leaves the table unchanged, and a merge redone after a
+    stop gives the same table. The merged result is checkpointed before the
+    write because the write replaces partitions it was read from."""
+    rows = rows.where(not_header()).select(*LAYOUT, *DELIVERY)
+    tag = _partition_tag(F.col("Year"), F.col("Month"))
+    touched = [r[0] for r in rows.select(tag).distinct().collect()]
+    if not touched:
+        return
+    merged_input = rows
+    if _exists(spark, data):
+        current = (spark.read.schema(RECORD_SCHEMA).parquet(data)
+                   .where(tag.isin(touched)).select(*LAYOUT, *DELIVERY))
+        merged_input = current.unionByName(rows)
+    merged = latest_per_key(merged_input, FLIGHT_KEY, ["loaded_at", *LAYOUT]).checkpoint()
+    (merged.repartition("Year", "Month").write.partitionBy("Year", "Month")
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(data))
+
+
 def merge_new_deliveries(spark: SparkSession, records: DataFrame, target: str,
                          until: str | None = None) -> dict | None:
-    """One upsert run: merge the deliveries after the committed mark into the
-    current-flights table ``<target>/data`` (raw text columns, partitioned by
-    Year and Month), keeping per natural key the greatest (loaded_at, fields).
-
-    Only the (Year, Month) partitions the deliveries touch are read and
-    rewritten. The merge is a maximum, so applying a delivery twice changes
-    nothing and a run redone after a stop gives the same table."""
+    """One upsert run: merge the deliveries after the committed mark (and at
+    or before ``until``) into ``<target>/data`` with :func:`upsert_current`,
+    then commit the new mark. Returns the commit record, or None when
+    nothing is new."""
     done = committed_runs(spark, target)
     mark = done[-1]["mark"] if done else None
     run = (done[-1]["run"] + 1) if done else 1
@@ -206,18 +228,7 @@ def merge_new_deliveries(spark: SparkSession, records: DataFrame, target: str,
     if new_mark is None:
         return None
     batch = batch.where(F.col("loaded_at") <= F.lit(new_mark).cast("timestamp_ntz"))
-    data = f"{target}/data"
-    merged_input = batch
-    if done and _exists(spark, data):
-        touched = [r[0] for r in batch.select(_partition_tag(F.col("Year"), F.col("Month")))
-                   .distinct().collect()]
-        current = (spark.read.schema(RECORD_SCHEMA).parquet(data)
-                   .where(_partition_tag(F.col("Year"), F.col("Month")).isin(touched))
-                   .select(*LAYOUT, *DELIVERY))
-        merged_input = current.unionByName(batch)
-    merged = latest_per_key(merged_input, FLIGHT_KEY, ["loaded_at", *LAYOUT]).checkpoint()
-    (merged.repartition("Year", "Month").write.partitionBy("Year", "Month")
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(data))
+    upsert_current(spark, batch, f"{target}/data")
     _commit(spark, target, run, new_mark, n)
     return {"run": run, "mark": new_mark, "rows": n}
 
