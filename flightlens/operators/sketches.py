@@ -52,7 +52,11 @@ def misra_gries(df: DataFrame, cols: Sequence[str], k: int) -> tuple[DataFrame,
         yield pd.concat([out, total], ignore_index=True)
 
     partial = df.select(*[F.col(c).cast("string") for c in cols]).mapInPandas(summarize, schema)
-    estimates = (partial.where(~F.col("is_total")).groupBy(*cols)
-                 .agg(F.sum("estimate").cast("long").alias("estimate")))
-    total = partial.where(F.col("is_total")).agg(F.sum("estimate").cast("long").alias("rows"))
+    # One pass over the input: summaries and partition totals are merged
+    # together, and the small merged table is checkpointed so both outputs
+    # read it without running the per-partition step again.
+    merged = (partial.groupBy("is_total", *cols)
+              .agg(F.sum("estimate").cast("long").alias("estimate")).checkpoint())
+    estimates = merged.where(~F.col("is_total")).select(*cols, "estimate")
+    total = merged.where(F.col("is_total")).agg(F.sum("estimate").cast("long").alias("rows"))
     return estimates, total

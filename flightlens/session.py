@@ -51,8 +51,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Bumped whenever the layout of job state changes, so old state is never resumed.
+STATE_VERSION = "1"
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, so a rerun over the same
     input resumes its own state and a different input never shares it."""
-    tag = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
+    tag = hashlib.sha1("\x00".join([STATE_VERSION, *inputs]).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/flightlens/{job}/{tag}"

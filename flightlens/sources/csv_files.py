@@ -18,13 +18,17 @@ from flightlens.sources.tables import DEFAULT_START_YEAR, year_files
 
 def read_positional_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Comma-separated lines as the 29 layout fields of text, plus
-    ``source_file`` (the file's base name). Blank lines are skipped and short
-    lines padded with ''. A listed path that does not exist fails the read."""
+    ``source_file``: the nearest path component ending in ``.csv`` (a yearly
+    file, or a folder of part files named like one), else the file name.
+    Blank lines are skipped and short lines padded with ''. A listed path that
+    does not exist fails the read."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     text = spark.read.text(paths)
-    lines = text.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/?$", 1).alias("_file"),
-        F.col("value").alias("line"))
+    path = F.col("_metadata.file_path")
+    yearly = F.regexp_extract(path, r"([^/=]+\.csv)(/[^/]*)?$", 1)
+    base = F.regexp_extract(path, r"([^/]+)$", 1)
+    lines = text.select(F.when(yearly != "", yearly).otherwise(base).alias("_file"),
+                        F.col("value").alias("line"))
     parsed = parse_lines(lines)
     return parsed.select(*LAYOUT, F.col("_file").alias("source_file"))
 
@@ -45,7 +49,8 @@ def read_header_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def write_positional_csv(records: DataFrame, folder: str) -> None:
     """Write records as headerless comma-separated lines, 'NA' for null, one
-    folder ``<folder>/<source_file>`` per yearly file."""
+    folder ``<folder>/source_file=<year>.csv`` of part files per yearly file.
+    Refuses an existing folder."""
     line = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("NA")) for c in LAYOUT])
     (records.select(F.col("source_file"), line.alias("value"))
      .write.partitionBy("source_file").mode("errorifexists").text(folder))

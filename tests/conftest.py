@@ -45,8 +45,6 @@ def spark():
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     if session.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints", "rdd"))
     yield session
