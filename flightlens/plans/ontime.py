@@ -143,27 +143,30 @@ def on_time_extremes_by_year(spark: SparkSession, folder: str, k: int = 3) -> Da
     return ext.select("year", "section", "pos", "carrier", "on_time_rate")
 
 
+def _previous_year(col: str, year: str = "year", carrier: str = "carrier") -> Column:
+    """``col`` of the same carrier in the previous calendar year, or null when
+    the carrier has no row for that year. A lag over the carrier's yearly rows
+    (a handful per carrier), so the yearly rates are computed once."""
+    w = Window.partitionBy(carrier).orderBy(year)
+    return F.when(F.lag(year).over(w) == F.col(year) - 1, F.lag(col).over(w))
+
+
 def carrier_rank_change_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each carrier's punctuality rank within its year and the move since the
     previous calendar year (positive = improved)."""
     rates = _yearly_rates(_records(spark, folder))
     w = Window.partitionBy("year").orderBy(F.col("on_time_rate").desc(), F.col("carrier"))
     ranked = rates.select("year", "carrier", "on_time_rate",
-                          F.row_number().over(w).alias("rank"))
-    prev = ranked.select((F.col("year") + 1).alias("year"), "carrier",
-                         F.col("rank").alias("prev_rank"))
-    out = ranked.join(prev, ["year", "carrier"], "left")
-    return out.select("year", "carrier", "on_time_rate", F.col("rank").cast("int"),
-                      F.col("prev_rank").cast("int"),
+                          F.row_number().over(w).cast("int").alias("rank"))
+    out = ranked.withColumn("prev_rank", _previous_year("rank").cast("int"))
+    return out.select("year", "carrier", "on_time_rate", "rank", "prev_rank",
                       (F.col("prev_rank") - F.col("rank")).cast("int").alias("rank_change"))
 
 
 def year_over_year_on_time_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each carrier's on-time rate against its rate in the previous calendar year."""
     rates = _yearly_rates(_records(spark, folder)).select("year", "carrier", "on_time_rate")
-    prev = rates.select((F.col("year") + 1).alias("year"), "carrier",
-                        F.col("on_time_rate").alias("prev_rate"))
-    out = rates.join(prev, ["year", "carrier"], "left")
+    out = rates.withColumn("prev_rate", _previous_year("on_time_rate"))
     return out.select("year", "carrier", "on_time_rate", "prev_rate",
                       (F.col("on_time_rate") - F.col("prev_rate")).alias("change"))
 

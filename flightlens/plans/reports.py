@@ -12,14 +12,16 @@ has the columns ``section, pos, key, value``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightlens.functions.flights import ON_TIME_THRESHOLD
+from flightlens.functions.flights import ON_TIME_THRESHOLD, on_time, on_time_guard
+from flightlens.functions.text import decimal_or_null, is_decimal_text, is_present, strict_int
 from flightlens.operators.aggregate import count_by, most_common, pooled_mean, rate_by
 from flightlens.operators.prepare import (
     cancelled_with_reason,
     flag_on_time,
+    taxi_guard,
     taxi_observations_of,
 )
 from flightlens.operators.ranking import ranked_sections
@@ -124,21 +126,73 @@ def cancellation_report(spark: SparkSession, folder: str, start_year: int = DEFA
 REPORT_NAMES = ["schedule", "taxitime", "cancellation"]
 
 
+def report_observations(records: DataFrame, threshold: int = ON_TIME_THRESHOLD) -> DataFrame:
+    """One pass over the records emitting ``(report, key, v)`` observations
+    for all three reports: an on-time flag per guarded flight under its
+    carrier, up to two taxi values under their airports, and a 1 per
+    counted cancellation under its code. A guarded delay that is not a 32-bit
+    integer fails the job, as in the on-time report."""
+    (k1, v1), (k2, v2) = INTENDED_TAXI
+    taxi_rows = taxi_guard(INTENDED_TAXI)
+    code = F.col("CancellationCode")
+    counted = ((F.col("Cancelled") == "1") & is_present(code, "CancellationCode") & (code != ""))
+
+    def item(report: str, key, value) -> F.Column:
+        return F.struct(F.lit(report).alias("report"), key.alias("key"),
+                        value.cast("double").alias("v"))
+
+    items = F.array(
+        F.when(on_time_guard(), item("schedule", F.col("UniqueCarrier"),
+                                     on_time(strict_int("ArrDelay"), strict_int("DepDelay"),
+                                             threshold))),
+        F.when(taxi_rows & is_decimal_text(v1),
+               item("taxitime", F.coalesce(F.col(k1), F.lit("NA")), decimal_or_null(v1))),
+        F.when(taxi_rows & is_decimal_text(v2),
+               item("taxitime", F.coalesce(F.col(k2), F.lit("NA")), decimal_or_null(v2))),
+        F.when(counted, item("cancellation", code, F.lit(1))))
+    return records.select(F.inline(F.filter(items, lambda x: x.isNotNull())))
+
+
 def all_reports_from(records: DataFrame, threshold: int = ON_TIME_THRESHOLD,
                      k: int = TOP_K) -> DataFrame:
     """The three reports over the same input as one table
-    ``(report, section, pos, key, value)`` with ``value`` as a double."""
-    parts = [
-        ("schedule", on_time_report_from(records, threshold, k)),
-        ("taxitime", taxi_time_report_from(records, INTENDED_TAXI, k)),
-        ("cancellation", cancellation_report_from(records)),
-    ]
-    out = None
-    for name, rep in parts:
-        tagged = rep.select(F.lit(name).alias("report"), "section", "pos", "key",
-                            F.col("value").cast("double").alias("value"))
-        out = tagged if out is None else out.unionByName(tagged)
-    return out
+    ``(report, section, pos, key, value)`` with ``value`` as a double.
+
+    All three share one scan and one shuffle: the records are expanded into
+    report observations, reduced to one row per (report, key) with map-side
+    combining, and only those rows are ranked, per report."""
+    agg = (report_observations(records, threshold).groupBy("report", "key")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s")))
+    value = F.when(F.col("report") == "cancellation", F.col("n").cast("double")) \
+        .otherwise(F.col("s") / F.col("n"))
+    per_report = Window.partitionBy("report")
+    by_value = per_report.orderBy(F.col("value").desc(), F.col("key").asc())
+    by_key = per_report.orderBy(F.col("key").asc())
+    # A sentinel cancellation row with count 0 ranks first only when no
+    # cancellation qualifies, giving the report's ('', 0) row without a
+    # second pass over the input.
+    sentinel = records.sparkSession.createDataFrame(
+        [("cancellation", None, 0.0)], "report string, key string, value double")
+    ranked = agg.select("report", "key", value.alias("value")).unionByName(sentinel).select(
+        "report", "key", "value",
+        F.row_number().over(by_value).alias("_r"),
+        F.row_number().over(by_key).alias("_a"),
+        F.count(F.lit(1)).over(per_report).alias("_n"))
+    cut = F.col("_n") - F.least(F.col("_n"), F.lit(k))
+
+    def entry(name: str, pos) -> F.Column:
+        return F.struct(F.lit(name).alias("section"), pos.cast("long").alias("pos"))
+
+    is_cancellation = F.col("report") == "cancellation"
+    tags = F.array(
+        F.when(F.col("report") == "schedule", entry("all", F.col("_r")))
+        .when(F.col("report") == "taxitime", entry("all", F.col("_a"))),
+        F.when(~is_cancellation & (F.col("_r") <= k), entry("top", F.col("_r"))),
+        F.when(~is_cancellation & (F.col("_r") > cut), entry("bottom", F.col("_r") - cut)),
+        F.when(is_cancellation & (F.col("_r") == 1), entry("top", F.lit(1))))
+    sections = ranked.select("report", F.coalesce(F.col("key"), F.lit("")).alias("key"),
+                             "value", F.inline(F.filter(tags, lambda t: t.isNotNull())))
+    return sections.select("report", "section", "pos", "key", "value")
 
 
 def all_reports(spark: SparkSession, folder: str, start_year: int = DEFAULT_START_YEAR,
@@ -155,25 +209,17 @@ def run_all_reports(spark: SparkSession, folder: str, out: str,
     folder is refused and the first failure stops the run, so later reports
     are not written. Returns the written folders.
 
-    The selected columns are persisted once so the three reports share one
-    scan of the yearly files."""
-    records = _yearly(spark, folder, start_year, num_years)
-    needed = sorted({"Year", "UniqueCarrier", "ArrDelay", "DepDelay", "Origin", "Dest",
-                     "TaxiIn", "TaxiOut", "Cancelled", "CancellationCode"})
-    shared = records.select(*needed).persist()
+    The three reports are computed in one pass and checkpointed (a few
+    hundred rows), then written one after another from the checkpoint."""
+    combined = all_reports_from(_yearly(spark, folder, start_year, num_years)).checkpoint()
     written = []
-    try:
-        jobs = [
-            ("schedule", lambda: on_time_report_from(shared)),
-            ("taxitime", lambda: taxi_time_report_from(shared)),
-            ("cancellation", lambda: cancellation_report_from(shared)),
-        ]
-        for name, build in jobs:
-            path = f"{out.rstrip('/')}/{name}"
-            write_report_tsv(build(), path)
-            written.append(path)
-    finally:
-        shared.unpersist()
+    for name in REPORT_NAMES:
+        rep = combined.where(F.col("report") == name).drop("report")
+        if name == "cancellation":
+            rep = rep.withColumn("value", F.col("value").cast("long"))
+        path = f"{out.rstrip('/')}/{name}"
+        write_report_tsv(rep, path)
+        written.append(path)
     return written
 
 

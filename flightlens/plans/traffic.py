@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions.flights import hhmm_minutes, not_header
 from flightlens.functions.text import int32_or_null, is_int_text, is_present
-from flightlens.operators.aggregate import count_by, top_item_per_group
+from flightlens.operators.aggregate import count_by
 from flightlens.schema import UNKNOWN_TAILS
 from flightlens.sources.tables import read_flight_records
 
@@ -83,15 +83,17 @@ def carrier_market_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def carrier_main_hub(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier, the origin it departs from most (ties to the smallest code)
-    and that airport's share of its departures."""
+    and that airport's share of its departures. The total and the arg-max come
+    from one aggregation over the (carrier, origin) counts."""
     per = count_by(_records(spark, folder).select(F.col("UniqueCarrier").alias("carrier"),
                                                   F.col("Origin").alias("hub")),
                    ["carrier", "hub"], "n")
-    totals = per.groupBy("carrier").agg(F.sum("n").cast("long").alias("departures"))
-    best = top_item_per_group(per, ["carrier"], "hub", "n")
-    return (best.join(totals, ["carrier"])
-            .select("carrier", "hub", "departures", F.col("n").alias("hub_departures"),
-                    (F.col("n") / F.col("departures")).alias("hub_share")))
+    best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("hub").alias("hub")))
+    agg = per.groupBy("carrier").agg(F.sum("n").cast("long").alias("departures"),
+                                     best.alias("_b"))
+    return agg.select("carrier", F.col("_b.hub").alias("hub"), "departures",
+                      (-F.col("_b.neg")).alias("hub_departures"),
+                      (-F.col("_b.neg") / F.col("departures")).alias("hub_share"))
 
 
 def _known_tail():

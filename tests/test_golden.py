@@ -145,3 +145,18 @@ def test_workflow_writes_three_folders_in_order(spark, scratch, golden, monkeypa
         assert fh.read() == "A\t2\n"
     with pytest.raises(Exception):
         reports.run_all_reports(spark, "unused", os.path.join(scratch, "out"), num_years=2)
+
+
+def test_all_reports_from_one_scan(golden):
+    from flightlens.plans.reports import all_reports_from
+    rows = all_reports_from(scan_year_range(golden, 2)).collect()
+    by = {}
+    for r in sorted(rows, key=lambda r: r["pos"]):
+        by.setdefault((r["report"], r["section"]), []).append((r["key"], r["value"]))
+    for section, want in R1_TWO_YEARS.items():
+        assert by[("schedule", section)] == want
+    for section, want in R2_INTENDED.items():
+        assert by[("taxitime", section)] == want
+    assert by[("cancellation", "top")] == [("A", 2.0)]
+    one = all_reports_from(scan_year_range(golden, 1)).where("report = 'cancellation'").collect()
+    assert [(r["section"], r["pos"], r["key"], r["value"]) for r in one] == [("top", 1, "", 0.0)]

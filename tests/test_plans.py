@@ -42,7 +42,7 @@ def test_no_python_in_report_plans(spark, small):
         assert "Python" not in text and "ArrowEval" not in text
 
 
-def test_all_reports_is_one_plan_with_one_scan_per_report(spark, small):
+def test_all_reports_share_one_scan(spark, small):
     text = formatted(reports.all_reports(spark, small))
     scans = [line for line in text.splitlines() if re.match(r"^\(\d+\) Scan parquet", line)]
-    assert len(scans) == 3
+    assert len(scans) == 1
