@@ -171,8 +171,9 @@ def all_reports_from(records: DataFrame, threshold: int = ON_TIME_THRESHOLD,
     # A sentinel cancellation row with count 0 ranks first only when no
     # cancellation qualifies, giving the report's ('', 0) row without a
     # second pass over the input.
-    sentinel = records.sparkSession.createDataFrame(
-        [("cancellation", None, 0.0)], "report string, key string, value double")
+    sentinel = records.sparkSession.range(1).select(
+        F.lit("cancellation").alias("report"), F.lit(None).cast("string").alias("key"),
+        F.lit(0.0).alias("value"))
     ranked = agg.select("report", "key", value.alias("value")).unionByName(sentinel).select(
         "report", "key", "value",
         F.row_number().over(by_value).alias("_r"),

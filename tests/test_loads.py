@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import functions as F
 
-
 from flightlens.plans import loads
 from flightlens.schema import LAYOUT
 from flightlens.sources.tables import read_flight_records
