@@ -26,7 +26,7 @@ from flightlens.operators.prepare import (
 )
 from flightlens.operators.ranking import ranked_sections
 from flightlens.schema import AS_WRITTEN_TAXI, INTENDED_TAXI
-from flightlens.sources.lines import clean_line, split_line, strip_cr
+from flightlens.sources.lines import split_line, strip_cr
 from flightlens.sources.sinks import write_report_tsv
 from flightlens.sources.tables import (
     DEFAULT_START_YEAR,

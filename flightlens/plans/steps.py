@@ -7,7 +7,6 @@ steps that shape a report."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightlens.functions.flights import ON_TIME_FIELDS, not_header
 from flightlens.operators import prepare, ranking

@@ -7,7 +7,6 @@ import math
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from flightlens.operators.graph import bfs_hops, connected_components, pagerank
 from flightlens.operators.sketches import misra_gries
