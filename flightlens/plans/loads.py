@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,23 +96,25 @@ def read_typed_flight_table(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- progress marks
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
+def _readable(spark: SparkSession, path: str, fmt: str = "parquet", schema=None):
+    """The DataFrame at ``path``, or None when nothing has been written there yet."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        return reader.load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
 
 
 def committed_runs(spark: SparkSession, target: str) -> list[dict]:
     """Commit records of the finished runs of an incremental job, oldest first."""
-    marks = f"{target}/_commits"
-    if not _exists(spark, marks):
+    marks = _readable(spark, f"{target}/_commits", "json", "run long, mark string, rows long")
+    if marks is None:
         return []
-    rows = spark.read.schema("run long, mark string, rows long").json(marks).collect()
+    rows = marks.collect()
     return sorted((r.asDict() for r in rows), key=lambda d: d["run"])
 
 
@@ -205,9 +208,9 @@ def upsert_current(spark: SparkSession, rows: DataFrame, data: str) -> None:
     if not touched:
         return
     merged_input = rows
-    if _exists(spark, data):
-        current = (spark.read.schema(RECORD_SCHEMA).parquet(data)
-                   .where(tag.isin(touched)).select(*LAYOUT, *DELIVERY))
+    existing = _readable(spark, data, schema=RECORD_SCHEMA)
+    if existing is not None:
+        current = existing.where(tag.isin(touched)).select(*LAYOUT, *DELIVERY)
         merged_input = current.unionByName(rows)
     merged = latest_per_key(merged_input, FLIGHT_KEY, ["loaded_at", *LAYOUT]).checkpoint()
     (merged.repartition("Year", "Month").write.partitionBy("Year", "Month")

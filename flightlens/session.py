@@ -37,20 +37,30 @@ def build_session(master: str | None = None, app_name: str = "flightlens",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, state and job-owned tables: the
     session's ``spark.checkpoint.dir``, else the context's checkpoint folder,
-    else a folder under the warehouse directory (which is then also set as the
-    checkpoint folder)."""
+    else a folder under the warehouse directory. The context's checkpoint
+    folder is set from it when unset, so ``DataFrame.checkpoint`` works."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    current = _context_checkpoint_dir(spark)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+        root = current
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_flightlens_work"
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
+    if current is None:
+        try:
+            spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
+        except Exception:
+            pass  # a remote session configures checkpoints on the server side
     return root.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 # Bumped whenever the layout of job state changes, so old state is never resumed.
 STATE_VERSION = "1"
 

@@ -45,7 +45,7 @@ def spark():
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if session.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+    if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints", "rdd"))
     yield session
     session.stop()

@@ -3,6 +3,8 @@ pushed filters, and no Python in the report plans."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 from flightlens.plans import cancellations, ontime, reports, taxi
@@ -10,8 +12,10 @@ from flightlens.plans import cancellations, ontime, reports, taxi
 
 def formatted(df) -> str:
     """The text ``df.explain("formatted")`` prints."""
-    jvm = df.sparkSession.sparkContext._jvm
-    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_reports_aggregate_partially_before_shuffle(spark, small):
