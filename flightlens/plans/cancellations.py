@@ -136,3 +136,18 @@ def median_arrival_delay_by_carrier(spark: SparkSession, folder: str) -> DataFra
                  .alias("p90"))
             .select("carrier", "flights", "median_arr_delay",
                     F.col("p90").cast("int").alias("p90_arr_delay")))
+
+
+def route_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and 90th percentile (value at position ceil(0.9 n)) of
+    arrival delay per directed route, over rows whose arrival delay is integer
+    text. Memory per route grows with its distinct delays, not its rows."""
+    r = _records(spark, folder).where(not_header() & is_int_text("ArrDelay"))
+    d = F.col("ArrDelay").try_cast("long")
+    return (r.groupBy(F.col("Origin").alias("origin"), F.col("Dest").alias("dest"))
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 F.percentile(d, 0.5).alias("median_arr_delay"),
+                 F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY try_cast(ArrDelay AS BIGINT))")
+                 .alias("p90"))
+            .select("origin", "dest", "flights", "median_arr_delay",
+                    F.col("p90").cast("int").alias("p90_arr_delay")))

@@ -101,6 +101,15 @@ def on_time_rate_by_dep_hour(spark: SparkSession, folder: str) -> DataFrame:
     return on_time_rates(_records(spark, folder), [hour], ["hour"], where=dep.isNotNull())
 
 
+def on_time_rate_by_origin_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time rate per departure airport and scheduled departure hour, for
+    congestion heat maps."""
+    dep = int32_or_null("CRSDepTime")
+    hour = F.floor(dep / 100).cast("int")
+    return on_time_rates(_records(spark, folder), ["Origin", hour], ["origin", "hour"],
+                         where=dep.isNotNull())
+
+
 def on_time_rate_by_day_of_week(spark: SparkSession, folder: str) -> DataFrame:
     """On-time rate by day of week (1 = Monday)."""
     dow = int32_or_null("DayOfWeek")
@@ -203,6 +212,7 @@ __all__ = [
     "on_time_extremes_by_year", "on_time_rate_by_carrier", "on_time_rate_by_carrier_month",
     "on_time_rate_by_carrier_year", "on_time_rate_by_day_of_week",
     "on_time_rate_by_dep_hour", "on_time_rate_by_distance_band", "on_time_rate_by_origin",
+    "on_time_rate_by_origin_hour",
     "on_time_rate_by_route", "on_time_rates", "on_time_rollup_carrier_year",
     "on_time_with_carrier_names", "rolling_12_month_on_time",
     "year_over_year_on_time_change",

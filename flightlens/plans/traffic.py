@@ -186,6 +186,47 @@ def turnaround_times(spark: SparkSession, folder: str) -> DataFrame:
                     (F.col("Dest") == F.col("next_origin")).alias("connected")))
 
 
+def late_arrival_propagation_by_carrier(spark: SparkSession, folder: str,
+                                        late: int = 15) -> DataFrame:
+    """How often a late arrival makes the aircraft's next leg leave late.
+
+    Consecutive legs of an aircraft's day are paired as in
+    :func:`turnaround_times`; a pair counts under the carrier of the first
+    leg when both its arrival delay and the next leg's departure delay are
+    integer text. ``late_in`` pairs arrived more than ``late`` minutes late,
+    ``late_in_late_out`` of those also left the next leg more than ``late``
+    minutes late; ``propagation_rate`` is their ratio (null without late
+    arrivals)."""
+    legs = _flown_legs(spark, folder, need_arrival=True)
+    w = Window.partitionBy(*DAY_KEY).orderBy("_dep", "_num", "Origin", "Dest",
+                                             "CRSArrTime", "UniqueCarrier", "loaded_at")
+    pairs = legs.select(
+        F.col("UniqueCarrier").alias("carrier"),
+        int32_or_null("ArrDelay").alias("arr"),
+        F.lead(int32_or_null("DepDelay")).over(w).alias("next_dep"),
+        F.lead("CRSDepTime").over(w).alias("_next"))
+    pairs = pairs.where(F.col("_next").isNotNull() & F.col("arr").isNotNull()
+                        & F.col("next_dep").isNotNull())
+    late_in = F.col("arr") > late
+    agg = pairs.groupBy("carrier").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        _count_if(late_in).alias("late_in"),
+        _count_if(late_in & (F.col("next_dep") > late)).alias("late_in_late_out"))
+    return agg.withColumn("propagation_rate",
+                          F.when(F.col("late_in") > 0, F.col("late_in_late_out") / F.col("late_in")))
+
+
+def schedule_padding_trend_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean scheduled minus actual block time per carrier and year (positive
+    when flights beat the schedule), to see schedules padded over time."""
+    year = int32_or_null("Year")
+    r = _records(spark, folder).where(year.isNotNull() & is_int_text("ActualElapsedTime")
+                                      & is_int_text("CRSElapsedTime"))
+    pad = F.col("CRSElapsedTime").try_cast("long") - F.col("ActualElapsedTime").try_cast("long")
+    return (r.groupBy(F.col("UniqueCarrier").alias("carrier"), year.alias("year"))
+            .agg(F.count(F.lit(1)).alias("flights"), F.avg(pad).alias("mean_padding")))
+
+
 def approx_distinct_tails_by_carrier_year(spark: SparkSession, folder: str,
                                           rsd: float = 0.01) -> DataFrame:
     """Approximate distinct aircraft per carrier and year from HyperLogLog++
