@@ -85,8 +85,12 @@ def typed_flight_table(spark: SparkSession, folder: str) -> DataFrame:
 def write_typed_flight_table(typed: DataFrame, path: str) -> None:
     """Write the typed table partitioned by Year and Month, replacing only the
     partitions present in ``typed`` (dynamic partition overwrite), so
-    reloading some years leaves the others untouched."""
-    (typed.repartition("Year", "Month").write.partitionBy("Year", "Month")
+    reloading some years leaves the others untouched.
+
+    Rows are rebalanced by (Year, Month) rather than hash-repartitioned:
+    each task writes few partition folders, and adaptive execution splits a
+    month that is too large for one task instead of sending it to one."""
+    (typed.hint("rebalance", "Year", "Month").write.partitionBy("Year", "Month")
      .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
 
 
@@ -157,8 +161,8 @@ def load_new_arrivals(spark: SparkSession, records: DataFrame, target: str,
     if new_mark is None:
         return None
     batch = batch.where(F.col("loaded_at") <= F.lit(new_mark).cast("timestamp_ntz"))
-    (batch.write.partitionBy("Year", "Month").mode("overwrite")
-     .parquet(f"{target}/data/load_run={run:06d}"))
+    (batch.hint("rebalance", "Year", "Month").write.partitionBy("Year", "Month")
+     .mode("overwrite").parquet(f"{target}/data/load_run={run:06d}"))
     _commit(spark, target, run, new_mark, n)
     return {"run": run, "mark": new_mark, "rows": n}
 
@@ -213,7 +217,7 @@ def upsert_current(spark: SparkSession, rows: DataFrame, data: str) -> None:
         current = existing.where(tag.isin(touched)).select(*LAYOUT, *DELIVERY)
         merged_input = current.unionByName(rows)
     merged = latest_per_key(merged_input, FLIGHT_KEY, ["loaded_at", *LAYOUT]).checkpoint()
-    (merged.repartition("Year", "Month").write.partitionBy("Year", "Month")
+    (merged.hint("rebalance", "Year", "Month").write.partitionBy("Year", "Month")
      .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(data))
 
 
