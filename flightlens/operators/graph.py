@@ -19,39 +19,46 @@ def nodes_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
             .unionByName(edges.select(F.col(dst).alias("node"))).distinct())
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
              max_iter: int = 500) -> DataFrame:
     """Weighted PageRank over ``(src, dst, weight)`` edges: every node gets
     ``(1 - damping) / N`` plus ``damping`` times the rank flowing in along its
     weighted in-edges and an equal share of the rank of nodes without
     out-edges. Iterates to a fixed point (largest relative change below
-    ``tol``); ranks sum to 1. Returns ``(node, rank)``."""
-    nodes = nodes_of(edges).checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank", F.lit(0.0))
+    ``tol``); ranks sum to 1. Returns ``(node, rank)``.
+
+    Each iteration is one job writing the new ranks (next to the old ones) as
+    a checkpoint and one aggregate over that small checkpoint, which returns
+    the convergence measure and the rank held by sink nodes."""
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     links = (edges.join(out_w, "src")
              .select("src", "dst", (F.col("weight") / F.col("out")).alias("p")).checkpoint())
-    sinks = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti") \
-        .withColumn("sink", F.lit(True)).checkpoint()
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    nodes = (nodes_of(edges)
+             .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("sink")), "node", "left")
+             .select("node", F.coalesce(F.col("sink"), F.lit(True)).alias("sink")).checkpoint())
+    n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     base = (1.0 - damping) / n
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    sink_mass = ranks.where("sink").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        sink_mass = (ranks.join(sinks, "node").agg(F.sum("rank")).first()[0]) or 0.0
-        flow = (links.join(ranks.withColumnRenamed("node", "src"), "src")
+        flow = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        new = (nodes.join(flow, "node", "left")
-               .select("node", (F.lit(base) + damping * (F.coalesce(F.col("inflow"), F.lit(0.0))
-                                                        + F.lit(sink_mass / n))).alias("rank"))
+        new = (ranks.select("node", "sink", F.col("rank").alias("old"))
+               .join(flow, "node", "left")
+               .select("node", "sink", "old",
+                       (F.lit(base) + damping * (F.coalesce(F.col("inflow"), F.lit(0.0))
+                                                 + F.lit(sink_mass / n))).alias("rank"))
                .checkpoint())
-        change = (new.join(ranks.withColumnRenamed("rank", "old"), "node")
-                  .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).first()[0])
-        ranks = new
-        if change is None or change < tol:
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("change"),
+                        F.sum(F.when(F.col("sink"), F.col("rank"))).alias("sink_mass")).first()
+        ranks = new.select("node", "sink", "rank")
+        sink_mass = stats["sink_mass"] or 0.0
+        if stats["change"] is None or stats["change"] < tol:
             break
-    return ranks
+    return ranks.select("node", "rank")
 
 
 def bfs_hops(edges: DataFrame, source: DataFrame, max_iter: int = 10_000) -> DataFrame:
