@@ -202,17 +202,16 @@ def all_reports(spark: SparkSession, folder: str, start_year: int = DEFAULT_STAR
     return all_reports_from(_yearly(spark, folder, start_year, num_years))
 
 
-def run_all_reports(spark: SparkSession, folder: str, out: str,
-                    start_year: int = DEFAULT_START_YEAR,
-                    num_years: int = DEFAULT_NUM_YEARS) -> list[str]:
-    """The workflow: write schedule, then taxitime, then cancellation, each as
-    ``key<TAB>value`` lines into ``<out>/<report>/``. An existing output
-    folder is refused and the first failure stops the run, so later reports
-    are not written. Returns the written folders.
+def write_all_reports(records: DataFrame, out: str, threshold: int = ON_TIME_THRESHOLD,
+                      k: int = TOP_K) -> list[str]:
+    """Write schedule, then taxitime, then cancellation for already selected
+    ``records``, each as ``key<TAB>value`` lines into ``<out>/<report>/``. An
+    existing output folder is refused and the first failure stops the run, so
+    later reports are not written. Returns the written folders.
 
     The three reports are computed in one pass and checkpointed (a few
     hundred rows), then written one after another from the checkpoint."""
-    combined = all_reports_from(_yearly(spark, folder, start_year, num_years)).checkpoint()
+    combined = all_reports_from(records, threshold, k).checkpoint()
     written = []
     for name in REPORT_NAMES:
         rep = combined.where(F.col("report") == name).drop("report")
@@ -224,6 +223,14 @@ def run_all_reports(spark: SparkSession, folder: str, out: str,
     return written
 
 
+def run_all_reports(spark: SparkSession, folder: str, out: str,
+                    start_year: int = DEFAULT_START_YEAR,
+                    num_years: int = DEFAULT_NUM_YEARS) -> list[str]:
+    """The workflow over the loaded records of consecutive yearly files: see
+    :func:`write_all_reports`."""
+    return write_all_reports(_yearly(spark, folder, start_year, num_years), out)
+
+
 # ---------------------------------------------------------------- from raw lines
 
 def cancellation_report_from_lines_df(lines: DataFrame) -> DataFrame:
