@@ -43,7 +43,8 @@ def read_yearly_csv(spark: SparkSession, folder: str, num_years: int,
 
 def read_header_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """A CSV file with a header line and inferred column types; 'NA' is missing.
-    For exploring a delivery, not for the reports."""
+    Lines identical to the header are dropped wherever they appear. For
+    exploring a delivery, not for the reports."""
     return spark.read.csv(path, header=True, inferSchema=True, nullValue="NA")
 
 

@@ -160,3 +160,14 @@ def test_all_reports_from_one_scan(golden):
     assert by[("cancellation", "top")] == [("A", 2.0)]
     one = all_reports_from(scan_year_range(golden, 1)).where("report = 'cancellation'").collect()
     assert [(r["section"], r["pos"], r["key"], r["value"]) for r in one] == [("top", 1, "", 0.0)]
+
+
+def test_header_csv_reader_types_and_missing(spark, scratch):
+    from flightlens.sources import read_header_csv
+    write_golden_csv(scratch)
+    df = read_header_csv(spark, os.path.join(scratch, "1988.csv"))
+    assert df.columns[:3] == ["Year", "Month", "DayofMonth"]
+    # Lines equal to the header are dropped wherever they are, so types infer cleanly.
+    rows = df.collect()
+    assert len(rows) == 14
+    assert {r["TaxiOut"] for r in rows} == {0, 11, 12, 14, 16, 18, 20, 25, 30, None}
