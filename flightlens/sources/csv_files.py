@@ -43,8 +43,9 @@ def read_yearly_csv(spark: SparkSession, folder: str, num_years: int,
 
 def read_header_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """A CSV file with a header line and inferred column types; 'NA' is missing.
-    Lines identical to the header are dropped wherever they appear. For
-    exploring a delivery, not for the reports."""
+    Type inference skips lines identical to the header, but a repeated header
+    line is still read as a row (null in its numeric fields). For exploring a
+    delivery, not for the reports, which read by position."""
     return spark.read.csv(path, header=True, inferSchema=True, nullValue="NA")
 
 

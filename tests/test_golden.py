@@ -167,7 +167,11 @@ def test_header_csv_reader_types_and_missing(spark, scratch):
     write_golden_csv(scratch)
     df = read_header_csv(spark, os.path.join(scratch, "1988.csv"))
     assert df.columns[:3] == ["Year", "Month", "DayofMonth"]
-    # Lines equal to the header are dropped wherever they are, so types infer cleanly.
+    # Type inference skips lines equal to the header; parsing keeps a repeated
+    # one as a row whose numeric fields are null.
     rows = df.collect()
-    assert len(rows) == 14
-    assert {r["TaxiOut"] for r in rows} == {0, 11, 12, 14, 16, 18, 20, 25, 30, None}
+    assert len(rows) == 15
+    headers = [r for r in rows if r["UniqueCarrier"] == "UniqueCarrier"]
+    assert len(headers) == 1 and headers[0]["Year"] is None
+    flights = [r for r in rows if r["UniqueCarrier"] != "UniqueCarrier"]
+    assert {r["TaxiOut"] for r in flights} == {0, 11, 12, 14, 16, 18, 20, 25, 30, None}
