@@ -113,13 +113,26 @@ def _readable(spark: SparkSession, path: str, fmt: str = "parquet", schema=None)
         raise
 
 
+COMMIT_SCHEMA = "run long, mark string, rows long"
+
+
 def committed_runs(spark: SparkSession, target: str) -> list[dict]:
-    """Commit records of the finished runs of an incremental job, oldest first."""
-    marks = _readable(spark, f"{target}/_commits", "json", "run long, mark string, rows long")
+    """Commit records of the finished runs of an incremental job, oldest first
+    (for inspection; the jobs themselves read only the last one)."""
+    marks = _readable(spark, f"{target}/_commits", "json", COMMIT_SCHEMA)
     if marks is None:
         return []
-    rows = marks.collect()
-    return sorted((r.asDict() for r in rows), key=lambda d: d["run"])
+    return sorted((r.asDict() for r in marks.collect()), key=lambda d: d["run"])
+
+
+def last_commit(spark: SparkSession, target: str) -> dict | None:
+    """The commit record of the latest finished run, or None before the first.
+    One aggregate row, however long the commit log grows."""
+    marks = _readable(spark, f"{target}/_commits", "json", COMMIT_SCHEMA)
+    if marks is None:
+        return None
+    row = marks.agg(F.max(F.struct("run", "mark", "rows")).alias("c")).first()["c"]
+    return None if row is None else row.asDict()
 
 
 def _commit(spark: SparkSession, target: str, run: int, mark: str, rows: int) -> None:
@@ -153,9 +166,9 @@ def load_new_arrivals(spark: SparkSession, records: DataFrame, target: str,
     folder ``<target>/data/load_run=<n>`` partitioned by Year and Month, then
     commit the new mark. Rows with equal ``loaded_at`` always fall in the same
     run. Returns the commit record, or None when nothing is new."""
-    done = committed_runs(spark, target)
-    mark = done[-1]["mark"] if done else None
-    run = (done[-1]["run"] + 1) if done else 1
+    last = last_commit(spark, target)
+    mark = last["mark"] if last else None
+    run = (last["run"] + 1) if last else 1
     batch = _pending(records, mark, until).select(*typed_columns())
     new_mark, n = _batch_bounds(batch)
     if new_mark is None:
@@ -170,12 +183,12 @@ def load_new_arrivals(spark: SparkSession, records: DataFrame, target: str,
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
     """The committed content of an incremental load (uncommitted run folders
     left by a stopped run are ignored)."""
-    done = committed_runs(spark, target)
+    last = last_commit(spark, target)
     schema = T.StructType(TYPED_SCHEMA.fields + [T.StructField("load_run", T.IntegerType())])
-    if not done:
+    if not last:
         return spark.createDataFrame([], TYPED_SCHEMA)
     data = spark.read.schema(schema).parquet(f"{target}/data")
-    return data.where(F.col("load_run") <= done[-1]["run"]).select(*TYPED_SCHEMA.names)
+    return data.where(F.col("load_run") <= last["run"]).select(*TYPED_SCHEMA.names)
 
 
 def incremental_load_by_arrival(spark: SparkSession, folder: str,
@@ -227,9 +240,9 @@ def merge_new_deliveries(spark: SparkSession, records: DataFrame, target: str,
     or before ``until``) into ``<target>/data`` with :func:`upsert_current`,
     then commit the new mark. Returns the commit record, or None when
     nothing is new."""
-    done = committed_runs(spark, target)
-    mark = done[-1]["mark"] if done else None
-    run = (done[-1]["run"] + 1) if done else 1
+    last = last_commit(spark, target)
+    mark = last["mark"] if last else None
+    run = (last["run"] + 1) if last else 1
     batch = _pending(records, mark, until).select(*LAYOUT, *DELIVERY)
     new_mark, n = _batch_bounds(batch)
     if new_mark is None:
@@ -242,7 +255,7 @@ def merge_new_deliveries(spark: SparkSession, records: DataFrame, target: str,
 
 def read_current_flights(spark: SparkSession, target: str) -> DataFrame:
     """The current-flights table maintained by :func:`merge_new_deliveries`."""
-    if not committed_runs(spark, target):
+    if not last_commit(spark, target):
         return spark.createDataFrame([], RECORD_SCHEMA)
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{target}/data").select(*RECORD_SCHEMA.names)
 

@@ -34,14 +34,16 @@ def split_line(c: Column) -> Column:
     return F.split(c, ",", -1)
 
 
-def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """One row per non-empty line with ``n_fields`` and the 29 layout fields as
-    text. A missing piece is '', pieces beyond the layout are dropped and a
-    piece equal to 'NA' becomes null. Other columns of ``lines`` are kept."""
+def parse_lines(lines: DataFrame, line_col: str = "line", keep_empty: bool = False) -> DataFrame:
+    """One row per non-empty line (every line with ``keep_empty``) with
+    ``n_fields`` and the 29 layout fields as text. A missing piece is '',
+    pieces beyond the layout are dropped and a piece equal to 'NA' becomes
+    null. Other columns of ``lines`` are kept."""
     keep = [c for c in lines.columns if c != line_col]
     cleaned = lines.select(*keep, clean_line(F.col(line_col)).alias("_text"))
-    pieces = cleaned.where(F.col("_text") != "").select(
-        *keep, split_line(F.col("_text")).alias("_p"))
+    if not keep_empty:
+        cleaned = cleaned.where(F.col("_text") != "")
+    pieces = cleaned.select(*keep, split_line(F.col("_text")).alias("_p"))
     fields = []
     for i, name in enumerate(LAYOUT):
         piece = F.coalesce(F.get(F.col("_p"), i), F.lit(""))
