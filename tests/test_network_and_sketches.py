@@ -84,7 +84,7 @@ def test_misra_gries_bounds_on_skewed_keys(spark):
         assert c - e <= n / (k + 1)
 
 
-def test_approx_top_routes_contract(spark, medium):
+def test_approx_top_routes_bounds(spark, medium):
     con = duck(medium)
     exact = dict(((o, d), c) for o, d, c in con.execute(
         "SELECT Origin, Dest, COUNT(*) FROM flight_records WHERE Year IS DISTINCT FROM 'Year' "
