@@ -61,3 +61,55 @@ def test_code_counts_sum_to_qualifying_rows(spark, rows):
                      and r["CancellationCode"] not in ("NA", "", "CancellationCode"))
     counts = cancellation_counts_from(df).collect()
     assert sum(r["cancellations"] for r in counts) == qualifying
+
+
+version_row = st.fixed_dictionaries({
+    "FlightNum": st.sampled_from(["1", "2"]),
+    "ArrDelay": st.sampled_from(["1", "10", "NA", ""]),
+    "TailNum": st.sampled_from(["N1", "N2", "NA"]),
+    "day": st.integers(min_value=0, max_value=2),
+})
+
+
+@SETTINGS
+@given(st.lists(version_row, min_size=0, max_size=20))
+def test_latest_version_is_the_brute_force_maximum(spark, rows):
+    import datetime as dt
+
+    from flightlens.plans.loads import latest_versions
+    from flightlens.schema import FLIGHT_KEY, LAYOUT
+    from tests.rows import full_row
+
+    base = {"Year": "1990", "Month": "1", "DayofMonth": "2", "UniqueCarrier": "AA",
+            "Origin": "AAA", "Dest": "BBB", "CRSDepTime": "900"}
+    built = [dict(base, FlightNum=r["FlightNum"], ArrDelay=r["ArrDelay"], TailNum=r["TailNum"],
+                  loaded_at=dt.datetime(1990, 3, 1) + dt.timedelta(days=r["day"])) for r in rows]
+    df = records(spark, built)
+    got = sorted(tuple(r) for r in latest_versions(df).collect())
+    best = {}
+    for r in built:
+        fields = tuple(full_row(r))
+        key = tuple(fields[LAYOUT.index(c)] for c in FLIGHT_KEY)
+        cand = (r["loaded_at"], fields)
+        if key not in best or cand > best[key]:
+            best[key] = cand
+    want = sorted((*f, "1990.csv", t) for t, f in best.values())
+    assert got == want
+
+
+@SETTINGS
+@given(st.lists(version_row, min_size=0, max_size=20))
+def test_copy_counts_match_a_counter(spark, rows):
+    import collections
+    import datetime as dt
+
+    from flightlens.operators.versions import count_copies
+
+    built = [dict(FlightNum=r["FlightNum"], ArrDelay=r["ArrDelay"], TailNum=r["TailNum"],
+                  loaded_at=dt.datetime(1990, 3, 1) + dt.timedelta(days=r["day"])) for r in rows]
+    df = records(spark, built)
+    got = sorted((r["FlightNum"], r["ArrDelay"], r["TailNum"], r["loaded_at"], r["copies"])
+                 for r in count_copies(df).collect())
+    counts = collections.Counter((r["FlightNum"], r["ArrDelay"], r["TailNum"], r["loaded_at"])
+                                 for r in built)
+    assert got == sorted((*k, n) for k, n in counts.items())
