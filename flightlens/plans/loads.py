@@ -20,7 +20,15 @@ from pyspark.sql import types as T
 from flightlens.functions.flights import not_header
 from flightlens.functions.text import int32_or_null
 from flightlens.operators.versions import count_copies, latest_per_key
-from flightlens.schema import DELIVERY, FLIGHT_KEY, LAYOUT, RECORD_SCHEMA, TEXT_FIELDS, TYPED_SCHEMA
+from flightlens.schema import (
+    DELIVERY,
+    FLIGHT_KEY,
+    LAYOUT,
+    RECORD_SCHEMA,
+    TEXT_FIELDS,
+    TYPED_SCHEMA,
+    timestamp_output,
+)
 from flightlens.session import job_dir
 from flightlens.sources.tables import DEFAULT_START_YEAR, read_flight_records
 from flightlens.sources.tables import scan_year_range as _scan_year_range
@@ -37,14 +45,14 @@ def scan_year_range(spark: SparkSession, folder: str, start_year: int = DEFAULT_
     """Every record of ``num_years`` consecutive yearly files, chosen by file
     name (never by the Year field), repeats kept. A listed file with no rows
     or ``num_years <= 0`` is an error."""
-    return _scan_year_range(_records(spark, folder), num_years, start_year)
+    return timestamp_output(_scan_year_range(_records(spark, folder), num_years, start_year))
 
 
 def dedup_exact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows delivered more than once with identical content (all 31 columns,
     nulls equal) collapsed to one, with the number of copies."""
     r = _records(spark, folder)
-    return count_copies(r.select(*LAYOUT, *DELIVERY))
+    return timestamp_output(count_copies(r.select(*LAYOUT, *DELIVERY)))
 
 
 def latest_versions(records: DataFrame) -> DataFrame:
@@ -56,7 +64,7 @@ def latest_versions(records: DataFrame) -> DataFrame:
 
 def latest_flight_version(spark: SparkSession, folder: str) -> DataFrame:
     """The current state of each flight: its latest delivered version."""
-    return latest_versions(_records(spark, folder))
+    return timestamp_output(latest_versions(_records(spark, folder)))
 
 
 def typed_columns() -> list[Column]:
@@ -79,7 +87,7 @@ def typed_records(records: DataFrame) -> DataFrame:
 
 def typed_flight_table(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records loaded as the typed flight table."""
-    return typed_records(_records(spark, folder))
+    return timestamp_output(typed_records(_records(spark, folder)))
 
 
 def write_typed_flight_table(typed: DataFrame, path: str) -> None:
@@ -199,7 +207,7 @@ def incremental_load_by_arrival(spark: SparkSession, folder: str,
     nothing."""
     target = target or job_dir(spark, "incremental_load_by_arrival", folder)
     load_new_arrivals(spark, _records(spark, folder), target)
-    return read_loaded(spark, target)
+    return timestamp_output(read_loaded(spark, target))
 
 
 # ---------------------------------------------------------------- upsert of revisions
@@ -266,4 +274,4 @@ def merge_flight_revisions(spark: SparkSession, folder: str,
     versions replace older ones per natural key) and return it."""
     target = target or job_dir(spark, "merge_flight_revisions", folder)
     merge_new_deliveries(spark, _records(spark, folder), target)
-    return read_current_flights(spark, target)
+    return timestamp_output(read_current_flights(spark, target))

@@ -70,3 +70,14 @@ LINE_SCHEMA = T.StructType([
 def field_at(position: int) -> str:
     """Name of the layout field at a zero-based position."""
     return LAYOUT[position]
+
+
+def timestamp_output(df):
+    """``df`` with a zone-less ``loaded_at`` presented as a session-zone
+    timestamp, the type the record outputs declare; the wall-clock value is
+    kept. Internal comparisons keep the zone-less form."""
+    from pyspark.sql import functions as F
+
+    if "loaded_at" in df.columns and df.schema["loaded_at"].dataType == T.TimestampNTZType():
+        return df.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
+    return df
