@@ -4,12 +4,16 @@
     python -m flightlens taxitime     <input> <output> <num years> [options]
     python -m flightlens cancellation <input> <output> <num years> [options]
     python -m flightlens workflow     <input> <output> <num years> [options]
+    python -m flightlens query <name> <tables folder> <output> [--output-format F]
+    python -m flightlens list
 
 ``<input>`` holds yearly files ``<year>.csv`` (the default ``--format csv``)
 or the loaded Parquet tables (``--format table``). Each report is written as
 ``key<TAB>value`` lines to ``<output>`` (``<output>/<report>/`` for the
 workflow); an existing output folder is refused. Works the same under
-``spark-submit``.
+``spark-submit``. ``query`` runs any query of the catalogue over a folder of
+loaded tables and writes its result (Parquet by default; ``--output-format
+csv`` or ``show``); ``list`` prints the query names.
 """
 
 from __future__ import annotations
@@ -50,7 +54,44 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _query_parser() -> argparse.ArgumentParser:
+    p = argparse.ArgumentParser(prog="flightlens query")
+    p.add_argument("name")
+    p.add_argument("folder")
+    p.add_argument("output")
+    p.add_argument("--output-format", choices=["parquet", "csv", "show"], default="parquet")
+    p.add_argument("--master", default=None)
+    return p
+
+
+def run_query(argv: list[str], spark: SparkSession | None = None) -> list[str]:
+    """Run one catalogue query and write (or show) its result."""
+    from flightlens.plans.catalog import catalog
+
+    args = _query_parser().parse_args(argv)
+    queries = catalog()
+    if args.name not in queries:
+        raise SystemExit(f"unknown query {args.name!r}; see 'python -m flightlens list'")
+    spark = spark or build_session(args.master, app_name=f"flightlens-{args.name}")
+    result = queries[args.name](spark, args.folder)
+    if args.output_format == "show":
+        result.show(50, truncate=False)
+        return []
+    writer = result.write.mode("errorifexists")
+    if args.output_format == "csv":
+        writer.option("header", True).csv(args.output)
+    else:
+        writer.parquet(args.output)
+    return [args.output]
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> list[str]:
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv[:1] == ["list"]:
+        from flightlens.plans.catalog import catalog
+        return list(catalog())
+    if argv[:1] == ["query"]:
+        return run_query(argv[1:], spark)
     args = _parser().parse_args(argv)
     spark = spark or build_session(args.master, app_name=f"flightlens-{args.job}")
     records = _records(spark, args)

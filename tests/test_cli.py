@@ -67,3 +67,22 @@ def test_workflow_stops_before_writing_on_a_bad_delay(spark, scratch):
     with pytest.raises(Exception):
         main(["workflow", src, out, "2"], spark=spark)
     assert not os.path.exists(os.path.join(out, "schedule"))
+
+
+def test_catalogue_holds_every_query_module_function():
+    from flightlens.plans.catalog import catalog
+    names = catalog()
+    for expected in ("on_time_report", "route_network_pagerank", "streaming_taxi_by_airport",
+                     "merge_flight_revisions", "unpivot_taxi"):
+        assert expected in names
+    assert len(names) >= 100
+
+
+def test_query_command_writes_the_result(spark, small, scratch):
+    out = os.path.join(scratch, "q")
+    assert main(["query", "cancellations_by_code", small, out], spark=spark) == [out]
+    from flightlens.plans.cancellations import cancellations_by_code
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == \
+        sorted(tuple(r) for r in cancellations_by_code(spark, small).collect())
+    with pytest.raises(SystemExit):
+        main(["query", "no_such_query", small, out + "x"], spark=spark)
