@@ -165,25 +165,62 @@ def aircraft_daily_rotations(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("_last.Dest").alias("last_dest"), "carriers"))
 
 
+# Pairs of identical legs are generated in chunks of this many rows, so a leg
+# delivered millions of times is expanded by many tasks, not one.
+COPY_CHUNK = 1_000_000
+
+LEG_ORDER = ["_dep", "_num", "Origin", "Dest", "CRSArrTime"]
+
+
+def _distinct_legs(legs: DataFrame, extra: list[str]) -> DataFrame:
+    """Legs collapsed to one row per distinct (aircraft day, order, ``extra``)
+    with ``copies``, in day order with ``before`` (copies of earlier legs) and
+    the next distinct leg's fields. Collapsing is an aggregation that combines
+    map-side, so repeated deliveries never pile up in one window task; the
+    window sees each distinct leg of an aircraft's day once."""
+    cols = [*DAY_KEY, *LEG_ORDER, "CRSDepTime", *extra]
+    distinct = legs.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    # Legs tied on the schedule order (revisions of one flight) are ordered by
+    # their remaining fields, so the pairing is deterministic.
+    w = Window.partitionBy(*DAY_KEY).orderBy(*LEG_ORDER, "CRSDepTime", *extra)
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    return distinct.select(
+        *cols, "copies",
+        F.coalesce(F.sum("copies").over(earlier), F.lit(0)).alias("before"),
+        F.lead("Origin").over(w).alias("_next_origin"),
+        F.lead("CRSDepTime").over(w).alias("_next_dep"),
+        *[F.lead(c).over(w).alias(f"_next_{c}") for c in extra])
+
+
 def turnaround_times(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled ground minutes between consecutive legs of an aircraft's day
-    and whether the next leg leaves from where the previous one landed."""
-    legs = _flown_legs(spark, folder, need_arrival=True)
-    w = Window.partitionBy(*DAY_KEY).orderBy("_dep", "_num", "Origin", "Dest",
-                                             "CRSArrTime", "UniqueCarrier", "loaded_at")
-    seq = legs.select(
+    and whether the next leg leaves from where the previous one landed.
+    Identical legs are adjacent copies: each copy but the last pairs with the
+    next copy, the last with the next distinct leg."""
+    seq = _distinct_legs(_flown_legs(spark, folder, need_arrival=True), [])
+    last = seq.where(F.col("_next_dep").isNotNull()).select(
         *DAY_KEY, "Origin", "Dest", "CRSArrTime",
-        F.row_number().over(w).alias("leg"),
-        F.lead("Origin").over(w).alias("next_origin"),
-        F.lead("CRSDepTime").over(w).alias("_next_dep"))
-    return (seq.where(F.col("_next_dep").isNotNull())
-            .select(F.col("TailNum").alias("tail_num"), F.col("Year").alias("year"),
-                    F.col("Month").alias("month"), F.col("DayofMonth").alias("day"),
-                    F.col("leg").cast("int"), F.col("Origin").alias("origin"),
-                    F.col("Dest").alias("dest"), "next_origin",
-                    (hhmm_minutes("_next_dep") - hhmm_minutes("CRSArrTime")).cast("int")
-                    .alias("gap_minutes"),
-                    (F.col("Dest") == F.col("next_origin")).alias("connected")))
+        (F.col("before") + F.col("copies")).alias("leg"),
+        F.col("_next_origin").alias("next_origin"), F.col("_next_dep").alias("next_dep"))
+    # Copies of one leg: rows before+1 .. before+copies-1, each followed by a copy.
+    chunked = seq.where(F.col("copies") > 1).select(
+        *DAY_KEY, "Origin", "Dest", "CRSArrTime", "CRSDepTime", "before", "copies",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 2) / COPY_CHUNK).cast("long")))
+        .alias("chunk"))
+    lo = F.col("before") + 1 + F.col("chunk") * COPY_CHUNK
+    hi = F.least(F.col("before") + F.col("copies") - 1, lo + COPY_CHUNK - 1)
+    copies = chunked.repartition("chunk", *DAY_KEY).select(
+        *DAY_KEY, "Origin", "Dest", "CRSArrTime",
+        F.explode(F.sequence(lo, hi)).alias("leg"),
+        F.col("Origin").alias("next_origin"), F.col("CRSDepTime").alias("next_dep"))
+    pairs = last.unionByName(copies)
+    return pairs.select(
+        F.col("TailNum").alias("tail_num"), F.col("Year").alias("year"),
+        F.col("Month").alias("month"), F.col("DayofMonth").alias("day"),
+        F.col("leg").cast("int"), F.col("Origin").alias("origin"),
+        F.col("Dest").alias("dest"), "next_origin",
+        (hhmm_minutes("next_dep") - hhmm_minutes("CRSArrTime")).cast("int").alias("gap_minutes"),
+        (F.col("Dest") == F.col("next_origin")).alias("connected"))
 
 
 def late_arrival_propagation_by_carrier(spark: SparkSession, folder: str,
@@ -196,22 +233,25 @@ def late_arrival_propagation_by_carrier(spark: SparkSession, folder: str,
     integer text. ``late_in`` pairs arrived more than ``late`` minutes late,
     ``late_in_late_out`` of those also left the next leg more than ``late``
     minutes late; ``propagation_rate`` is their ratio (null without late
-    arrivals)."""
-    legs = _flown_legs(spark, folder, need_arrival=True)
-    w = Window.partitionBy(*DAY_KEY).orderBy("_dep", "_num", "Origin", "Dest",
-                                             "CRSArrTime", "UniqueCarrier", "loaded_at")
-    pairs = legs.select(
-        F.col("UniqueCarrier").alias("carrier"),
-        int32_or_null("ArrDelay").alias("arr"),
-        F.lead(int32_or_null("DepDelay")).over(w).alias("next_dep"),
-        F.lead("CRSDepTime").over(w).alias("_next"))
-    pairs = pairs.where(F.col("_next").isNotNull() & F.col("arr").isNotNull()
-                        & F.col("next_dep").isNotNull())
+    arrivals). Copies of a leg pair with each other, so they are counted by
+    weight instead of being expanded."""
+    seq = _distinct_legs(_flown_legs(spark, folder, need_arrival=True),
+                         ["UniqueCarrier", "ArrDelay", "DepDelay"])
+    arr = int32_or_null("ArrDelay")
+    to_next = seq.where(F.col("_next_dep").isNotNull()).select(
+        F.col("UniqueCarrier").alias("carrier"), arr.alias("arr"),
+        int32_or_null("_next_DepDelay").alias("next_dep"), F.lit(1).cast("long").alias("w"))
+    to_copy = seq.where(F.col("copies") > 1).select(
+        F.col("UniqueCarrier").alias("carrier"), arr.alias("arr"),
+        int32_or_null("DepDelay").alias("next_dep"), (F.col("copies") - 1).alias("w"))
+    pairs = to_next.unionByName(to_copy).where(F.col("arr").isNotNull()
+                                               & F.col("next_dep").isNotNull())
     late_in = F.col("arr") > late
     agg = pairs.groupBy("carrier").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        _count_if(late_in).alias("late_in"),
-        _count_if(late_in & (F.col("next_dep") > late)).alias("late_in_late_out"))
+        F.sum("w").cast("long").alias("pairs"),
+        F.coalesce(F.sum(F.when(late_in, F.col("w"))), F.lit(0)).cast("long").alias("late_in"),
+        F.coalesce(F.sum(F.when(late_in & (F.col("next_dep") > late), F.col("w"))), F.lit(0))
+        .cast("long").alias("late_in_late_out"))
     return agg.withColumn("propagation_rate",
                           F.when(F.col("late_in") > 0, F.col("late_in_late_out") / F.col("late_in")))
 
