@@ -53,12 +53,9 @@ def strict_int(c, label: str | None = None) -> Column:
     32-bit integer. Use after the missing-value and header guards."""
     col = _col(c)
     what = label or (c if isinstance(c, str) else "value")
-    parsed = F.when(col.rlike(INT_PATTERN), col.try_cast("int"))
-    return F.when(parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit(f"not an integer in {what}: '"),
-                               F.coalesce(col, F.lit("<null>")), F.lit("'")))
-        .cast("int")
-    )
+    failure = F.raise_error(F.concat(F.lit(f"not an integer in {what}: '"),
+                                     F.coalesce(col, F.lit("<null>")), F.lit("'")))
+    return F.coalesce(int32_or_null(col), failure.cast("int"))
 
 
 def is_decimal_text(c) -> Column:
