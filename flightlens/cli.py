@@ -6,6 +6,12 @@
     python -m flightlens workflow     <input> <output> <num years> [options]
     python -m flightlens query <name> <tables folder> <output> [--output-format F]
     python -m flightlens list
+    python -m flightlens load-typed  <tables folder> <table path>
+    python -m flightlens validate    <tables folder> <output>
+    python -m flightlens split-lines <tables folder> <output>
+    python -m flightlens load-new    <tables folder> <target> [--until TS]
+    python -m flightlens merge-new   <tables folder> <target> [--until TS]
+    python -m flightlens stream <job> <tables folder> <work> [--every "1 minute"]
 
 ``<input>`` holds yearly files ``<year>.csv`` (the default ``--format csv``)
 or the loaded Parquet tables (``--format table``). Each report is written as
@@ -13,7 +19,10 @@ or the loaded Parquet tables (``--format table``). Each report is written as
 workflow); an existing output folder is refused. Works the same under
 ``spark-submit``. ``query`` runs any query of the catalogue over a folder of
 loaded tables and writes its result (Parquet by default; ``--output-format
-csv`` or ``show``); ``list`` prints the query names.
+csv`` or ``show``); ``list`` prints the query names. The remaining commands run
+the load jobs (typed table, validation split, raw-line quarantine, incremental
+load and revision merge, each one run per call) and the streaming jobs (until
+the available deliveries are consumed, or continuously with ``--every``).
 """
 
 from __future__ import annotations
@@ -85,6 +94,56 @@ def run_query(argv: list[str], spark: SparkSession | None = None) -> list[str]:
     return [args.output]
 
 
+STREAMS = {
+    "on_time_by_carrier": ("on_time_by_carrier_stream", "table"),
+    "cancellations_by_code": ("cancellations_by_code_stream", "table"),
+    "taxi_by_airport": ("taxi_by_airport_stream", "table"),
+    "latest_flight_version": (None, "upsert"),
+    "late_row_alerts": ("late_row_alerts_stream", "append"),
+    "daily_counts": ("daily_counts_stream", "append"),
+}
+
+
+def run_job(command: str, argv: list[str], spark: SparkSession | None = None) -> list[str]:
+    """Run one load or streaming job."""
+    from flightlens.plans import loads, quality
+    from flightlens.streaming import jobs
+
+    p = argparse.ArgumentParser(prog=f"flightlens {command}")
+    if command == "stream":
+        p.add_argument("job", choices=sorted(STREAMS))
+    p.add_argument("folder")
+    p.add_argument("target")
+    p.add_argument("--until", default=None, help="load deliveries up to this loaded_at")
+    p.add_argument("--every", default=None, help="stream continuously with this trigger interval")
+    p.add_argument("--master", default=None)
+    args = p.parse_args(argv)
+    spark = spark or build_session(args.master, app_name=f"flightlens-{command}")
+    if command == "load-typed":
+        loads.write_typed_flight_table(loads.typed_flight_table(spark, args.folder), args.target)
+        return [args.target]
+    if command == "validate":
+        return list(quality.write_validated_records(spark, args.folder, args.target).values())
+    if command == "split-lines":
+        return list(quality.split_loadable_lines(spark, args.folder, args.target).values())
+    if command in ("load-new", "merge-new"):
+        records = read_flight_records(spark, args.folder)
+        run = (loads.load_new_arrivals if command == "load-new" else loads.merge_new_deliveries)
+        done = run(spark, records, args.target, until=args.until)
+        return [f"run {done['run']}: {done['rows']} rows up to {done['mark']}"] if done else []
+    builder, mode = STREAMS[args.job]
+    source = jobs.record_stream(spark, args.folder)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    if mode == "upsert":
+        query = jobs.start_latest_flight_version(spark, source, args.target, trigger)
+    elif mode == "table":
+        query = jobs.start_running_table(getattr(jobs, builder)(source), args.target, trigger)
+    else:
+        query = jobs.start_appending(getattr(jobs, builder)(source), args.target, trigger)
+    query.awaitTermination()
+    return [f"{args.target}/table"]
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> list[str]:
     argv = list(sys.argv[1:] if argv is None else argv)
     if argv[:1] == ["list"]:
@@ -92,6 +151,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> li
         return list(catalog())
     if argv[:1] == ["query"]:
         return run_query(argv[1:], spark)
+    if argv[:1] and argv[0] in ("load-typed", "validate", "split-lines", "load-new",
+                                "merge-new", "stream"):
+        return run_job(argv[0], argv[1:], spark)
     args = _parser().parse_args(argv)
     spark = spark or build_session(args.master, app_name=f"flightlens-{args.job}")
     records = _records(spark, args)

@@ -86,3 +86,18 @@ def test_query_command_writes_the_result(spark, small, scratch):
         sorted(tuple(r) for r in cancellations_by_code(spark, small).collect())
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", small, out + "x"], spark=spark)
+
+
+def test_load_and_stream_commands(spark, small, scratch):
+    typed = os.path.join(scratch, "typed")
+    assert main(["load-typed", small, typed], spark=spark) == [typed]
+    target = os.path.join(scratch, "inc")
+    first = main(["load-new", small, target, "--until", "1990-01-01 00:00:00"], spark=spark)
+    assert first and first[0].startswith("run 1:")
+    assert main(["load-new", small, target], spark=spark)[0].startswith("run 2:")
+    assert main(["load-new", small, target], spark=spark) == []
+    work = os.path.join(scratch, "stream")
+    assert main(["stream", "cancellations_by_code", small, work], spark=spark) == [f"{work}/table"]
+    from flightlens.plans.cancellations import cancellations_by_code
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{work}/table").collect()) == \
+        sorted(tuple(r) for r in cancellations_by_code(spark, small).collect())
