@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.flights import hhmm_minutes, not_header
 from flightlens.functions.text import int32_or_null, is_int_text, is_present
 from flightlens.operators.aggregate import count_by
+from flightlens.operators.joins import join_lookup
 from flightlens.schema import UNKNOWN_TAILS
 from flightlens.sources.tables import read_flight_records
 
@@ -256,6 +257,66 @@ def late_arrival_propagation_by_carrier(spark: SparkSession, folder: str,
                           F.when(F.col("late_in") > 0, F.col("late_in_late_out") / F.col("late_in")))
 
 
+def delay_recovery_by_turnaround(spark: SparkSession, folder: str, late: int = 15,
+                                 band_minutes: int = 30) -> DataFrame:
+    """For legs that arrived more than ``late`` minutes late, the share whose
+    aircraft's next leg still left within ``late`` minutes, by scheduled ground
+    time band (``band_minutes`` wide, lower bound; negative gaps form their own
+    bands). Consecutive legs are paired as in :func:`turnaround_times`."""
+    seq = _distinct_legs(_flown_legs(spark, folder, need_arrival=True),
+                         ["ArrDelay", "DepDelay"])
+    arr = int32_or_null("ArrDelay")
+    gap_next = hhmm_minutes("_next_dep") - hhmm_minutes("CRSArrTime")
+    gap_copy = hhmm_minutes("CRSDepTime") - hhmm_minutes("CRSArrTime")
+    to_next = seq.where(F.col("_next_dep").isNotNull()).select(
+        arr.alias("arr"), int32_or_null("_next_DepDelay").alias("next_dep"),
+        gap_next.alias("gap"), F.lit(1).cast("long").alias("w"))
+    to_copy = seq.where(F.col("copies") > 1).select(
+        arr.alias("arr"), int32_or_null("DepDelay").alias("next_dep"),
+        gap_copy.alias("gap"), (F.col("copies") - 1).alias("w"))
+    pairs = (to_next.unionByName(to_copy)
+             .where((F.col("arr") > late) & F.col("next_dep").isNotNull() & F.col("gap").isNotNull()))
+    band = (F.floor(F.col("gap") / band_minutes) * band_minutes).cast("int")
+    agg = pairs.groupBy(band.alias("gap_band")).agg(
+        F.sum("w").cast("long").alias("late_arrivals"),
+        F.coalesce(F.sum(F.when(F.col("next_dep") <= late, F.col("w"))), F.lit(0))
+        .cast("long").alias("recovered"))
+    return agg.withColumn("recovery_rate", F.col("recovered") / F.col("late_arrivals"))
+
+
+def hub_bank_profile(spark: SparkSession, folder: str, slot_minutes: int = 15) -> DataFrame:
+    """Departures per ``slot_minutes`` slot of the scheduled departure time at
+    each carrier's main hub (its most used origin), to show connecting banks.
+    The hubs are one row per carrier, joined through a size-checked broadcast."""
+    hubs = carrier_main_hub(spark, folder).select("carrier", "hub").checkpoint()
+    r = _records(spark, folder).where(is_int_text("CRSDepTime"))
+    slot = (F.floor(hhmm_minutes("CRSDepTime") / slot_minutes) * slot_minutes).cast("int")
+    deps = r.select(F.col("UniqueCarrier").alias("carrier"), F.col("Origin").alias("hub"),
+                    slot.alias("slot_minute"))
+    on_hub = join_lookup(deps, hubs, ["carrier", "hub"])
+    return count_by(on_hub, ["carrier", "hub", "slot_minute"], "departures")
+
+
+def cancellation_streaks_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Per directed route and year, the longest run of consecutive calendar
+    days on each of which at least one flight was cancelled, and how many such
+    days there were. Days are reduced to one row per (route, date) before the
+    gaps-and-islands window, so a route's window holds at most a year of days."""
+    y, m, d = (int32_or_null(c) for c in ("Year", "Month", "DayofMonth"))
+    day = F.try_make_timestamp(y, m, d, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    r = _records(spark, folder).where(F.col("Cancelled") == "1")
+    days = (r.select(F.col("Origin").alias("origin"), F.col("Dest").alias("dest"),
+                     y.alias("year"), day.alias("day"))
+            .where(F.col("day").isNotNull()).distinct())
+    w = Window.partitionBy("origin", "dest", "year").orderBy("day")
+    islands = days.withColumn("_island", F.date_sub(F.col("day"), F.row_number().over(w)))
+    runs = islands.groupBy("origin", "dest", "year", "_island").agg(
+        F.count(F.lit(1)).alias("run"))
+    return runs.groupBy("origin", "dest", "year").agg(
+        F.max("run").alias("longest_streak_days"),
+        F.sum("run").cast("long").alias("cancellation_days"))
+
+
 def schedule_padding_trend_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
     """Mean scheduled minus actual block time per carrier and year (positive
     when flights beat the schedule), to see schedules padded over time."""
