@@ -2,7 +2,6 @@
 
 import sys
 
-from flightlens.cli import main
+from flightlens.cli import run
 
-for written in main(sys.argv[1:]):
-    print(written)
+sys.exit(run())

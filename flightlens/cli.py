@@ -170,6 +170,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> li
     return [args.output]
 
 
+def run() -> int:
+    """Console entry: run, print what was written, exit 0."""
+    for line in main(sys.argv[1:]):
+        print(line)
+    return 0
+
+
 if __name__ == "__main__":
-    for path in main(sys.argv[1:]):
-        print(path)
+    sys.exit(run())
