@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flightlens.functions.text import INT_PATTERN, int32_or_null, is_present
+from flightlens.functions.text import int32_or_null, is_present
 
 # A flight is on time when arrival plus departure delay is at most this many minutes.
 ON_TIME_THRESHOLD = 15
@@ -74,8 +74,3 @@ def lag_days_after_month_end(year: str = "Year", month: str = "Month",
     month_end = F.make_timestamp_ntz(next_y, next_m, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     micros = F.timestamp_diff("MICROSECOND", month_end, F.col(loaded_at).cast("timestamp_ntz"))
     return F.when(ok, F.floor(micros / F.lit(86_400_000_000)).cast("long"))
-
-
-def int_text(c) -> Column:
-    """True for optionally signed integer text."""
-    return (F.col(c) if isinstance(c, str) else c).rlike(INT_PATTERN)

@@ -91,13 +91,6 @@ def ranked_sections(df: DataFrame, key: str, metric: str, k: int = 3,
             .select("section", "pos", "key", "value"))
 
 
-def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column],
-                name: str = "rank") -> DataFrame:
-    """Add a 1-based ``name`` column numbering rows within each partition group."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
-
-
 def extremes_within(df: DataFrame, partition: Sequence[str], key: str, metric: str,
                     k: int = 3) -> DataFrame:
     """Per partition group, 'top' and 'bottom' sections of ``k`` rows by

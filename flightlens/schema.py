@@ -67,11 +67,6 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def field_at(position: int) -> str:
-    """Name of the layout field at a zero-based position."""
-    return LAYOUT[position]
-
-
 def timestamp_output(df):
     """``df`` with a zone-less ``loaded_at`` presented as a session-zone
     timestamp, the type the record outputs declare; the wall-clock value is
