@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.flights import hhmm_minutes, not_header
-from flightlens.functions.text import int32_or_null, is_int_text, is_present
+from flightlens.functions.text import (
+    decimal_or_null,
+    int32_or_null,
+    is_decimal_text,
+    is_int_text,
+    is_present,
+)
 from flightlens.operators.aggregate import count_by
 from flightlens.operators.joins import join_lookup
 from flightlens.schema import UNKNOWN_TAILS
@@ -297,6 +303,20 @@ def hub_bank_profile(spark: SparkSession, folder: str, slot_minutes: int = 15) -
     return count_by(on_hub, ["carrier", "hub", "slot_minute"], "departures")
 
 
+def taxi_out_by_hub_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean taxi-out per scheduled departure hour at each carrier's main hub
+    (its most used origin), over departures whose taxi-out is a decimal
+    number, to see when a hub's ramps congest."""
+    hubs = carrier_main_hub(spark, folder).select("carrier", "hub").checkpoint()
+    r = _records(spark, folder).where(is_int_text("CRSDepTime") & is_decimal_text("TaxiOut"))
+    deps = r.select(F.col("UniqueCarrier").alias("carrier"), F.col("Origin").alias("hub"),
+                    F.floor(int32_or_null("CRSDepTime") / 100).cast("int").alias("hour"),
+                    decimal_or_null("TaxiOut").alias("taxi_out"))
+    on_hub = join_lookup(deps, hubs, ["carrier", "hub"])
+    return on_hub.groupBy("carrier", "hub", "hour").agg(
+        F.count(F.lit(1)).alias("departures"), F.avg("taxi_out").alias("mean_taxi_out"))
+
+
 def cancellation_streaks_by_route(spark: SparkSession, folder: str) -> DataFrame:
     """Per directed route and year, the longest run of consecutive calendar
     days on each of which at least one flight was cancelled, and how many such
