@@ -108,6 +108,20 @@ def delay_cause_minutes_by_carrier(spark: SparkSession, folder: str) -> DataFram
                           F.when(total != 0, F.col("late_aircraft_min") / total))
 
 
+def delay_cause_trend_by_carrier(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival-delay minutes per carrier and year split by cause, over rows
+    whose five cause fields are integer text, to follow shifts in the cause mix."""
+    year = int32_or_null("Year")
+    cond = not_header() & year.isNotNull()
+    for c in CAUSE_FIELDS:
+        cond = cond & is_int_text(c)
+    r = _records(spark, folder).where(cond)
+    sums = [F.sum(F.col(c).try_cast("long")).cast("long").alias(o)
+            for c, o in zip(CAUSE_FIELDS, CAUSE_OUTPUT)]
+    return r.groupBy(F.col("UniqueCarrier").alias("carrier"), year.alias("year")).agg(
+        F.count(F.lit(1)).alias("rows"), *sums)
+
+
 def arrival_delay_histogram_by_carrier(spark: SparkSession, folder: str,
                                        width: int = 15) -> DataFrame:
     """Rows per carrier and arrival-delay bucket of ``width`` minutes

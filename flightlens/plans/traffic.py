@@ -78,6 +78,18 @@ def route_competition(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("carriers"), F.sum("n").cast("long").alias("flights"))
 
 
+def route_seasonality_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Per directed route and calendar month (pooled over years): flights and
+    their ratio to the route's mean month (its flights / 12, months without
+    flights counting as zero), so 1.5 means half again as busy as usual."""
+    month = int32_or_null("Month")
+    r = _records(spark, folder).where(month.between(1, 12))
+    per = count_by(r.select(F.col("Origin").alias("origin"), F.col("Dest").alias("dest"),
+                            month.alias("month")), ["origin", "dest", "month"], "flights")
+    total = F.sum("flights").over(Window.partitionBy("origin", "dest"))
+    return per.withColumn("seasonality_index", F.col("flights") / (total / 12.0))
+
+
 def carrier_market_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each carrier's share of all flights of each year (cancelled included)."""
     year = int32_or_null("Year")
