@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import bpe_codec, language_id, line_dedup, source_mix
+from flightlens.llm import bpe_codec, language_id, line_dedup, shingle_join, source_mix
 from flightlens.llm.common import stored, table
 from flightlens.llm.queries import tokenizer_file
 
@@ -23,12 +23,40 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that an earlier document holds; emptied ones go."""
-    texts = line_dedup.drop_shared_lines(docs).select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-    joined = docs.join(texts, F.col("doc_id") == F.col("_id")).where("trim(_text) != ''")
-    return joined.withColumn("text", F.col("_text")).select(docs.columns)
+    kept = line_dedup.drop_shared_lines(docs).where(F.btrim("kept.text", F.lit(line_dedup.WHITE_SPACE)) != "")
+    return kept.select(*[F.col("kept.text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns])
 
 
-STAGES = [("language_id", keep_known_languages), ("line_dedup", drop_repeated_lines)]
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document, the one with the smallest id, of each group of near copies. Rows with
+    equal ids, or without one, count as one document."""
+    groups = shingle_join.near_duplicates(docs)
+    chosen = stored(groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_id")).distinct(), "representatives")
+    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_id"]), "left_semi")
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them: never, once or twice. Rows with
+    equal ids are taken equally often."""
+    mixed = source_mix.mix(docs).where("copies > 0")
+    taken = stored(mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")), "mix")
+    joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+
+
+def encode_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``(doc_id, ids, n_tokens)``: token ids packed as unsigned 32-bit integers."""
+    encoded = bpe_codec.encode_documents(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+
+
+STAGES = [
+    ("language_id", keep_known_languages),
+    ("line_dedup", drop_repeated_lines),
+    ("near_duplicates", keep_one_of_near_copies),
+    ("source_mix", mix_sources),
+    ("bpe_codec", encode_corpus),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:

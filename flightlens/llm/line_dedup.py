@@ -9,10 +9,9 @@ line is rewritten only about log(batches) times and the number of runs stays sma
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,23 +60,20 @@ class LineRuns:
             self._push(stored(merged, "line-run"), level + 1)
 
 
-def _drop_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        key, texts, drops = batch.columns
-        kept, lines, dropped = [], [], []
-        for text, drop in zip(texts, drops, strict=True):
-            parts = (text.as_py() or "").split("\n")
-            gone = set(drop.as_py() or ())
-            kept.append("\n".join(x for i, x in enumerate(parts) if i not in gone) if gone else text.as_py() or "")
-            lines.append(len(parts))
-            dropped.append(len(gone))
-        yield pa.record_batch([key, pa.array(kept, pa.string()), pa.array(lines, pa.int64()),
-                               pa.array(dropped, pa.int64())], ["key", "text", "n_lines", "n_dropped"])
+def _without_lines(texts: pd.Series, positions: pd.Series) -> pd.DataFrame:
+    kept, lines, dropped = [], [], []
+    for text, drop in zip(texts, positions, strict=True):
+        parts, gone = text.split("\n"), set() if drop is None else set(drop)
+        kept.append("\n".join(x for i, x in enumerate(parts) if i not in gone) if gone else text)
+        lines.append(len(parts))
+        dropped.append(len(gone))
+    return pd.DataFrame({"text": kept, "n_lines": lines, "n_dropped": dropped})
 
 
 def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                       least_characters: int = 10, batches: int = 4) -> DataFrame:
-    """``(key, text, n_lines, n_dropped)`` for every row of ``docs``.
+    """Every row of ``docs`` as the struct ``row``, with the struct ``kept (text, n_lines,
+    n_dropped)``: the text that stays, and its number of lines before and of those dropped.
 
     Lines are compared by :func:`line_key`. A line whose key has ``least_characters`` or
     more and occurs in several documents stays only in the document with the smallest id,
@@ -86,7 +82,7 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     parts in which the table is taken in; it does not change the result.
     """
     # Rows with equal ids may differ in text, so a row is known by both.
-    rows = docs.select(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("id")).alias("document"),
+    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("id")).alias("document"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
     lines = rows.select("document", F.xxhash64("text").alias("version"),
                         F.posexplode(F.split("text", "\n")).alias("position", "line"))
@@ -107,8 +103,6 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
                      .select("document", "version", "position"))
     gone = (reduce(DataFrame.unionByName, drops).groupBy("document", "version")
             .agg(F.collect_set("position").alias("positions")))
-    joined = (rows.withColumn("version", F.xxhash64("text")).join(gone, ["document", "version"], "left")
-              .select(F.col("document.id").alias("key"), "text", "positions"))
-    kind = joined.schema["key"].dataType.simpleString()
-    return (joined.mapInArrow(_drop_lines, f"key {kind}, text string, n_lines long, n_dropped long")
-            .withColumnRenamed("key", key).withColumnRenamed("text", text))
+    joined = rows.withColumn("version", F.xxhash64("text")).join(gone, ["document", "version"], "left")
+    without_lines = F.pandas_udf(_without_lines, "text string, n_lines long, n_dropped long")
+    return joined.select("row", without_lines("text", "positions").alias("kept"))

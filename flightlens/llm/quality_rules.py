@@ -19,10 +19,10 @@ SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Ratios with the least distance from the middle half that counts as far outside.
 RATIOS = {
-    "word_length": (F.col("word_chars") / F.col("n_words"), 2.0),
-    "symbol_share": (F.col("n_symbols") / F.col("word_chars"), 0.05),
-    "dup_line_share": (F.col("n_dup_lines") / F.col("n_words"), 0.05),
-    "repeat_share": (F.col("n_repeat_words") / F.col("n_words"), 0.2),
+    "word_length": ("word_chars / n_words", 2.0),
+    "symbol_share": ("n_symbols / word_chars", 0.05),
+    "dup_line_share": ("n_dup_lines / n_words", 0.05),
+    "repeat_share": ("n_repeat_words / n_words", 0.2),
 }
 SPREADS = 3.0
 #: Groups with fewer documents use the thresholds of their whole language.
@@ -74,7 +74,7 @@ def thresholds(counts: DataFrame) -> DataFrame:
     """``(of_lang, of_source, <ratio>_low, <ratio>_high)`` for each language and source."""
     sketches = counts.groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source")).agg(
         F.count("*").alias("documents"),
-        *[F.kll_sketch_agg_double(ratio, F.lit(SKETCH_SIZE)).alias(name) for name, (ratio, _) in RATIOS.items()])
+        *[F.kll_sketch_agg_double(F.expr(ratio), F.lit(SKETCH_SIZE)).alias(name) for name, (ratio, _) in RATIOS.items()])
     whole = sketches.groupBy(F.col("of_lang").alias("whole_lang")).agg(
         *[F.kll_merge_agg_double(name, F.lit(SKETCH_SIZE)).alias(f"{name}_whole") for name in RATIOS])
     both = sketches.join(whole, F.col("of_lang").eqNullSafe(F.col("whole_lang")))
@@ -101,7 +101,7 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     limits = stored(thresholds(counts.where(~F.col("base_failed"))), "thresholds")
     usual = F.lit(True)
     for name, (ratio, _) in RATIOS.items():
-        usual = usual & ratio.between(F.col(f"{name}_low"), F.col(f"{name}_high"))
+        usual = usual & F.expr(ratio).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
     joined = counts.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
     return joined.select(F.col("key").alias(key), "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", F.when(F.col("base_failed"), False).otherwise(usual).alias("kept"))

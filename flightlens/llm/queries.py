@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import bpe_codec, language_id, line_dedup, quality_rules, source_mix, token_counts
+from flightlens.llm import (
+    bpe_codec,
+    language_id,
+    line_dedup,
+    masked_lm,
+    page_wrappers,
+    quality_rules,
+    shingle_join,
+    source_mix,
+    token_counts,
+    vector_forest,
+)
 from flightlens.llm.common import table
 
 
@@ -28,10 +39,26 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.bits_per_byte")
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document scored by a masked language model trained on all of them."""
+    docs = table(spark, folder, "documents")
+    return masked_lm.score(docs, masked_lm.fit(docs))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return vector_forest.link_vectors(table(spark, folder, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word shingles."""
+    return shingle_join.near_duplicates(table(spark, folder, "documents"), words=4, percent=85)
+
+
 def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document after removing lines that an earlier document holds."""
     kept = line_dedup.drop_shared_lines(table(spark, folder, "documents"))
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return kept.select("row.doc_id", "kept.n_lines", "kept.n_dropped", F.sha2("kept.text", 256).alias("kept_sha256"))
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +70,11 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_wrappers.main_text(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that a mix of all sources takes, once or repeated."""
     return source_mix.mix(table(spark, folder, "documents"))

@@ -23,7 +23,7 @@ from flightlens.llm.common import stored, word_count
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (5, 2, 1)
 #: Documents that fly together.
-BUCKET = 20_000
+BUCKET = 2_000
 #: Documents of a source, from large to small, that are decided last by trying all choices.
 LANDING = 12
 EDGE = 1e-9

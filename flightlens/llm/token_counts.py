@@ -109,7 +109,7 @@ def piece_starts(points: np.ndarray, ends: np.ndarray) -> np.ndarray:
 class Counter:
     """The compiled counter. ``merges`` are pairs of byte strings, best first."""
 
-    def __init__(self, merges: list[tuple[bytes, bytes]], most_states: int = 400_000):
+    def __init__(self, merges: list[tuple[bytes, bytes]], most_states: int = 300_000):
         self.rank = {pair: i for i, pair in enumerate(merges)}
         tokens = {bytes([b]) for b in range(256)} | {a + b for a, b in merges}
         # Both map equal byte strings to one object, which keeps the states small.
