@@ -32,6 +32,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def for_join(rows: DataFrame, most_rows: int = 200_000) -> DataFrame:
+    """Stored narrow rows marked for broadcast if they are few (some 10 MB), so that long
+    texts on the other side of a join stay where they are. More rows join by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= most_rows else rows
+
+
 def slices(sizes: Sequence[int], most: int) -> Iterator[slice]:
     """Consecutive slices of a batch whose sizes add up to about ``most``, so
     that arrays made from a slice stay small; a larger single item is a slice of

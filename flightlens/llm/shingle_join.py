@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.common import slices, stored
+from flightlens.llm.common import for_join, slices, stored
 from flightlens.llm.components import components
 
 #: The most frequent tokens whose frequency is used in the orders. The bound keeps the
@@ -159,7 +159,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                                           ["node", "tokens", *(f"under_{i}" for i in range(1, ORDERS))])
 
         columns = ", ".join(f"under_{i} array<long>" for i in range(1, ORDERS))
-        sets = texts.join(chosen, "key", "left_semi").mapInArrow(run, f"node long, tokens array<long>, {columns}")
+        sets = texts.join(for_join(chosen.select("key")), "key", "left_semi").mapInArrow(run, f"node long, tokens array<long>, {columns}")
         return stored(sets.join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
