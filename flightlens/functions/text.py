@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optionally signed run of decimal digits, nothing else.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# An optionally signed run of decimal digits, nothing else (``$`` would also match
+# before a final line break).
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal number with an optional fraction ("-3", "2.5", ".5").
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c) -> Column:

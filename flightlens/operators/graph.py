@@ -9,6 +9,8 @@ back to the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,7 @@ def nodes_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
             .unionByName(edges.select(F.col(dst).alias("node"))).distinct())
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_iter: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """Weighted PageRank over ``(src, dst, weight)`` edges: every node gets
     ``(1 - damping) / N`` plus ``damping`` times the rank flowing in along its
     weighted in-edges and an equal share of the rank of nodes without
@@ -42,7 +43,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     base = (1.0 - damping) / n
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     sink_mass = ranks.where("sink").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    while True:
         flow = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
@@ -61,13 +62,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     return ranks.select("node", "rank")
 
 
-def bfs_hops(edges: DataFrame, source: DataFrame, max_iter: int = 10_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source: DataFrame) -> DataFrame:
     """Fewest directed edges from the single node in ``source`` (column
     ``node``) to every reachable node, as ``(node, hops)``."""
     links = edges.select("src", "dst").distinct().checkpoint()
     visited = source.select("node", F.lit(0).alias("hops")).checkpoint()
     frontier = visited
-    for step in range(1, max_iter + 1):
+    for step in count(1):
         reached = (links.join(frontier.select(F.col("node").alias("src")), "src")
                    .select(F.col("dst").alias("node")).distinct())
         new = reached.join(visited, "node", "left_anti").withColumn("hops", F.lit(step)).checkpoint()
@@ -78,7 +79,7 @@ def bfs_hops(edges: DataFrame, source: DataFrame, max_iter: int = 10_000) -> Dat
     return visited
 
 
-def connected_components(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Components of the undirected graph of ``(src, dst)`` edges as
     ``(node, component)``, the component named by its smallest node in byte
     order. Minimum-label propagation until no label changes."""
@@ -86,7 +87,7 @@ def connected_components(edges: DataFrame, max_iter: int = 10_000) -> DataFrame:
            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .distinct().checkpoint())
     labels = nodes_of(und).select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iter):
+    while True:
         offered = (und.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
         new = (labels.join(offered, "node", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.flights import not_header
-from flightlens.functions.text import int32_or_null, is_int_text, is_present
+from flightlens.functions.text import int32_or_null, is_int32_text, is_int_text, is_present
 from flightlens.operators.aggregate import count_by, most_common, top_item_per_group
 from flightlens.operators.prepare import cancelled_with_reason
 from flightlens.plans.reports import cancellation_counts_from
@@ -127,7 +127,7 @@ def arrival_delay_histogram_by_carrier(spark: SparkSession, folder: str,
     """Rows per carrier and arrival-delay bucket of ``width`` minutes
     (bucket = lower bound; -1 falls in -15)."""
     r = _records(spark, folder).where(not_header() & is_present("UniqueCarrier")
-                                      & is_int_text("ArrDelay"))
+                                      & is_int32_text("ArrDelay"))
     d = F.col("ArrDelay").try_cast("long")
     bucket = (F.floor(d / width) * width).cast("int")
     return count_by(r.select(F.col("UniqueCarrier").alias("carrier"), bucket.alias("bucket")),
@@ -141,7 +141,7 @@ def median_arrival_delay_by_carrier(spark: SparkSession, folder: str) -> DataFra
     Spark's exact percentiles keep a count per distinct value, so memory
     grows with the number of distinct delays, not with rows."""
     r = _records(spark, folder).where(not_header() & is_present("UniqueCarrier")
-                                      & is_int_text("ArrDelay"))
+                                      & is_int32_text("ArrDelay"))
     d = F.col("ArrDelay").try_cast("long")
     return (r.groupBy(F.col("UniqueCarrier").alias("carrier"))
             .agg(F.count(F.lit(1)).alias("flights"),
@@ -154,9 +154,9 @@ def median_arrival_delay_by_carrier(spark: SparkSession, folder: str) -> DataFra
 
 def route_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median and 90th percentile (value at position ceil(0.9 n)) of
-    arrival delay per directed route, over rows whose arrival delay is integer
-    text. Memory per route grows with its distinct delays, not its rows."""
-    r = _records(spark, folder).where(not_header() & is_int_text("ArrDelay"))
+    arrival delay per directed route, over rows whose arrival delay is a 32-bit
+    integer. Memory per route grows with its distinct delays, not its rows."""
+    r = _records(spark, folder).where(not_header() & is_int32_text("ArrDelay"))
     d = F.col("ArrDelay").try_cast("long")
     return (r.groupBy(F.col("Origin").alias("origin"), F.col("Dest").alias("dest"))
             .agg(F.count(F.lit(1)).alias("flights"),

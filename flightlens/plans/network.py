@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from flightlens.functions.flights import not_header
 from flightlens.operators.aggregate import count_by, most_common
 from flightlens.operators.graph import bfs_hops, connected_components, pagerank
-from flightlens.operators.sketches import misra_gries
 from flightlens.sources.tables import read_flight_records
 
 
@@ -62,16 +61,16 @@ def route_connected_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_routes(spark: SparkSession, folder: str, share: float = 0.01,
-                      counters: int = 2000) -> DataFrame:
-    """Directed routes carrying at least ``share`` of all flights, with
-    estimated counts from a mergeable Misra-Gries sketch of ``counters``
-    counters per partition (estimates short by at most n / (counters + 1)).
-    A route is reported when its estimate reaches ``(share - 1/(counters+1)) * n``,
-    so every route at ``share`` or above is present."""
+                      tracked: int = 10_000) -> DataFrame:
+    """Directed routes carrying about ``share`` of all flights or more, with
+    estimated counts from a mergeable sketch that tracks ``tracked`` routes. At
+    most ``1 / share`` routes can have that share; twice as many are looked at."""
     rows = read_flight_records(spark, folder).where(not_header()) \
-        .select(F.col("Origin").alias("origin"), F.col("Dest").alias("dest"))
-    est, total = misra_gries(rows, ["origin", "dest"], counters)
-    n = total.first()["rows"] or 0
-    cut = (share - 1.0 / (counters + 1)) * n
-    return (est.where(F.col("estimate") >= F.lit(cut))
-            .select("origin", "dest", F.col("estimate").cast("double").alias("flights")))
+        .select(F.to_json(F.struct(F.col("Origin").alias("origin"), F.col("Dest").alias("dest"))).alias("route"))
+    top = rows.agg(F.expr(f"approx_top_k(route, {int(2 / share)}, {tracked})").alias("top"),
+                   F.count(F.lit(1)).alias("n"))
+    route = F.from_json("item.item", "origin string, dest string")
+    return (top.select("n", F.explode("top").alias("item"))
+            .where(F.col("item.count") >= share * F.col("n"))
+            .select(route["origin"].alias("origin"), route["dest"].alias("dest"),
+                    F.col("item.count").cast("double").alias("flights")))

@@ -22,6 +22,7 @@ from flightlens.functions.text import (
 from flightlens.operators.aggregate import count_by
 from flightlens.operators.joins import join_lookup
 from flightlens.schema import UNKNOWN_TAILS
+from flightlens.plans.loads import latest_versions
 from flightlens.sources.tables import read_flight_records
 
 
@@ -158,12 +159,14 @@ def schedule_padding_by_route(spark: SparkSession, folder: str) -> DataFrame:
 DAY_KEY = ["TailNum", "Year", "Month", "DayofMonth"]
 
 
-def _flown_legs(spark: SparkSession, folder: str, need_arrival: bool) -> DataFrame:
+def _flown_legs(spark: SparkSession, folder: str, need_arrival: bool,
+                latest: bool = False) -> DataFrame:
     cond = (~F.col("Cancelled").eqNullSafe("1") & is_int_text("CRSDepTime")
             & is_int_text("FlightNum") & _known_tail())
     if need_arrival:
         cond = cond & is_int_text("CRSArrTime")
-    return (_records(spark, folder).where(cond)
+    records = _records(spark, folder)
+    return ((latest_versions(records) if latest else records).where(cond)
             .withColumns({"_dep": F.col("CRSDepTime").try_cast("long"),
                           "_num": F.col("FlightNum").try_cast("long")}))
 
@@ -242,35 +245,33 @@ def turnaround_times(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("Dest") == F.col("next_origin")).alias("connected"))
 
 
+def _next_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each flown leg with the aircraft's next leg of the day: carrier, arrival
+    delay, the next leg's departure delay and the scheduled ground minutes. Only
+    the latest version of a flight counts, so no flight follows itself."""
+    legs = _flown_legs(spark, folder, need_arrival=True, latest=True)
+    day = Window.partitionBy(*DAY_KEY).orderBy("_dep", "_num", "Origin", "Dest", "CRSArrTime",
+                                               "CRSDepTime", "UniqueCarrier")
+    gap = F.lead(hhmm_minutes("CRSDepTime")).over(day) - hhmm_minutes("CRSArrTime")
+    return legs.select(F.col("UniqueCarrier").alias("carrier"), int32_or_null("ArrDelay").alias("arr"),
+                       F.lead(int32_or_null("DepDelay")).over(day).alias("next_dep"), gap.alias("gap"))
+
+
 def late_arrival_propagation_by_carrier(spark: SparkSession, folder: str,
                                         late: int = 15) -> DataFrame:
     """How often a late arrival makes the aircraft's next leg leave late.
 
-    Consecutive legs of an aircraft's day are paired as in
-    :func:`turnaround_times`; a pair counts under the carrier of the first
-    leg when both its arrival delay and the next leg's departure delay are
-    integer text. ``late_in`` pairs arrived more than ``late`` minutes late,
-    ``late_in_late_out`` of those also left the next leg more than ``late``
-    minutes late; ``propagation_rate`` is their ratio (null without late
-    arrivals). Copies of a leg pair with each other, so they are counted by
-    weight instead of being expanded."""
-    seq = _distinct_legs(_flown_legs(spark, folder, need_arrival=True),
-                         ["UniqueCarrier", "ArrDelay", "DepDelay"])
-    arr = int32_or_null("ArrDelay")
-    to_next = seq.where(F.col("_next_dep").isNotNull()).select(
-        F.col("UniqueCarrier").alias("carrier"), arr.alias("arr"),
-        int32_or_null("_next_DepDelay").alias("next_dep"), F.lit(1).cast("long").alias("w"))
-    to_copy = seq.where(F.col("copies") > 1).select(
-        F.col("UniqueCarrier").alias("carrier"), arr.alias("arr"),
-        int32_or_null("DepDelay").alias("next_dep"), (F.col("copies") - 1).alias("w"))
-    pairs = to_next.unionByName(to_copy).where(F.col("arr").isNotNull()
-                                               & F.col("next_dep").isNotNull())
+    Legs of an aircraft's day are paired with the next leg; a pair counts under
+    the carrier of the first leg when both its arrival delay and the next leg's
+    departure delay are integers. ``late_in`` pairs arrived more than ``late``
+    minutes late, ``late_in_late_out`` of those also left the next leg more than
+    ``late`` minutes late; ``propagation_rate`` is their ratio (null without late
+    arrivals)."""
+    pairs = _next_legs(spark, folder).where("arr is not null and next_dep is not null")
     late_in = F.col("arr") > late
     agg = pairs.groupBy("carrier").agg(
-        F.sum("w").cast("long").alias("pairs"),
-        F.coalesce(F.sum(F.when(late_in, F.col("w"))), F.lit(0)).cast("long").alias("late_in"),
-        F.coalesce(F.sum(F.when(late_in & (F.col("next_dep") > late), F.col("w"))), F.lit(0))
-        .cast("long").alias("late_in_late_out"))
+        F.count(F.lit(1)).alias("pairs"), F.count_if(late_in).alias("late_in"),
+        F.count_if(late_in & (F.col("next_dep") > late)).alias("late_in_late_out"))
     return agg.withColumn("propagation_rate",
                           F.when(F.col("late_in") > 0, F.col("late_in_late_out") / F.col("late_in")))
 
@@ -280,32 +281,19 @@ def delay_recovery_by_turnaround(spark: SparkSession, folder: str, late: int = 1
     """For legs that arrived more than ``late`` minutes late, the share whose
     aircraft's next leg still left within ``late`` minutes, by scheduled ground
     time band (``band_minutes`` wide, lower bound; negative gaps form their own
-    bands). Consecutive legs are paired as in :func:`turnaround_times`."""
-    seq = _distinct_legs(_flown_legs(spark, folder, need_arrival=True),
-                         ["ArrDelay", "DepDelay"])
-    arr = int32_or_null("ArrDelay")
-    gap_next = hhmm_minutes("_next_dep") - hhmm_minutes("CRSArrTime")
-    gap_copy = hhmm_minutes("CRSDepTime") - hhmm_minutes("CRSArrTime")
-    to_next = seq.where(F.col("_next_dep").isNotNull()).select(
-        arr.alias("arr"), int32_or_null("_next_DepDelay").alias("next_dep"),
-        gap_next.alias("gap"), F.lit(1).cast("long").alias("w"))
-    to_copy = seq.where(F.col("copies") > 1).select(
-        arr.alias("arr"), int32_or_null("DepDelay").alias("next_dep"),
-        gap_copy.alias("gap"), (F.col("copies") - 1).alias("w"))
-    pairs = (to_next.unionByName(to_copy)
-             .where((F.col("arr") > late) & F.col("next_dep").isNotNull() & F.col("gap").isNotNull()))
+    bands)."""
+    pairs = _next_legs(spark, folder).where((F.col("arr") > late) & F.col("next_dep").isNotNull()
+                                            & F.col("gap").isNotNull())
     band = (F.floor(F.col("gap") / band_minutes) * band_minutes).cast("int")
     agg = pairs.groupBy(band.alias("gap_band")).agg(
-        F.sum("w").cast("long").alias("late_arrivals"),
-        F.coalesce(F.sum(F.when(F.col("next_dep") <= late, F.col("w"))), F.lit(0))
-        .cast("long").alias("recovered"))
+        F.count(F.lit(1)).alias("late_arrivals"), F.count_if(F.col("next_dep") <= late).alias("recovered"))
     return agg.withColumn("recovery_rate", F.col("recovered") / F.col("late_arrivals"))
 
 
 def hub_bank_profile(spark: SparkSession, folder: str, slot_minutes: int = 15) -> DataFrame:
     """Departures per ``slot_minutes`` slot of the scheduled departure time at
     each carrier's main hub (its most used origin), to show connecting banks.
-    The hubs are one row per carrier, joined through a size-checked broadcast."""
+    The hubs are one row per carrier, joined as a lookup."""
     hubs = carrier_main_hub(spark, folder).select("carrier", "hub").checkpoint()
     r = _records(spark, folder).where(is_int_text("CRSDepTime"))
     slot = (F.floor(hhmm_minutes("CRSDepTime") / slot_minutes) * slot_minutes).cast("int")

@@ -21,7 +21,7 @@ NUMERIC_CHECK_FIELDS = ["Year", "Month", "DayofMonth", "ArrDelay", "DepDelay",
 
 def strip_cr(c: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def clean_line(c: Column) -> Column:

@@ -50,12 +50,12 @@ def test_turnarounds_with_a_hot_leg(spark, monkeypatch):
     assert len(got) == len(rows) - 1
 
 
-def test_propagation_weights_copies(spark, monkeypatch):
-    df, rows = legs_table(spark)
+def test_no_flight_follows_itself(spark, monkeypatch):
+    df, _ = legs_table(spark)
     monkeypatch.setattr(traffic, "read_flight_records", lambda s, f: df)
-    out = traffic.late_arrival_propagation_by_carrier(spark, "unused").collect()
-    pairs = brute_force_pairs(rows)
-    late_in = [(a, b) for a, b in pairs if int(a["ArrDelay"]) > 15]
-    both = [(a, b) for a, b in late_in if int(b["DepDelay"]) > 15]
-    assert [(r["carrier"], r["pairs"], r["late_in"], r["late_in_late_out"]) for r in out] == \
-        [("ZZ", len(pairs), len(late_in), len(both))]
+    # Three flights, of which the copies and the older version do not count.
+    assert [tuple(r) for r in traffic.late_arrival_propagation_by_carrier(spark, "unused").collect()] == \
+        [("ZZ", 2, 2, 2, 1.0)]
+    bands = sorted(map(tuple, traffic.delay_recovery_by_turnaround(spark, "unused").collect()))
+    assert bands == [(30, 1, 0, 0.0), (60, 1, 0, 0.0)]
+

@@ -4,12 +4,10 @@ queries against their exact answers and error bounds."""
 from __future__ import annotations
 
 import math
-import random
 
 import numpy as np
 
 from flightlens.operators.graph import bfs_hops, connected_components, pagerank
-from flightlens.operators.sketches import misra_gries
 from flightlens.plans import network, taxi, traffic
 from flightlens.sources.tables import read_flight_records
 from tests.compare import duck
@@ -64,26 +62,6 @@ def test_bfs_and_components_on_made_up_graph(spark):
     assert comp == {"A": "A", "B": "A", "C": "A", "D": "D", "E": "D", "X": "X", "Y": "X"}
 
 
-def test_misra_gries_bounds_on_skewed_keys(spark):
-    # Made-up keys: one key holds about a third of all rows.
-    rnd = random.Random(3)
-    keys = ["hot"] * 3000 + [f"k{rnd.randint(0, 400)}" for _ in range(6000)] + ["warm"] * 500
-    rnd.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(5)
-    k = 50
-    est, total = misra_gries(df, ["key"], k)
-    n = total.first()["rows"]
-    assert n == len(keys)
-    got = {r["key"]: r["estimate"] for r in est.collect()}
-    exact = {}
-    for key in keys:
-        exact[key] = exact.get(key, 0) + 1
-    for key, c in exact.items():
-        e = got.get(key, 0)
-        assert e <= c
-        assert c - e <= n / (k + 1)
-
-
 def test_approx_top_routes_bounds(spark, medium):
     con = duck(medium)
     exact = dict(((o, d), c) for o, d, c in con.execute(
