@@ -90,20 +90,61 @@ def typed_flight_table(spark: SparkSession, folder: str) -> DataFrame:
     return timestamp_output(typed_records(_records(spark, folder)))
 
 
-def write_typed_flight_table(typed: DataFrame, path: str) -> None:
-    """Write the typed table partitioned by Year and Month, replacing only the
-    partitions present in ``typed`` (dynamic partition overwrite), so
-    reloading some years leaves the others untouched.
+# ---------------------------------------------------------------- versioned tables
+#
+# A table is a folder with `rows/load=<n>`, the rows of each load, and `live/load=<n>`,
+# which says for every part of the table which load holds its current rows. Writing
+# `live` commits a load. Nothing is overwritten before, so a stopped load changes nothing
+# and is simply redone.
+
+LIVE_SCHEMA = "part string, from_load int, load int"
+
+
+def _live_parts(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+    """The current ``(part, from_load)`` rows of a table and its last committed load."""
+    live = _readable(spark, f"{path}/live", schema=LIVE_SCHEMA)
+    last = live.agg(F.max("load")).first()[0] if live is not None else None
+    if last is None:
+        return None, 0
+    return live.where(F.col("load") == last).select("part", "from_load"), last
+
+
+def _write_parts(rows: DataFrame, path: str, by: list[str]) -> None:
+    """Make ``rows`` the current rows of their parts (column ``part``). Other parts
+    stay as they are."""
+    spark = rows.sparkSession
+    live, last = _live_parts(spark, path)
+    folder = f"{path}/rows/load={last + 1}"
+    rows.hint("rebalance", *by).write.partitionBy(*by).mode("overwrite").parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder).select("part").distinct()
+    parts = written.withColumn("from_load", F.lit(last + 1))
+    if live is not None:
+        parts = parts.unionByName(live.join(written, "part", "left_anti"))
+    parts.coalesce(1).write.mode("overwrite").parquet(f"{path}/live/load={last + 1}")
+
+
+def _read_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a table, with their ``part``."""
+    live, _ = _live_parts(spark, path)
+    fields = [*schema.fields, T.StructField("part", T.StringType()), T.StructField("load", T.IntegerType())]
+    if live is None:
+        return spark.createDataFrame([], T.StructType(fields[:-1]))
+    rows = spark.read.schema(T.StructType(fields)).parquet(f"{path}/rows")
+    live = live.withColumnRenamed("from_load", "load")
+    return rows.join(live, ["part", "load"], "left_semi").select(*schema.names, "part")
+
 
-    Rows are rebalanced by (Year, Month) rather than hash-repartitioned:
-    each task writes few partition folders, and adaptive execution splits a
-    month that is too large for one task instead of sending it to one."""
-    (typed.hint("rebalance", "Year", "Month").write.partitionBy("Year", "Month")
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
+def write_typed_flight_table(typed: DataFrame, path: str) -> None:
+    """Load whole yearly files into the typed table, whose files are partitioned by
+    Year and Month. The rows of each loaded file replace all earlier rows of that
+    file, including those without a year and of months that it no longer has; other
+    files' rows stay. A stopped load changes nothing."""
+    part = F.coalesce("source_file", F.lit(""))
+    _write_parts(typed.withColumn("part", part), path, ["Year", "Month"])
 
 
 def read_typed_flight_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TYPED_SCHEMA).parquet(path).select(*TYPED_SCHEMA.names)
+    return _read_parts(spark, path, TYPED_SCHEMA).drop("part")
 
 
 # ---------------------------------------------------------------- progress marks
@@ -212,34 +253,30 @@ def incremental_load_by_arrival(spark: SparkSession, folder: str,
 
 # ---------------------------------------------------------------- upsert of revisions
 
-def _partition_tag(year: Column, month: Column) -> Column:
-    return F.concat(F.coalesce(year, F.lit("\u0000")), F.lit("|"),
-                    F.coalesce(month, F.lit("\u0000")))
+def _month_part() -> Column:
+    """The part of a raw row: its year and month texts, null and empty kept apart."""
+    text = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("null"))
+    return F.concat(text("Year"), F.lit("|"), text("Month"))
 
 
 def upsert_current(spark: SparkSession, rows: DataFrame, data: str) -> None:
-    """Merge raw record ``rows`` into the current-flights table at ``data``
-    (raw text columns, partitioned by Year and Month): per natural key the
-    greatest (loaded_at, fields) wins.
-
-    Only the (Year, Month) partitions the rows touch are read and rewritten
-    (dynamic partition overwrite). The merge is a maximum, so applying the
-    same rows twice leaves the table unchanged, and a merge redone after a
-    stop gives the same table. The merged result is checkpointed before the
-    write because the write replaces partitions it was read from."""
-    rows = rows.where(not_header()).select(*LAYOUT, *DELIVERY)
-    tag = _partition_tag(F.col("Year"), F.col("Month"))
-    touched = [r[0] for r in rows.select(tag).distinct().collect()]
-    if not touched:
-        return
-    merged_input = rows
-    existing = _readable(spark, data, schema=RECORD_SCHEMA)
-    if existing is not None:
-        current = existing.where(tag.isin(touched)).select(*LAYOUT, *DELIVERY)
-        merged_input = current.unionByName(rows)
-    merged = latest_per_key(merged_input, FLIGHT_KEY, ["loaded_at", *LAYOUT]).checkpoint()
-    (merged.hint("rebalance", "Year", "Month").write.partitionBy("Year", "Month")
-     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(data))
+    """Merge raw record ``rows`` into the current-flights table at ``data``: per
+    natural key the greatest (loaded_at, fields) wins.
+
+    Only the months that the rows touch are read and written again, as a new load
+    that takes effect when it is complete. The merge is a maximum, so applying the
+    same rows twice, or again after a stop, leaves the table unchanged."""
+    rows = rows.where(not_header()).select(*LAYOUT, *DELIVERY).withColumn("part", _month_part())
+    touched = rows.select("part").distinct()
+    current = _read_parts(spark, data, RECORD_SCHEMA).join(touched, "part", "left_semi")
+    merged = latest_per_key(current.unionByName(rows),
+                            [*FLIGHT_KEY, "part"], ["loaded_at", *LAYOUT])
+    _write_parts(merged, data, ["part"])
+
+
+def read_upserted(spark: SparkSession, data: str) -> DataFrame:
+    """The current-flights table that :func:`upsert_current` keeps at ``data``."""
+    return _read_parts(spark, data, RECORD_SCHEMA).drop("part")
 
 
 def merge_new_deliveries(spark: SparkSession, records: DataFrame, target: str,
@@ -265,7 +302,7 @@ def read_current_flights(spark: SparkSession, target: str) -> DataFrame:
     """The current-flights table maintained by :func:`merge_new_deliveries`."""
     if not last_commit(spark, target):
         return spark.createDataFrame([], RECORD_SCHEMA)
-    return spark.read.schema(RECORD_SCHEMA).parquet(f"{target}/data").select(*RECORD_SCHEMA.names)
+    return read_upserted(spark, f"{target}/data")
 
 
 def merge_flight_revisions(spark: SparkSession, folder: str,

@@ -61,7 +61,7 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 # Bumped whenever the layout of job state changes, so old state is never resumed.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:

@@ -80,10 +80,10 @@ def test_applying_a_delivery_twice_changes_nothing(spark, small, scratch):
     records = read_flight_records(spark, small)
     data = os.path.join(scratch, "current")
     loads.upsert_current(spark, records, data)
-    once = spark_rows(spark.read.parquet(data).select(*LAYOUT))
+    once = spark_rows(loads.read_upserted(spark, data).select(*LAYOUT))
     loads.upsert_current(spark, records, data)
     loads.upsert_current(spark, records.where("Month = '3'"), data)
-    twice = spark_rows(spark.read.parquet(data).select(*LAYOUT))
+    twice = spark_rows(loads.read_upserted(spark, data).select(*LAYOUT))
     assert same_rows(once, twice) is None
 
 
@@ -101,13 +101,26 @@ def test_latest_version_prefers_later_delivery_then_greater_fields(spark):
     assert len(out) == 1 and out[0]["ArrDelay"] == "9"
 
 
-def test_typed_table_replaces_only_loaded_partitions(spark, small, scratch):
-    records = read_flight_records(spark, small)
+def test_reloading_a_file_replaces_its_rows_only(spark, scratch):
+    from tests.rows import records as build
     path = os.path.join(scratch, "typed")
-    typed = loads.typed_records(records)
-    loads.write_typed_flight_table(typed, path)
-    total = typed.count()
-    loads.write_typed_flight_table(typed.where("Year = 1990"), path)
-    back = loads.read_typed_flight_table(spark, path)
-    assert back.count() == total
-    assert same_rows(spark_rows(back), spark_rows(typed)) is None
+    row = lambda file, year, month, number: {"source_file": file, "Year": year, "Month": month, "FlightNum": number}
+    first = [row("1990.csv", "1990", "1", "1"), row("1990.csv", "1990", "2", "2"), row("1990.csv", "NA", "1", "3"),
+             row("1991.csv", "1991", "1", "4"), row("1991.csv", "NA", "1", "5")]
+    loads.write_typed_flight_table(loads.typed_records(build(spark, first)), path)
+    again = [row("1990.csv", "1990", "1", "6")]
+    loads.write_typed_flight_table(loads.typed_records(build(spark, again)), path)
+    assert sorted(r["FlightNum"] for r in loads.read_typed_flight_table(spark, path).collect()) == [4, 5, 6]
+
+
+def test_a_load_stopped_before_its_commit_changes_nothing(spark, scratch):
+    from tests.rows import records as build
+    data = os.path.join(scratch, "current")
+    flight = {"Year": "", "Month": None, "UniqueCarrier": "ZZ"}
+    loads.upsert_current(spark, build(spark, [dict(flight, FlightNum="1")]), data)
+    stopped = build(spark, [dict(flight, FlightNum="9")]).withColumn("part", F.lit("=|null"))
+    stopped.write.partitionBy("part").parquet(f"{data}/rows/load=2")
+    assert [r["FlightNum"] for r in loads.read_upserted(spark, data).collect()] == ["1"]
+    loads.upsert_current(spark, build(spark, [dict(flight, FlightNum="2")]), data)
+    found = [(r["Year"], r["Month"], r["FlightNum"]) for r in loads.read_upserted(spark, data).collect()]
+    assert sorted(found) == [("", None, "1"), ("", None, "2")]
