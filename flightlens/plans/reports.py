@@ -209,9 +209,9 @@ def write_all_reports(records: DataFrame, out: str, threshold: int = ON_TIME_THR
     existing output folder is refused and the first failure stops the run, so
     later reports are not written. Returns the written folders.
 
-    The three reports are computed in one pass and checkpointed (a few
+    The three reports are computed in one pass and kept in memory (a few
     hundred rows), then written one after another from the checkpoint."""
-    combined = all_reports_from(records, threshold, k).checkpoint()
+    combined = all_reports_from(records, threshold, k).persist()
     written = []
     for name in REPORT_NAMES:
         rep = combined.where(F.col("report") == name).drop("report")

@@ -92,9 +92,9 @@ def list_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def concat_sections(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The on-time sections over all years, appended with duplicates kept. The
-    carrier rates (one row per carrier) are checkpointed so the three sections
+    carrier rates (one row per carrier) are kept in memory so the three sections
     share one pass over the records."""
-    rates = on_time_rates_strict(_records(spark, folder)).checkpoint()
+    rates = on_time_rates_strict(_records(spark, folder)).persist()
     return ranking.concat_sections(
         ("all", ranking.rank_by_metric(rates, "carrier", "on_time_rate")),
         ("top", ranking.top_k(rates, "carrier", "on_time_rate", k)),

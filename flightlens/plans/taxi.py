@@ -79,7 +79,7 @@ def taxi_out_anomalies(spark: SparkSession, folder: str, sigmas: float = 3.0) ->
     """Flights whose taxi-out exceeds their origin's mean by more than
     ``sigmas`` population standard deviations.
 
-    The per-origin statistics are one row per airport. They are checkpointed
+    The per-origin statistics are one row per airport. They are kept in memory
     once (so counting them for the broadcast check does not cost a second pass
     over the flights) and joined back through a size-checked broadcast."""
     r = _records(spark, folder)
@@ -90,7 +90,7 @@ def taxi_out_anomalies(spark: SparkSession, folder: str, sigmas: float = 3.0) ->
                    F.col("FlightNum").alias("flight_num"),
                    decimal_or_null("TaxiOut").alias("taxi_out")))
     stats = obs.groupBy("origin").agg(F.avg("taxi_out").alias("origin_mean"),
-                                       F.stddev_pop("taxi_out").alias("origin_sd")).checkpoint()
+                                       F.stddev_pop("taxi_out").alias("origin_sd")).persist()
     joined = join_lookup(obs, stats, ["origin"])
     return (joined.where(F.col("taxi_out") > F.col("origin_mean") + sigmas * F.col("origin_sd"))
             .select("origin", "year", "month", "day", "carrier", "flight_num", "taxi_out",

@@ -294,7 +294,7 @@ def hub_bank_profile(spark: SparkSession, folder: str, slot_minutes: int = 15) -
     """Departures per ``slot_minutes`` slot of the scheduled departure time at
     each carrier's main hub (its most used origin), to show connecting banks.
     The hubs are one row per carrier, joined as a lookup."""
-    hubs = carrier_main_hub(spark, folder).select("carrier", "hub").checkpoint()
+    hubs = carrier_main_hub(spark, folder).select("carrier", "hub").persist()
     r = _records(spark, folder).where(is_int_text("CRSDepTime"))
     slot = (F.floor(hhmm_minutes("CRSDepTime") / slot_minutes) * slot_minutes).cast("int")
     deps = r.select(F.col("UniqueCarrier").alias("carrier"), F.col("Origin").alias("hub"),
@@ -307,7 +307,7 @@ def taxi_out_by_hub_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Mean taxi-out per scheduled departure hour at each carrier's main hub
     (its most used origin), over departures whose taxi-out is a decimal
     number, to see when a hub's ramps congest."""
-    hubs = carrier_main_hub(spark, folder).select("carrier", "hub").checkpoint()
+    hubs = carrier_main_hub(spark, folder).select("carrier", "hub").persist()
     r = _records(spark, folder).where(is_int_text("CRSDepTime") & is_decimal_text("TaxiOut"))
     deps = r.select(F.col("UniqueCarrier").alias("carrier"), F.col("Origin").alias("hub"),
                     F.floor(int32_or_null("CRSDepTime") / 100).cast("int").alias("hour"),
