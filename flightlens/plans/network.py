@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.flights import not_header
 from flightlens.operators.aggregate import count_by, most_common
 from flightlens.operators.graph import bfs_hops, connected_components, pagerank
+from flightlens.session import work_root
 from flightlens.sources.tables import read_flight_records
 
 
@@ -29,10 +30,17 @@ def route_edges(records: DataFrame) -> DataFrame:
     return count_by(flown, ["src", "dst"], "weight")
 
 
+def stored_edges(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """The route edges, kept in the session's shared work folder like every
+    step of the iterations over them."""
+    work_root(spark)
+    return route_edges(records).checkpoint()
+
+
 def route_network_pagerank(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
     """Importance of each airport in the route network: PageRank with routes
     weighted by flights flown."""
-    edges = route_edges(read_flight_records(spark, folder)).checkpoint()
+    edges = stored_edges(spark, read_flight_records(spark, folder))
     ranks = pagerank(edges, damping)
     return ranks.select(F.col("node").alias("airport"), "rank")
 
@@ -45,7 +53,7 @@ def airport_hops_from_hub(spark: SparkSession, folder: str) -> DataFrame:
     departures = count_by(flown.select(F.col("Origin").alias("node")), ["node"], "n")
     hub = most_common(departures, "node", "n", default_item=None).select("node") \
         .where(F.col("node").isNotNull())
-    edges = route_edges(records).checkpoint()
+    edges = stored_edges(spark, records)
     hops = bfs_hops(edges, hub)
     return hops.select(F.col("node").alias("airport"), F.col("hops").cast("int"))
 
@@ -53,7 +61,7 @@ def airport_hops_from_hub(spark: SparkSession, folder: str) -> DataFrame:
 def route_connected_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of airports linked by flown routes, ignoring direction; each
     group is named by its smallest airport code."""
-    edges = route_edges(read_flight_records(spark, folder)).checkpoint()
+    edges = stored_edges(spark, read_flight_records(spark, folder))
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return (comp.join(sizes, "component")
