@@ -17,10 +17,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.llm.common import slices
+
 #: How a text is split into pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters that are encoded in one go.
@@ -75,6 +78,14 @@ def decode(codec: tiktoken.Encoding, ids: list[int], leaf: int = LEAF) -> bytes:
     return decode(codec, ids[:middle], leaf) + decode(codec, ids[middle:], leaf)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose second column holds few megabytes."""
+    for batch in batches:
+        sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(1)), 0).to_pylist()
+        for s in slices([size + 1 for size in sizes], 1 << 21):
+            yield batch.slice(s.start, s.stop - s.start)
+
+
 def encode_documents(docs: DataFrame, rank_file: str, key: str = "doc_id",
                      text: str = "text") -> DataFrame:
     """``(key, ids)`` for every row: the token ids of the whole text, packed as
@@ -85,9 +96,9 @@ def encode_documents(docs: DataFrame, rank_file: str, key: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = encoding(ranks.value)
-        for batch in batches:
-            ids = [np.array(encode(codec, t.as_py() or ""), "<u4").tobytes() for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
+        for rows in small_batches(batches):
+            ids = [np.array(encode(codec, t.as_py() or ""), "<u4").tobytes() for t in rows.column(1)]
+            yield pa.record_batch([rows.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
@@ -103,9 +114,9 @@ def decode_documents(encoded: DataFrame, rank_file: str, key: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = encoding(ranks.value)
-        for batch in batches:
-            data = [decode(codec, np.frombuffer(x.as_py() or b"", "<u4").tolist()) for x in batch.column(1)]
-            yield pa.record_batch([*batch.columns, pa.array(data, pa.binary())], ["key", "ids", "data"])
+        for rows in small_batches(batches):
+            data = [decode(codec, np.frombuffer(x.as_py() or b"", "<u4").tolist()) for x in rows.column(1)]
+            yield pa.record_batch([*rows.columns, pa.array(data, pa.binary())], ["key", "ids", "data"])
 
     rows = encoded.select(F.col(key).alias("key"), F.col(ids).alias("ids"))
     kind = rows.schema["key"].dataType.simpleString()

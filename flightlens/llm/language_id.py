@@ -11,7 +11,7 @@ wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,12 +22,21 @@ from flightlens.llm.common import slices
 
 #: Bytes in a counted window: the coded byte and up to four bytes of context.
 WINDOW = 5
+#: Bytes worked on at a time, so that memory does not grow with a text.
+PIECE = 1 << 18
 #: Longer windows seen once say little about a language and are not kept.
 RARE = 1
 UNKNOWN = "und"
 PREDICTION = "lang string, score double, bits_per_byte double"
 
 
+def pieces(text: bytes) -> Iterator[tuple[bytes, int]]:
+    """A text in pieces, each with the bytes of context before it and their number."""
+    for start in range(0, len(text), PIECE):
+        lead = min(start, WINDOW - 1)
+        yield text[start - lead:start + PIECE], lead
+
+
 class ContextTrees:
     """The frozen context trees of all languages, merged into one tree whose nodes
     hold a cost for each language.
@@ -63,7 +72,7 @@ class ContextTrees:
             escape = np.where(total > 0, kinds / all_mass / np.maximum(1 - covered, 1e-9), 1.0)
             p = np.where(seen > 0, seen / all_mass[context], escape[context] * below)
             # Row len(contexts) stands for a context, len(codes) for a window not in any sample.
-            child = np.full((len(contexts) + 1, len(alphabet) + 1), len(codes))
+            child = np.full((len(contexts) + 1, len(alphabet) + 1), len(codes), np.int32)
             child[context, self.symbol[codes & 255]] = np.arange(len(codes))
             self.levels.append((child.ravel(), np.log2(p).astype(np.float32),
                                 np.log2(np.vstack([escape, np.ones(len(column))])).astype(np.float32)))
@@ -71,12 +80,21 @@ class ContextTrees:
 
     def bits(self, texts: list[bytes]) -> np.ndarray:
         """Code length in bits of each non-empty text (rows) by language (columns)."""
+        parts = [(i, part, lead) for i, text in enumerate(texts) for part, lead in pieces(text)]
+        total = np.zeros((len(texts), len(self.languages)))
+        for s in slices([len(part) for _, part, _ in parts], PIECE):
+            rows, data, leads = zip(*parts[s], strict=True)
+            np.add.at(total, list(rows), self._bits(data, leads))
+        return total
+
+    def _bits(self, texts: Sequence[bytes], leads: Sequence[int]) -> np.ndarray:
+        """Code length of each text after its first ``lead`` bytes, which are context only."""
         data = np.frombuffer(b"".join(texts), np.uint8)
         starts = np.cumsum([0, *map(len, texts[:-1])])
         symbol, width = self.symbol.take(data), self.width
-        node, path = np.zeros(len(data), np.int64), []
+        node, path = np.zeros(len(data), np.int32), []
         for child, known, _ in self.levels:
-            found = child.take(node * width + symbol)
+            found = child.take(node.astype(np.int64) * width + symbol)
             path.append((node, found))
             node = np.empty_like(found)
             node[1:] = found[:-1]
@@ -91,6 +109,8 @@ class ContextTrees:
             left = left[~hit]
             cost[left] += escape.take(node.take(left), axis=0)
         cost[left] -= 8
+        for start, lead in zip(starts, leads, strict=True):
+            cost[start:start + lead] = 0
         return -np.add.reduceat(cost, starts, axis=0, dtype=np.float64)
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
@@ -99,32 +119,38 @@ class ContextTrees:
         lettered = [i for i, t in enumerate(texts) if t is not None and any(map(str.isalpha, t))]
         if not self.languages or not lettered:
             return out
-        data = [texts.iloc[i].lower().encode() for i in lettered]
-        bits = np.vstack([self.bits(data[s]) for s in slices([len(t) for t in data], 1 << 18)])
+        bits, sizes = [], []
+        for s in slices([len(texts.iloc[i]) for i in lettered], PIECE):
+            data = [texts.iloc[i].lower().encode() for i in lettered[s]]
+            bits.append(self.bits(data))
+            sizes += map(len, data)
+        bits = np.vstack(bits)
         best = bits.argmin(axis=1)
         least = bits[np.arange(len(bits)), best]
         odds = np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1)
         out.iloc[lettered, 0] = np.array(self.languages, object)[best]
         out.iloc[lettered, 1] = 1 / odds
-        out.iloc[lettered, 2] = least / [len(t) for t in data]
+        out.iloc[lettered, 2] = least / sizes
         return out
 
 
 def _window_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
-            windows: list[list[np.ndarray]] = [[] for _ in range(WINDOW)]
-            for text in texts:
-                data = np.frombuffer(text.lower().encode(), np.uint8).astype(np.int64)
-                code = data
-                for length in range(min(WINDOW, len(data))):
-                    if length:
-                        code = code[:-1] << 8 | data[length:]
-                    windows[length].append(code)
-            for length, codes in enumerate(windows, 1):
-                if codes:
-                    code, n = np.unique(np.concatenate(codes), return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "length": length, "code": code, "n": n})
+            parts = [part for text in texts for part in pieces(text.lower().encode())]
+            for s in slices([len(part) for part, _ in parts], 4 * PIECE):
+                windows: list[list[np.ndarray]] = [[] for _ in range(WINDOW)]
+                for part, lead in parts[s]:
+                    data = np.frombuffer(part, np.uint8).astype(np.int64)
+                    code = data
+                    for length in range(min(WINDOW, len(data))):
+                        if length:
+                            code = code[:-1] << 8 | data[length:]
+                        windows[length].append(code[max(lead - length, 0):])
+                for length, codes in enumerate(windows, 1):
+                    if codes:
+                        code, n = np.unique(np.concatenate(codes), return_counts=True)
+                        yield pd.DataFrame({"lang": lang, "length": length, "code": code, "n": n})
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",

@@ -127,3 +127,17 @@ def test_long_unfolded_page():
 
 def test_empty_batch_prediction():
     assert len(language_id.ContextTrees(pd.DataFrame({"lang": [], "length": [], "code": [], "n": []})).predict(pd.Series([], dtype=object))) == 0
+
+
+def test_language_costs_do_not_depend_on_pieces(monkeypatch):
+    # Made-up text, counted and coded whole and in pieces of seven bytes.
+    rows = pd.DataFrame({"lang": ["a", "b"], "text": ["the cat sat on the mat " * 9, "le chat est là, très là " * 9]})
+
+    def costs():
+        counts = pd.concat(language_id._window_counts(iter([rows])))
+        counts = counts.groupby(["lang", "length", "code"], as_index=False)["n"].sum()
+        return language_id.ContextTrees(counts).predict(pd.Series(["the chat " * 5, "x", None, "là"]))
+
+    whole = costs()
+    monkeypatch.setattr(language_id, "PIECE", 7)
+    pd.testing.assert_frame_equal(costs(), whole, rtol=1e-6)
