@@ -87,15 +87,21 @@ def read(page: str) -> tuple[list[str], list[str]]:
 
 def fold(stream: list[str]) -> tuple[list[str], list[int]]:
     """The stream with repeated neighbours reduced to one, and for each item of the input
-    its place in the result."""
+    its place in the result. Only whole elements and texts count as neighbours."""
     out: list[str] = []
     place: list[int] = []
+    depths: list[int] = []  # open tags after each item of the result
+    depth = 0
     for item in stream:
+        depth += (item != SLOT) - 2 * (item == "/")
         out.append(item)
+        depths.append(depth)
         place.append(len(out) - 1)
+        if item != SLOT and item != "/":
+            continue
         for length in range(1, min(LONGEST_REPEAT, len(out) // 2) + 1):
-            if out[-length:] == out[-2 * length:-length] and out[-length:].count("/") * 2 == sum(x != SLOT for x in out[-length:]):
-                del out[-length:]
+            if out[-length:] == out[-2 * length:-length] and depths[-length - 1] == depth == min(depths[-length:]):
+                del out[-length:], depths[-length:]
                 for i in range(len(place) - 1, -1, -1):
                     if place[i] < len(out):
                         break
@@ -104,15 +110,60 @@ def fold(stream: list[str]) -> tuple[list[str], list[int]]:
     return out, place
 
 
+def ends(stream: list[str]) -> list[int]:
+    """For each opened tag the place after its closing one, for other items the next place."""
+    found, opened = list(range(1, len(stream) + 1)), []
+    for i, item in enumerate(stream):
+        if item == "/":
+            found[opened.pop()] = i + 1
+        elif item != SLOT:
+            opened.append(i)
+    return found
+
+
+def match(wrapper: list[str], stream: list[str]) -> list[int]:
+    """For each item of the stream its place in the wrapper, or -1. Elements are placed whole:
+    an opened tag together with its closing one, and only inside the element around it."""
+    places = [-1] * len(stream)
+    after = ends(wrapper), ends(stream)
+    todo = [(0, len(wrapper), 0, len(stream))]
+    while todo:
+        a, a_end, b, b_end = todo.pop()
+        if wrapper[a:a_end] == stream[b:b_end]:
+            places[b:b_end] = range(a, a_end)
+            continue
+        sides = []
+        for items, end_of, start, end in ((wrapper, after[0], a, a_end), (stream, after[1], b, b_end)):
+            side = []
+            while start < end:
+                side.append((start, end_of[start], "\n".join(items[start:end_of[start]])))
+                start = end_of[start]
+            sides.append(side)
+        left, right = sides
+        # Equal elements first, then between them those that only begin alike.
+        for kind, i, i_end, j, j_end in SequenceMatcher(None, [x[2] for x in left], [x[2] for x in right], autojunk=False).get_opcodes():
+            if kind == "equal":
+                places[right[j][0]:right[j_end - 1][1]] = range(left[i][0], left[i_end - 1][1])
+            elif kind == "replace":
+                names = [wrapper[x[0]] for x in left[i:i_end]], [stream[x[0]] for x in right[j:j_end]]
+                for k, m, n in SequenceMatcher(None, *names, autojunk=False).get_matching_blocks():
+                    for (a, a_end, _), (b, b_end, _) in zip(left[i + k:i + k + n], right[j + m:j + m + n], strict=True):
+                        places[b], places[b_end - 1] = a, a_end - 1
+                        todo.append((a + 1, a_end - 1, b + 1, b_end - 1))
+    return places
+
+
 def align(wrapper: list[str], stream: list[str]) -> list[str]:
-    """The wrapper that matches all that either matches. Items that one side lacks are kept
-    in order; they are the optional groups."""
+    """The wrapper that matches all that either matches. Elements that one side lacks are kept
+    whole and in order; they are the optional groups."""
     merged: list[str] = []
-    for _, a, b, c, d in SequenceMatcher(None, wrapper, stream, autojunk=False).get_opcodes():
-        merged += wrapper[a:b]
-        if wrapper[a:b] != stream[c:d]:
-            merged += stream[c:d]
-    return merged
+    done = 0
+    for item, at in zip(stream, match(wrapper, stream), strict=True):
+        if at >= 0:
+            merged += wrapper[done:at]
+            done = at + 1
+        merged.append(item)
+    return merged + wrapper[done:]
 
 
 def main_slots(stream: list[str]) -> list[bool]:
@@ -138,10 +189,8 @@ def extract(page: str | None, wrapper: list[str], marks: list[bool]) -> str:
     stream, texts = read(page or "")
     folded, place = fold(stream)
     main = main_slots(folded)  # for slots that the wrapper does not place
-    if folded != wrapper:
-        for a, b, n in SequenceMatcher(None, wrapper, folded, autojunk=False).get_matching_blocks():
-            for i in range(n):
-                main[b + i] = main[b + i] and marks[a + i] if folded[b + i] == SLOT else False
+    for i, at in enumerate(match(wrapper, folded)):
+        main[i] = main[i] and (at < 0 or marks[at])
     slots = (place[i] for i, item in enumerate(stream) if item == SLOT)
     return "\n\n".join(text for text, slot in zip(texts, slots, strict=True) if main[slot])
 

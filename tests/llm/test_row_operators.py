@@ -118,6 +118,21 @@ def test_main_text_of_pages(spark):
                      (10, ""), (11, ""), (12, "plain words"), (12, "plain words"), (13, "A\n\nB")]
 
 
+def test_pages_of_a_host_with_different_parts(spark):
+    tops = ["<header>Top</header>", "<nav><ul><li>A<li>B</ul></nav>", "<div class=ad><p>Buy</p></div><header><p>Top</p></header>", ""]
+    bodies = ["<p>a{0}</p>", "<p>a{0}</p><ul><li>b<li><p>c</p></ul>", "<div class=ad>Buy</div><p>a{0}</p><p>b</p>"]
+    pages = [(i, f"http://host.example/{i}", f"<body>{top}<article>{body.format(i)}</article><footer>F</footer></body>")
+             for i, (top, body) in enumerate((t, b) for t in tops for b in bodies)]
+    found = page_wrappers.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    rest = ["", "\n\nb\n\nc", "\n\nb"]
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"a{i}{rest[i % 3]}" for i in range(12)}
+
+
+def test_wrappers_stay_balanced():
+    wrapper = page_wrappers.align(["body", "header", "#", "/", "article", "#", "/", "/"], ["body", "nav", "#", "/", "article", "#", "/", "/"])
+    assert wrapper == ["body", "nav", "#", "/", "header", "#", "/", "article", "#", "/", "/"]
+
+
 def test_long_unfolded_page():
     page = "<article>" + "".join(f"<p>{i}</p>" for i in range(5000)) + "</article>"
     stream, _ = page_wrappers.fold(page_wrappers.read(page)[0])
