@@ -3,19 +3,25 @@
 Pages of a host come from few templates. A page is read as a stream of block tags and text
 slots, and repeated neighbours are folded into one repeated group. The streams of a host
 are aligned one after the other: what both have stays, what only one has becomes an
-optional group. The result is the host's wrapper, a regular expression without unions. Its
-text slots are marked as main text or not by where they stand in the wrapper, and each
-page's text is taken from the slots that its own stream matches.
+optional group. The result is the host's wrapper, a regular expression without unions.
+
+The texts that the pages have in each slot of the wrapper are then compared. What most pages
+with the slot share belongs to the template, such as menus and notices; the rest is variable.
+The main text is the variable text outside of marked parts such as ``<nav>``. If a page marks
+its article, only text inside counts, and paragraphs, headings, lists and tables stay there
+even if most pages have them.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +40,11 @@ ASIDE_WORDS = re.compile(r"(?<![a-z])(ad|ads|advert\w*|banner|breadcrumbs?|comme
                          r"nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|"
                          r"subscribe|toolbar|widget)(?![a-z])")
 ARTICLE = re.compile(r"^(article|main)\b|\b(role-main|articlebody)\b")
+#: What an author writes in an article; other tags there may hold text of the template.
+PROSE = set("h1 h2 h3 h4 h5 h6 p blockquote pre li dt dd td th caption figcaption".split())
 SLOT = "#"
+#: What a text slot holds.
+ASIDE, VARIABLE, AUTHORED = range(3)
 LONGEST_REPEAT = 12
 
 
@@ -166,33 +176,75 @@ def align(wrapper: list[str], stream: list[str]) -> list[str]:
     return merged + wrapper[done:]
 
 
-def main_slots(stream: list[str]) -> list[bool]:
-    """For each item, whether it is a text slot of the article."""
-    inside: list[tuple[bool, bool]] = []
+def named_aside(item: str) -> bool:
+    return item.split(".")[0] not in ("html", "body", "article", "main") and bool(ASIDE_WORDS.search(item))
+
+
+def around_article(stream: list[str]) -> set[int]:
+    """The places of elements around the page's article whose class words name another part,
+    such as ``div.has-sidebar``. Of several articles the one with the fewest of them counts."""
+    opened: list[int] = []
+    named: list[int] = []
+    found: list[tuple[bool, int, list[int]]] = []
+    for i, item in enumerate(stream):
+        if item == "/":
+            if named and named[-1] == opened[-1]:
+                named.pop()
+            opened.pop()
+        elif item != SLOT:
+            if ARTICLE.search(item):
+                found.append((item.split(".")[0] == "main" or "role-main" in item, len(named), named.copy()))
+            opened.append(i)
+            if named_aside(item):
+                named.append(i)
+    return set(min(found)[2]) if found else set()
+
+
+def main_slots(stream: list[str]) -> list[int]:
+    """For each item :data:`ASIDE`, or for text slots that can be main text :data:`VARIABLE`
+    if only variable text is, and :data:`AUTHORED` if all is."""
+    inside: list[tuple[bool, bool, bool]] = []
     has_article = any(ARTICLE.search(x) for x in stream)
+    around = around_article(stream)
     marks = []
-    for item in stream:
-        article, aside = inside[-1] if inside else (not has_article, False)
+    for i, item in enumerate(stream):
+        article, aside, prose = inside[-1] if inside else (not has_article, False, False)
         if item == "/":
-            inside = inside[:-1]
+            inside.pop()
         elif item != SLOT:
             tag = item.split(".")[0]
             heading = tag == "header" and has_article and article
-            aside = aside or not heading and (tag in ASIDE_TAGS or tag not in ("html", "body", "article", "main") and bool(ASIDE_WORDS.search(item)))
-            inside.append((article or bool(ARTICLE.search(item)), aside))
-        marks.append(item == SLOT and article and not aside)
+            aside = aside or not heading and (tag in ASIDE_TAGS or i not in around and named_aside(item))
+            inside.append((article or bool(ARTICLE.search(item)), aside, has_article and tag in PROSE))
+        marks.append((AUTHORED if prose else VARIABLE) if item == SLOT and article and not aside else ASIDE)
     return marks
 
 
-def extract(page: str | None, wrapper: list[str], marks: list[bool]) -> str:
-    """The main text of a page under its host's wrapper, blocks joined by empty lines."""
+@lru_cache(maxsize=1000)
+def layout(wrapper: str, stream: str) -> list[tuple[int, int]]:
+    """For each item of a folded stream its place in the wrapper and its mark."""
+    items = stream.split("\n") if stream else []
+    return list(zip(match(wrapper.split("\n"), items), main_slots(items), strict=True))
+
+
+def page_slots(page: str | None, wrapper: str) -> list[tuple[int, int, int, str]]:
+    """For each text of a page its slot in the wrapper, a hash of slot and text, the mark of
+    the slot, and the text."""
     stream, texts = read(page or "")
     folded, place = fold(stream)
-    main = main_slots(folded)  # for slots that the wrapper does not place
-    for i, at in enumerate(match(wrapper, folded)):
-        main[i] = main[i] and (at < 0 or marks[at])
-    slots = (place[i] for i, item in enumerate(stream) if item == SLOT)
-    return "\n\n".join(text for text, slot in zip(texts, slots, strict=True) if main[slot])
+    slots = layout(wrapper, "\n".join(folded))
+    found = [slots[place[i]] for i, item in enumerate(stream) if item == SLOT]
+    return [(at, xxhash.xxh3_64_intdigest(f"{at} {text}".encode()) >> 1, mark, text)
+            for (at, mark), text in zip(found, texts, strict=True)]
+
+
+def extract(page: str | None, wrapper: list[str], template: Collection[int] = ()) -> str:
+    """The main text of a page under its host's wrapper, blocks joined by empty lines.
+    ``template`` has the hashes of the texts that belong to the template. A page that has
+    no other text keeps them."""
+    main = [x for x in page_slots(page, "\n".join(wrapper)) if x[2] != ASIDE]
+    own = [x for x in main if x[2] == AUTHORED or x[1] not in template]
+    return "\n\n".join(text for *_, text in own or main)
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -208,7 +260,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
 
     def infer(group: pd.DataFrame) -> pd.DataFrame:
         wrapper: list[str] = []
-        for stream in sorted(group["stream"], key=lambda s: (-len(s), s)):
+        for stream in sorted(filter(None, group["stream"]), key=lambda s: (-len(s), s)):
             wrapper = fold(align(wrapper, stream.split("\n")))[0] if wrapper else stream.split("\n")
         return pd.DataFrame({"host": group["host"].iloc[:1], "stream": ["\n".join(wrapper)]})
 
@@ -218,15 +270,34 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
     found = found.groupBy("host", "part").applyInPandas(infer, "host string, stream string")
     wrappers = stored(found.groupBy("host").applyInPandas(infer, "host string, stream string"), "wrappers")
 
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for page, stream in zip(batch["page"], batch["stream"], strict=True):
+                texts = {(at, text) for at, text, *_ in page_slots(page, stream)}
+                both = sorted(texts) + [(at, -1) for at in sorted({at for at, _ in texts})]  # -1 counts the page itself
+                found.append((xxhash.xxh3_64_intdigest(repr(both)) >> 1, [at for at, _ in both], [text for _, text in both]))
+            yield pd.DataFrame(found, columns=["page", "slot", "text"]).assign(host=batch["host"].to_numpy())
+
+    # Copies of a page say nothing about the template, so pages with the same texts count once.
+    texts = rows.join(wrappers, "host").mapInPandas(compare, "page long, slot array<int>, text array<long>, host string")
+    texts = texts.dropDuplicates(["host", "page"]).select("host", F.explode(F.arrays_zip("slot", "text")).alias("x"))
+    counts = stored(texts.groupBy("host", "x.slot", "x.text").agg(F.count("*").alias("n")).where("n > 1"), "slot-texts")
+    totals = counts.where("text = -1").select("host", "slot", F.col("n").alias("pages"))
+    shared = counts.where("text != -1").join(totals, ["host", "slot"]).where("2 * n > pages")
+    templates = shared.groupBy("host").agg(F.collect_list("text").alias("template"))
+    wrappers = stored(wrappers.join(templates, "host", "left"), "templates")
+
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, tuple[list[str], list[bool]]] = {}
+        known: dict[str, tuple[list[str], set[int]]] = {}
         for batch in batches:
             texts = []
-            for page, stream in zip(batch["page"], batch["stream"], strict=True):
-                if stream not in known:
-                    wrapper = stream.split("\n")
-                    known = {stream: (wrapper, main_slots(wrapper))} if len(known) > 1000 else known | {stream: (wrapper, main_slots(wrapper))}
-                texts.append(extract(page, *known[stream]))
+            for host, page, stream, template in zip(batch["host"], batch["page"], batch["stream"], batch["template"], strict=True):
+                if host not in known:
+                    if len(known) > 1000:
+                        known.clear()
+                    known[host] = stream.split("\n"), set() if template is None else set(template.tolist())
+                texts.append(extract(page, *known[host]))
             yield pd.DataFrame({"key": batch["key"], "url": batch["url"], "text": texts})
 
     kind = rows.schema["key"].dataType.simpleString()

@@ -128,6 +128,18 @@ def test_pages_of_a_host_with_different_parts(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"a{i}{rest[i % 3]}" for i in range(12)}
 
 
+def test_text_of_the_template_is_not_main_text(spark):
+    plain = "<div><ul><li>Home<li>News</ul></div><div>We moved.</div><div><p>Text {0}</p><p>More {0}</p></div><div>All rights reserved</div>"
+    wide = ("<div class='has-sidebar'><article><div>Join us</div><h1>Title</h1><p>Text {0}</p></article>"
+            "<div class=sidebar>Side {0}</div><div class=related><article>Other {0}</article></div></div>")
+    pages = [(10 * k + i, f"http://{host}.example/{i}", page.format(i))
+             for k, (host, page) in enumerate([("a", plain), ("b", wide)]) for i in (1, 2, 3)]
+    pages += [(20 + i, "http://c.example", "<div>Only page</div>") for i in (1, 2)] + [(31, "http://b.example/plain", "<div>No article</div>")]
+    found = {r["page_id"]: r["text"] for r in page_wrappers.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: f"Text {i}\n\nMore {i}" for i in (1, 2, 3)}, **{10 + i: f"Title\n\nText {i}" for i in (1, 2, 3)},
+                     21: "Only page", 22: "Only page", 31: "No article"}
+
+
 def test_wrappers_stay_balanced():
     wrapper = page_wrappers.align(["body", "header", "#", "/", "article", "#", "/", "/"], ["body", "nav", "#", "/", "article", "#", "/", "/"])
     assert wrapper == ["body", "nav", "#", "/", "header", "#", "/", "article", "#", "/", "/"]
@@ -137,7 +149,7 @@ def test_long_unfolded_page():
     page = "<article>" + "".join(f"<p>{i}</p>" for i in range(5000)) + "</article>"
     stream, _ = page_wrappers.fold(page_wrappers.read(page)[0])
     assert stream == ["article", "p", "#", "/", "/"]
-    assert page_wrappers.extract(page, stream, page_wrappers.main_slots(stream)).count("\n\n") == 4999
+    assert page_wrappers.extract(page, stream).count("\n\n") == 4999
 
 
 def test_empty_batch_prediction():
