@@ -33,6 +33,8 @@ REACH = (-2, -1, 1, 2)
 WIDTH = 16
 BATCH = 4096
 RATE = 0.1
+#: Distinct words that a task counts before it hands the counts on and starts anew.
+MOST_COUNTED = 200_000
 #: Rows of the weight matrix: neighbour tables, word vectors, class vectors, biases.
 ROWS = np.cumsum([len(REACH) * (WORDS + 1), WORDS, CLASSES, WORDS // WIDTH, CLASSES // WIDTH])
 
@@ -135,11 +137,13 @@ def fit(docs: DataFrame, text: str = "text", rounds: int = 2) -> MaskedModel:
     texts = docs.select(F.col(text).alias("text")).where("text is not null")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[bytes] = Counter()
         for part in _text_parts(batches):
-            counts = Counter(w for t in part for w in t.encode().lower().split())
-            # Most words of a part occur once there; none of them is frequent.
-            often = {w: n for w, n in counts.items() if n > 1 and len(w) <= 64}
-            yield pd.DataFrame({"word": list(often.keys()), "n": list(often.values())})
+            counts.update(w for t in part for w in t.encode().lower().split())
+            if len(counts) > MOST_COUNTED:
+                yield pd.DataFrame({"word": list(counts.keys()), "n": list(counts.values())})
+                counts.clear()
+        yield pd.DataFrame({"word": list(counts.keys()), "n": list(counts.values())})
 
     counts = texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()

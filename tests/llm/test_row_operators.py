@@ -87,6 +87,14 @@ def test_masked_model_prefers_its_own_word_order(spark):
     assert all(scores[i]["log_likelihood"] == 0 and scores[i]["perplexity"] is None for i in (1, 2, 3))
 
 
+def test_vocabulary_does_not_depend_on_partitions(spark):
+    # Each short text has "often" once, and in its own partition "twice" twice.
+    docs = documents(spark, [(i, f"often w{i}") for i in range(6)] + [(9, "twice twice")])
+    vocabularies = [masked_lm.fit(docs.repartition(n, "doc_id"), rounds=1).vocabulary for n in (1, 7)]
+    assert vocabularies[0] == vocabularies[1]
+    assert vocabularies[0][b"often"] == 0 and vocabularies[0][b"twice"] == 1 and len(vocabularies[0]) == 8
+
+
 def test_masked_model_gradient():
     rng = np.random.default_rng(0)
     weights = rng.normal(0, 0.1, (masked_lm.ROWS[-1], masked_lm.WIDTH))
