@@ -2,8 +2,11 @@
 
 A small network predicts each word from the two words on either side: the embeddings of
 the four neighbours, one table for each place, are summed and squashed, and a softmax over
-word classes and one over the words of the class give the word's probability. The sum of
-the log-probabilities of all words is the pseudo-log-likelihood of a document.
+word classes and one over the words of the class give the word's probability. Only frequent
+words have a place of their own there. Any other word is predicted by its shape, and then its
+bytes one after the other given the shape and the bytes before, so every word has its own
+probability. The sum of the log-probabilities of all words is the pseudo-log-likelihood of a
+document.
 
 The network is trained in numpy on all documents. In each round every task starts from the
 shared weights and learns from its own part of the round's documents; the weights are then
@@ -21,10 +24,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.common import slices
+from flightlens.llm.common import slices, stored
 
 CLASS = 32
-#: Frequent words with an id of their own, and ids shared by all others by their shape.
+#: Frequent words with an id of their own, and shapes of all others, which are also spelled.
 FREQUENT, SHAPES = 30 * CLASS, 2 * CLASS
 WORDS = FREQUENT + SHAPES
 CLASSES = WORDS // CLASS
@@ -35,27 +38,104 @@ BATCH = 4096
 RATE = 0.1
 #: Distinct words that a task counts before it hands the counts on and starts anew.
 MOST_COUNTED = 200_000
+#: Symbols in a counted window of a spelled word, and the bits of a symbol: a byte or a shape.
+WINDOW, SYMBOL = 4, 9
+NEVER = 1 << 62
 #: Rows of the weight matrix: neighbour tables, word vectors, class vectors, biases.
 ROWS = np.cumsum([len(REACH) * (WORDS + 1), WORDS, CLASSES, WORDS // WIDTH, CLASSES // WIDTH])
 
 
+def shape(word: bytes) -> int:
+    return (len(word) * 7 + word[-1]) % SHAPES
+
+
+def windows(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of window the codes of all windows of that length that end in a byte of
+    a word or the space after it, and the places of these bytes. A word begins with its shape."""
+    data = np.frombuffer(b"".join(b" " + w + b" " for w in words), np.uint8).astype(np.int64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    starts = np.cumsum(sizes) - sizes
+    data[starts] = 256 + np.fromiter(map(shape, words), np.int64, len(words))
+    inside = np.arange(len(data)) - np.repeat(starts, sizes)
+    code = np.zeros_like(data)
+    for length in range(WINDOW):
+        code[length:] |= data[:len(data) - length] << SYMBOL * length
+        at = np.flatnonzero(inside >= max(length, 1))
+        yield code[at], at
+
+
+class Spelling:
+    """The probability of a word's bytes given its shape. Each byte's share after the last
+    symbols is mixed with its share after fewer, down to equal shares of all bytes.
+
+    ``counts`` has columns ``length, code, n`` with the windows of all words to spell."""
+
+    def __init__(self, counts: pd.DataFrame):
+        self.levels = []
+        shorter, below = np.zeros(1, np.int64), np.full(1, 1 / 256)
+        for length in range(1, WINDOW + 1):
+            part = counts[counts["length"] == length].sort_values("code")
+            code, n = part["code"].to_numpy(np.int64), part["n"].to_numpy(np.float64)
+            context, first, kinds = np.unique(code >> SYMBOL, return_index=True, return_counts=True)
+            total = np.add.reduceat(n, first) + kinds if len(n) else n
+            escape = kinds / total
+            less = below[np.searchsorted(shorter, code & (1 << SYMBOL * (length - 1)) - 1)]
+            p = n / np.repeat(total, kinds) + np.repeat(escape, kinds) * less
+            # The last entries stand for windows and contexts never seen.
+            self.levels.append((np.append(code, NEVER), np.append(p, 0), np.append(context, NEVER), np.append(escape, 1)))
+            shorter, below = code, p
+
+    def log_p(self, words: list[bytes]) -> np.ndarray:
+        """The log-probability of each word's bytes and of its end."""
+        if not words:
+            return np.empty(0)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        starts = np.cumsum(sizes) - sizes
+        p, left = np.ones(sizes.sum()), np.ones(sizes.sum(), bool)
+        left[starts] = False
+        for (codes, at), (known, share, contexts, escape) in zip(reversed(list(windows(words))), reversed(self.levels), strict=True):
+            codes, at = codes[left[at]], at[left[at]]
+            i = np.searchsorted(known, codes)
+            hit = known[i] == codes
+            p[at[hit]] *= share[i[hit]]
+            left[at[hit]] = False
+            codes, at = codes[~hit] >> SYMBOL, at[~hit]
+            j = np.searchsorted(contexts, codes)
+            p[at] *= np.where(contexts[j] == codes, escape[j], 1)
+        p[left] /= 256
+        return np.add.reduceat(np.log(p), starts)
+
+
 @dataclass(frozen=True)
 class MaskedModel:
-    """The vocabulary and the weights, all in one matrix of :data:`WIDTH` columns."""
+    """The vocabulary, the weights, all in one matrix of :data:`WIDTH` columns, and the
+    spelling of words outside the vocabulary."""
 
     vocabulary: dict[bytes, int]
     weights: np.ndarray
+    spelling: Spelling
 
     def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Word ids of all texts with two edges around each, and the words of each text."""
         known, out, lengths = self.vocabulary.get, [EDGE, EDGE], []
         for text in texts:
             found = text.encode().lower().split()
-            out += [i if (i := known(w)) is not None else FREQUENT + (len(w) * 7 + w[-1]) % SHAPES for w in found]
+            out += [i if (i := known(w)) is not None else FREQUENT + shape(w) for w in found]
             out += (EDGE, EDGE)
             lengths.append(len(found))
         return np.array(out, np.int64), np.array(lengths, np.int64)
 
+    def spelled(self, texts: list[str], known: dict[bytes, float]) -> np.ndarray:
+        """For each text the log-probability of the bytes of its words outside the vocabulary,
+        given their shapes. ``known`` keeps what was found for words."""
+        rare = [[w for w in text.encode().lower().split() if w not in self.vocabulary] for text in texts]
+        if len(known) > MOST_COUNTED:
+            known.clear()
+        new = list({w for words in rare for w in words if w not in known})
+        for part in slices([len(w) for w in new], 1 << 18):
+            known.update(zip(new[part], self.spelling.log_p(new[part]).tolist(), strict=True))
+        return np.array([sum(map(known.__getitem__, words)) for words in rare], np.float64)
+
 
 def _parts(weights: np.ndarray) -> tuple[np.ndarray, ...]:
     near, words, classes, word_bias, class_bias = np.split(weights, ROWS[:-1])
@@ -145,12 +225,25 @@ def fit(docs: DataFrame, text: str = "text", rounds: int = 2) -> MaskedModel:
                 counts.clear()
         yield pd.DataFrame({"word": list(counts.keys()), "n": list(counts.values())})
 
-    counts = texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = stored(texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     rng = np.random.default_rng(0)
     weights = rng.normal(0, 0.1, (ROWS[-1], WIDTH)).astype(np.float32)
     weights[ROWS[2]:] = 0
-    model = MaskedModel({bytes(r["word"]): i for i, r in enumerate(frequent)}, weights)
+    vocabulary = {bytes(r["word"]): i for i, r in enumerate(frequent)}
+
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[[bytes(w) not in vocabulary for w in batch["word"]]]
+            for rows in slices([len(w) for w in batch["word"]], 1 << 20):
+                words, n = list(map(bytes, batch["word"].iloc[rows])), batch["n"].iloc[rows].to_numpy()
+                of_word = np.repeat(n, [len(w) + 2 for w in words])
+                for length, (codes, at) in enumerate(windows(words), 1):
+                    code, place = np.unique(codes, return_inverse=True)
+                    yield pd.DataFrame({"length": length, "code": code, "n": np.bincount(place, of_word[at]).astype(np.int64)})
+
+    spelled = counts.mapInPandas(spell, "length int, code long, n long").groupBy("length", "code").agg(F.sum("n").alias("n"))
+    model = MaskedModel(vocabulary, weights, Spelling(spelled.toPandas()))
     columns = [f"w{i}" for i in range(WIDTH)]
     for i in range(rounds):
         start = spark.sparkContext.broadcast(model)
@@ -175,6 +268,7 @@ def score(docs: DataFrame, model: MaskedModel, key: str = "doc_id", text: str =
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[bytes, float] = {}
         for batch in batches:
             for rows in slices([len(t) for t in batch["text"]], 1 << 20):
                 part = batch.iloc[rows]
@@ -185,7 +279,7 @@ def score(docs: DataFrame, model: MaskedModel, key: str = "doc_id", text: str =
                     log_p[at] = predict(shared.value.weights, ids, at)
                 ends = np.cumsum(lengths + 2)
                 sums = np.append(0, np.cumsum(log_p))
-                total = np.where(lengths > 0, sums[ends] - sums[ends - lengths], 0.0)
+                total = np.where(lengths > 0, sums[ends] - sums[ends - lengths], 0.0) + shared.value.spelled(part["text"].tolist(), known)
                 yield pd.DataFrame({"key": part["key"], "n_words": lengths, "log_likelihood": total})
 
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))

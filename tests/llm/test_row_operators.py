@@ -95,6 +95,15 @@ def test_vocabulary_does_not_depend_on_partitions(spark):
     assert vocabularies[0][b"often"] == 0 and vocabularies[0][b"twice"] == 1 and len(vocabularies[0]) == 8
 
 
+def test_words_outside_the_vocabulary_have_their_own_probability(spark):
+    # Made-up words, more than the vocabulary holds; the last three have the same shape.
+    frequent = [(i, " ".join([f"w{i}"] * 9)) for i in range(masked_lm.FREQUENT)]
+    model = masked_lm.fit(documents(spark, [*frequent, (2000, "rain " * 8 + "ruin ruin")]), rounds=1)
+    docs = documents(spark, [(1, "rain"), (2, "ruin"), (3, "rqzn")])
+    found = {r["doc_id"]: r["log_likelihood"] for r in masked_lm.score(docs, model).collect()}
+    assert 0 > found[1] > found[2] > found[3]
+
+
 def test_masked_model_gradient():
     rng = np.random.default_rng(0)
     weights = rng.normal(0, 0.1, (masked_lm.ROWS[-1], masked_lm.WIDTH))
