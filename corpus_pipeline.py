@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm import bpe_codec, language_id, line_dedup, shingle_join, source_mix
-from flightlens.llm.common import stored, table
+from flightlens.llm.common import for_join, stored, table
 from flightlens.llm.queries import tokenizer_file
 
 
@@ -28,11 +28,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies. Rows with
-    equal ids, or without one, count as one document."""
-    groups = shingle_join.near_duplicates(docs)
-    chosen = stored(groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_id")).distinct(), "representatives")
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_id"]), "left_semi")
+    """One row, of those with the smallest id, of each group of near copies. Rows are told
+    apart by id and text, so rows with equal ids, or without one, are compared as well."""
+    named = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    rows = docs.withColumn("_row", named)
+    groups = shingle_join.near_duplicates(rows, key="_row").where("_row <=> component_id")
+    chosen = stored(groups.groupBy("_row").agg(F.count("*").alias("n")), "representatives")
+    single = rows.join(for_join(chosen.where("n = 1").select("_row")), "_row", "left_semi")
+    equal = rows.join(for_join(chosen.where("n > 1").select("_row")), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(equal).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

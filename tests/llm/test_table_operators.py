@@ -152,6 +152,16 @@ def test_thresholds_adapt_to_the_source(spark):
     assert not kept.pop(900) and all(kept.values())
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    draw = random.Random(11)
+    texts = [" ".join(f"w{draw.randint(0, 999)}" for _ in range(60)) for _ in range(5)]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[2] + " end"), (None, texts[3]),
+            (7, texts[4]), (None, texts[4]), (8, texts[4])]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, documents(spark, rows), "").collect()
+    assert sorted(r["text"].removesuffix(" end") for r in kept) == sorted(texts)
+    assert [r["doc_id"] for r in kept if r["text"] == texts[4]] == [7]
+
+
 def test_pipeline_stages_on_odd_and_empty_tables(spark):
     draw = random.Random(10)
     plain = [(i, " ".join(f"w{draw.randint(0, 999)}" for _ in range(60)), "en", "web") for i in range(100, 160)]
