@@ -49,9 +49,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``(doc_id, ids, n_tokens)``: token ids packed as unsigned 32-bit integers."""
-    encoded = bpe_codec.encode_documents(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    """``(doc_id, ids, n_tokens, decoded_sha256)``: token ids packed as unsigned 32-bit
+    integers, and a digest of the bytes they decode to, to compare with the text's."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = bpe_codec.decode_documents(bpe_codec.encode_documents(docs, ranks), ranks)
+    return decoded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("data", 256).alias("decoded_sha256"))
 
 
 STAGES = [

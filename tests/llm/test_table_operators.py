@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -162,6 +163,12 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert [r["doc_id"] for r in kept if r["text"] == texts[4]] == [7]
 
 
+def test_encoded_corpus_decodes_to_its_texts(spark):
+    found = corpus_pipeline.encode_corpus(spark, documents(spark, ODD), "").collect()
+    expected = sorted((r[0], hashlib.sha256((r[1] or "").encode()).hexdigest()) for r in ODD)
+    assert sorted((r["doc_id"], r["decoded_sha256"]) for r in found) == expected
+
+
 def test_pipeline_stages_on_odd_and_empty_tables(spark):
     draw = random.Random(10)
     plain = [(i, " ".join(f"w{draw.randint(0, 999)}" for _ in range(60)), "en", "web") for i in range(100, 160)]
