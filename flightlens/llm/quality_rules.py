@@ -25,8 +25,8 @@ RATIOS = {
     "repeat_share": ("n_repeat_words / n_words", 0.2),
 }
 SPREADS = 3.0
-#: Groups with fewer documents use the thresholds of their whole language.
-LEAST_DOCUMENTS = 50
+#: Documents at which a group's own quantiles weigh as much as those of its whole language.
+EVEN_DOCUMENTS = 50
 SKETCH_SIZE = 1000
 
 
@@ -80,8 +80,9 @@ def thresholds(counts: DataFrame) -> DataFrame:
     both = sketches.join(whole, F.col("of_lang").eqNullSafe(F.col("whole_lang")))
     limits = []
     for name, (_, least) in RATIOS.items():
-        own = F.when(F.col("documents") >= LEAST_DOCUMENTS, F.col(name)).otherwise(F.col(f"{name}_whole"))
-        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
+        weight = F.col("documents") / (F.col("documents") + EVEN_DOCUMENTS)
+        low, high = (weight * F.kll_sketch_get_quantile_double(F.col(name), F.lit(q))
+                     + (1 - weight) * F.kll_sketch_get_quantile_double(F.col(f"{name}_whole"), F.lit(q)) for q in (0.25, 0.75))
         far = F.greatest(SPREADS * (high - low), F.lit(least))
         limits += [(low - far).alias(f"{name}_low"), (high + far).alias(f"{name}_high")]
     return both.select("of_lang", "of_source", *limits)

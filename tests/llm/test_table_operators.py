@@ -163,6 +163,16 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert [r["doc_id"] for r in kept if r["text"] == texts[4]] == [7]
 
 
+def test_thresholds_change_smoothly_with_the_number_of_documents(spark):
+    def high(n):
+        rows = [(i, "long" * 5 if i < n else "ab", "en", "a" if i < n else "b") for i in range(n + 300)]
+        limits = quality_rules.thresholds(quality_rules.text_counts(documents(spark, rows)))
+        return limits.where("of_source = 'a'").first()["word_length_high"]
+
+    few, more, many = high(49), high(50), high(400)
+    assert few < more < few + 1 < many
+
+
 def test_encoded_corpus_decodes_to_its_texts(spark):
     found = corpus_pipeline.encode_corpus(spark, documents(spark, ODD), "").collect()
     expected = sorted((r[0], hashlib.sha256((r[1] or "").encode()).hexdigest()) for r in ODD)
