@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -52,6 +54,26 @@ def slices(sizes: Sequence[int], most: int) -> Iterator[slice]:
         yield slice(start, len(sizes))
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case and all else unchanged."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def integer_vectors(vectors: DataFrame, vector: str, scale: int = 256) -> DataFrame:
+    """``vectors`` with the column replaced by ``floor(scale * x)`` of each component, as
+    integers. Rows whose vector is null or empty, or has a component that is null, not finite or
+    above 2**20 when scaled, are left out; products of the others add up exactly in doubles."""
+    usable = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) <= 2**20 / scale)
+    rows = vectors.withColumn(vector, F.col(vector).cast("array<double>"))
+    rows = rows.where(F.coalesce((F.size(vector) > 0) & F.forall(vector, usable), F.lit(False)))
+    return rows.withColumn(vector, F.transform(vector, lambda x: F.floor(x * scale).cast("int")))
+
+
+def matrix(column: pa.Array, width: int) -> np.ndarray:
+    """An Arrow column of vectors of one width as a matrix of doubles."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
+
+
 def words_pattern() -> str:
     """A word is a run of characters other than ASCII white space."""
     return "[^\\x20\\x09-\\x0D]+"

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from flightlens.llm import (
     bpe_codec,
+    centroid_clusters,
+    digest_index,
     language_id,
     line_dedup,
     masked_lm,
+    negative_search,
     page_wrappers,
     quality_rules,
     shingle_join,
@@ -91,3 +94,21 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                           token_counts.token_count(docs, tokenizer_file("byte_bpe_50k.json")).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def hard_negative_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding. Every seventh embedding has a wrong label,
+    the next one of ten, as real labels have."""
+    vectors = table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negative_search.hard_negatives(vectors.withColumn("label", label))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one of its exact copies that stays."""
+    return digest_index.mark_copies(table(spark, folder, "documents"), digest_index.DigestIndex.new(spark))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with the nearest of 40 centroids."""
+    return centroid_clusters.cluster_vectors(table(spark, folder, "embeddings"))
