@@ -16,9 +16,15 @@ from flightlens.llm.queries import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters go."""
+    """Documents whose language can be told, which fills in a missing ``lang``. Texts without
+    letters go. If no document says its language, all texts with letters stay as they are."""
     model = language_id.fit(docs)
-    return docs.where(language_id.predict(docs, model)["lang"] != language_id.UNKNOWN)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows = docs.select(F.struct("*").alias("row"), language_id.predict(docs, model)["lang"].alias("found"))
+    lang = F.coalesce("row.lang", "found").alias("lang")
+    return (rows.where(F.col("found") != language_id.UNKNOWN)
+            .select(*[lang if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns]))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,29 +36,31 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row, of those with the smallest id, of each group of near copies. Rows are told
     apart by id and text, so rows with equal ids, or without one, are compared as well."""
-    named = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
-    rows = docs.withColumn("_row", named)
-    groups = shingle_join.near_duplicates(rows, key="_row").where("_row <=> component_id")
-    chosen = stored(groups.groupBy("_row").agg(F.count("*").alias("n")), "representatives")
-    single = rows.join(for_join(chosen.where("n = 1").select("_row")), "_row", "left_semi")
-    equal = rows.join(for_join(chosen.where("n > 1").select("_row")), "_row", "left_semi").dropDuplicates(["_row"])
-    return single.unionByName(equal).select(docs.columns)
+    name = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), name.alias("name"))
+    groups = shingle_join.near_duplicates(rows, key="name", text="row.text").where("name <=> component_id")
+    chosen = stored(groups.groupBy("name").agg(F.count("*").alias("n")), "representatives")
+    single = rows.join(for_join(chosen.where("n = 1").select("name")), "name", "left_semi")
+    equal = rows.join(for_join(chosen.where("n > 1").select("name")), "name", "left_semi").dropDuplicates(["name"])
+    return single.unionByName(equal).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: never, once or twice. Rows with
-    equal ids are taken equally often."""
-    mixed = source_mix.mix(docs).where("copies > 0")
-    taken = stored(mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")), "mix")
-    joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    equal ids and texts are taken equally often."""
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("name"))
+    mixed = source_mix.mix(rows, key="name", text="row.text", source="row.source").where("copies > 0")
+    taken = stored(mixed.groupBy("name").agg(F.max("copies").alias("copies")), "mix")
+    return rows.join(taken, "name").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def encode_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``(doc_id, ids, n_tokens, decoded_sha256)``: token ids packed as unsigned 32-bit
     integers, and a digest of the bytes they decode to, to compare with the text's."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = bpe_codec.decode_documents(bpe_codec.encode_documents(docs, ranks), ranks)
+    # Stored in between, so that a task needs one Python worker at a time.
+    encoded = stored(bpe_codec.encode_documents(docs, ranks), "token-ids")
+    decoded = bpe_codec.decode_documents(encoded, ranks)
     return decoded.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("data", 256).alias("decoded_sha256"))
 

@@ -27,6 +27,8 @@ PIECE = 1 << 18
 #: Longer windows seen once say little about a language and are not kept.
 RARE = 1
 UNKNOWN = "und"
+#: Different draws of a sample, far more than a corpus has documents.
+DRAWS = 1 << 60
 PREDICTION = "lang string, score double, bits_per_byte double"
 
 
@@ -153,24 +155,28 @@ def _window_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         yield pd.DataFrame({"lang": lang, "length": length, "code": code, "n": n})
 
 
+def drawn_below(documents: int, of: int) -> int:
+    """The draw below which about ``documents`` rows out of ``of`` lie."""
+    return -(-DRAWS * min(documents, of) // of)
+
+
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
         documents_per_language: int = 1500) -> ContextTrees:
     """Learn the context trees from rows with a text and a language.
 
     The fit uses a sample of about ``documents_per_language`` whole documents of each
-    language, chosen by a hash of ``key``; the windows are counted on the executors and
+    language, chosen by a hash of ``key`` and text; the windows are counted on the executors and
     only the sample's distinct windows reach the driver. Rows whose text or language is
     null are ignored. Without any labelled row there are no languages.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"),
-                           F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)).alias("draw"))
+                           F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(DRAWS)).alias("draw"))
     rows = rows.where("text is not null and lang is not null")
     found = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not found:
         return ContextTrees(pd.DataFrame({"lang": [], "length": [], "code": [], "n": []}))
-    share = F.create_map(*[F.lit(x) for name, n in found.items()
-                           for x in (name, int(1e6 * min(1.0, documents_per_language / n)))])
-    sample = rows.where(F.col("draw") < share[F.col("lang")]).select("lang", "text")
+    below = F.create_map(*[F.lit(x) for name, n in found.items() for x in (name, drawn_below(documents_per_language, n))])
+    sample = rows.where(F.col("draw") < below[F.col("lang")]).select("lang", "text")
     counts = (sample.mapInPandas(_window_counts, "lang string, length int, code long, n long")
               .groupBy("lang", "length", "code").agg(F.sum("n").alias("n"))
               .where((F.col("length") <= 2) | (F.col("n") > RARE)))

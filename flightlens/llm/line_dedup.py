@@ -60,6 +60,14 @@ class LineRuns:
             self._push(stored(merged, "line-run"), level + 1)
 
 
+def _bounds(docs: DataFrame, key: str, batches: int) -> list:
+    """Keys between which about equal numbers of rows lie, ``batches - 1`` at most."""
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = docs.select(F.col(key).alias("id")).where("id is not null").repartitionByRange(ranges, "id")
+    last = [r["last"] for r in ids.groupBy(F.spark_partition_id().alias("range")).agg(F.max("id").alias("last")).orderBy("range").collect()]
+    return [last[i * len(last) // batches - 1] for i in range(1, batches) if i * len(last) >= batches]
+
+
 def _without_lines(texts: pd.Series, positions: pd.Series) -> pd.DataFrame:
     kept, lines, dropped = [], [], []
     for text, drop in zip(texts, positions, strict=True):
@@ -89,14 +97,12 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     lines = lines.withColumn("line", line_key(F.col("line"))).where(F.char_length("line") >= least_characters)
     lines = stored(lines.select("document", "version", "position", F.xxhash64("line").alias("hash_a"),
                                 F.xxhash64(F.lit(1), "line").alias("hash_b")), "lines")
-    ids = docs.select(F.col(key).cast("double").alias("id"))
-    bounds = sorted(set(ids.approxQuantile("id", [i / batches for i in range(1, batches)], 0.01)))
     part = F.lit(0)
-    for bound in bounds:
-        part = part + F.when(F.col("document.none") | (F.col("document.id").cast("double") > bound), 1).otherwise(0)
+    for bound in _bounds(docs, key, batches):
+        part = part + F.when(F.col("document.none") | (F.col("document.id") > F.lit(bound)), 1).otherwise(0)
 
     runs, drops = LineRuns(), []
-    for i in range(len(bounds) + 1):
+    for i in range(batches):
         batch = lines.where(part == i)
         shared = runs.add(batch)
         drops.append(batch.join(shared, HASH).where(F.col("document") != F.col("owner"))

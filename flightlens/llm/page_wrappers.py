@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from flightlens.llm.common import stored
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b"
-                   r"[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>|<[!?/][^>]*>|[^<]+|<",
+                   r"[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*+)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?/][^>]*>|[^<]+|<",
                    re.DOTALL | re.IGNORECASE)
 #: Tags that do not end a block of text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
@@ -37,14 +37,17 @@ EMPTY = set("area base col embed hr input link meta param source track".split())
 #: Parts of a page that are not its article, by tag and by words of class, id and role.
 ASIDE_TAGS = set("nav header footer aside form button dialog menu head".split())
 ASIDE_WORDS = re.compile(r"(?<![a-z])(ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer|gdpr|header|menu|modal|"
-                         r"nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|"
+                         r"nav|navbar|navigation|newsletter|notice|popup|promo\w*|related(?!.?work)|replies|search|share|sharing|sidebar|social|sponsor\w*|"
                          r"subscribe|toolbar|widget)(?![a-z])")
 ARTICLE = re.compile(r"^(article|main)\b|\b(role-main|articlebody)\b")
 #: What an author writes in an article; other tags there may hold text of the template.
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Parts that a form holds only if it is put around the whole page.
+FRAMED = set("h1 header footer nav main article".split())
 PROSE = set("h1 h2 h3 h4 h5 h6 p blockquote pre li dt dd td th caption figcaption".split())
 SLOT = "#"
 #: What a text slot holds.
-ASIDE, VARIABLE, AUTHORED = range(3)
+ASIDE, VARIABLE, HEADING, AUTHORED = range(4)
 LONGEST_REPEAT = 12
 
 
@@ -180,43 +183,46 @@ def named_aside(item: str) -> bool:
     return item.split(".")[0] not in ("html", "body", "article", "main") and bool(ASIDE_WORDS.search(item))
 
 
-def around_article(stream: list[str]) -> set[int]:
-    """The places of elements around the page's article whose class words name another part,
-    such as ``div.has-sidebar``. Of several articles the one with the fewest of them counts."""
+def asides(stream: list[str]) -> set[int]:
+    """The places of elements that are not part of the article, by tag or by class words. An
+    element around the page's article is none, such as ``div.has-sidebar``, a form around the
+    whole page or a menu that is never closed. Of several articles the one with the fewest such
+    elements around it counts."""
+    after = ends(stream)
+    tags = [item.split(".")[0] for item in stream]
+    frame = lambda i: tags[i] == "form" and not FRAMED.isdisjoint(tags[i:after[i]])
+    found = {i for i, item in enumerate(stream) if item not in (SLOT, "/") and (tags[i] in ASIDE_TAGS and not frame(i) or named_aside(item))}
     opened: list[int] = []
-    named: list[int] = []
-    found: list[tuple[bool, int, list[int]]] = []
+    articles = []
     for i, item in enumerate(stream):
-        if item == "/":
-            if named and named[-1] == opened[-1]:
-                named.pop()
+        while opened and after[opened[-1]] <= i:
             opened.pop()
-        elif item != SLOT:
-            if ARTICLE.search(item):
-                found.append((item.split(".")[0] == "main" or "role-main" in item, len(named), named.copy()))
+        if item not in (SLOT, "/") and ARTICLE.search(item):
+            articles.append((tags[i] == "main" or "role-main" in item, len(opened), opened.copy()))
+        if i in found:
             opened.append(i)
-            if named_aside(item):
-                named.append(i)
-    return set(min(found)[2]) if found else set()
+    return found - set(min(articles)[2] if articles else ())
 
 
 def main_slots(stream: list[str]) -> list[int]:
     """For each item :data:`ASIDE`, or for text slots that can be main text :data:`VARIABLE`
-    if only variable text is, and :data:`AUTHORED` if all is."""
-    inside: list[tuple[bool, bool, bool]] = []
+    if only variable text is, :data:`HEADING` if a text before such text is too, and
+    :data:`AUTHORED` if all is."""
+    inside: list[tuple[bool, bool, int]] = []
     has_article = any(ARTICLE.search(x) for x in stream)
-    around = around_article(stream)
+    excluded = asides(stream)
     marks = []
     for i, item in enumerate(stream):
-        article, aside, prose = inside[-1] if inside else (not has_article, False, False)
+        article, aside, mark = inside[-1] if inside else (not has_article, False, VARIABLE)
         if item == "/":
             inside.pop()
         elif item != SLOT:
             tag = item.split(".")[0]
             heading = tag == "header" and has_article and article
-            aside = aside or not heading and (tag in ASIDE_TAGS or i not in around and named_aside(item))
-            inside.append((article or bool(ARTICLE.search(item)), aside, has_article and tag in PROSE))
-        marks.append((AUTHORED if prose else VARIABLE) if item == SLOT and article and not aside else ASIDE)
+            if tag in PROSE:
+                mark = AUTHORED if has_article else max(mark, HEADING) if tag in HEADINGS else mark
+            inside.append((article or bool(ARTICLE.search(item)), aside or not heading and i in excluded, mark))
+        marks.append(mark if item == SLOT and article and not aside else ASIDE)
     return marks
 
 
@@ -243,7 +249,12 @@ def extract(page: str | None, wrapper: list[str], template: Collection[int] = ()
     ``template`` has the hashes of the texts that belong to the template. A page that has
     no other text keeps them."""
     main = [x for x in page_slots(page, "\n".join(wrapper)) if x[2] != ASIDE]
-    own = [x for x in main if x[2] == AUTHORED or x[1] not in template]
+    own = []
+    for x in reversed(main):  # a heading of the template stays before text that stays
+        if x[2] == AUTHORED or x[1] not in template or x[2] == HEADING and own and own[-1] is last:
+            own.append(x)
+        last = x
+    own.reverse()
     return "\n\n".join(text for *_, text in own or main)
 
 

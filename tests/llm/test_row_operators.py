@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -64,6 +65,12 @@ def test_language_of_held_out_and_odd_rows(spark):
     assert all(0 <= p["score"] <= 1 for p in found.values())
 
 
+def test_languages_of_any_size_are_learned():
+    for documents in (1, 1500, 10**10, 10**15):
+        share = language_id.drawn_below(1500, documents) / language_id.DRAWS
+        assert share * documents == pytest.approx(min(documents, 1500))
+
+
 def test_probabilities_after_a_context_add_up_to_one(spark):
     model = language_id.fit(documents(spark, [(i, ENGLISH, "en", "web") for i in range(5)]))
     for context in (b"the ", b"qq", b"n", b"t\xff"):
@@ -157,6 +164,39 @@ def test_text_of_the_template_is_not_main_text(spark):
                      21: "Only page", 22: "Only page", 31: "No article"}
 
 
+def one_page(body):
+    return page_wrappers.extract(body, page_wrappers.fold(page_wrappers.read(body)[0])[0])
+
+
+def test_pages_that_end_inside_a_tag():
+    started = time.monotonic()
+    for tail in ("".join(f' a{i}="x"' for i in range(10_000)), ' class="x" id="y"', ' title="never closed', " a='b' \"" * 5000):
+        assert one_page("<p>Text</p><div" + tail) == "Text"
+    assert time.monotonic() - started < 2
+    assert one_page('<p class="a"">One</p><p title="1 > 0">two</p>') == "One\n\ntwo"
+
+
+@pytest.mark.parametrize("page", [
+    "<form id=page><header>Top</header><div><h1>Title</h1><p>Text</p></div><footer>F</footer></form>",
+    "<form><article><h1>Title</h1><p>Text</p></article></form><form><p>Sign up</p></form>",
+    "<nav><ul><li>Menu</ul><article><h1>Title</h1><p>Text</p></article>",
+    "<article><h1>Title</h1><section class=related-work><p>Text</p></section><section class=related-posts>Other</section></article>"])
+def test_articles_stay_whatever_encloses_them(page):
+    assert one_page(page) == "Title\n\nText"
+
+
+def test_wrapper_decides_on_pages_without_telling_names(spark):
+    page = "<div><p>Home</p></div><div><h2>Abstract</h2><p>Text {0}</p><h2>Results</h2><p>More {0}</p></div><div><p>Call us</p></div>"
+    pages = spark.createDataFrame([(i, "http://a.example", page.format(i)) for i in (1, 2)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in page_wrappers.main_text(pages).collect()}
+    assert found == {i: f"Abstract\n\nText {i}\n\nResults\n\nMore {i}" for i in (1, 2)}
+    assert one_page(page.format(1)) == "Home\n\nAbstract\n\nText 1\n\nResults\n\nMore 1\n\nCall us"  # no other page to compare with
+
+
+def test_no_pages(spark):
+    assert page_wrappers.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_wrappers_stay_balanced():
     wrapper = page_wrappers.align(["body", "header", "#", "/", "article", "#", "/", "/"], ["body", "nav", "#", "/", "article", "#", "/", "/"])
     assert wrapper == ["body", "nav", "#", "/", "header", "#", "/", "article", "#", "/", "/"]

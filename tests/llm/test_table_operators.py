@@ -173,6 +173,31 @@ def test_thresholds_change_smoothly_with_the_number_of_documents(spark):
     assert few < more < few + 1 < many
 
 
+def test_texts_stay_where_no_language_is_known(spark):
+    rows = [(i, text, None, "web") for i, text in enumerate(["some words", "ein Text", "", None, "123"])]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows), "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 1]
+
+
+def test_found_language_fills_a_gap(spark):
+    rows = [(i, "the cat and the dog " * 9, "en", "web") for i in range(9)] + [(20, "the dog and the cat", None, "web")]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows), "").collect()
+    assert len(kept) == 10 and {r["lang"] for r in kept} == {"en"}
+
+
+def test_stages_keep_all_columns_and_take_text_ids(spark):
+    names = ["_id", "_row", "_copy", "_copies", "row", "name", "found", "copies", "key", "id", "version"]
+    draw = random.Random(12)
+    rows = [(f"doc{i}", " ".join(f"w{draw.randint(0, 999)}" for _ in range(60)), "en", "web", *names) for i in range(30)]
+    rows.append((None, *rows[0][1:]))
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        found = kept.collect()
+        assert {tuple(r) for r in found} <= set(rows) and len({r["doc_id"] for r in found}) >= 25
+
+
 def test_encoded_corpus_decodes_to_its_texts(spark):
     found = corpus_pipeline.encode_corpus(spark, documents(spark, ODD), "").collect()
     expected = sorted((r[0], hashlib.sha256((r[1] or "").encode()).hexdigest()) for r in ODD)
