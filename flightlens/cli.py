@@ -120,12 +120,14 @@ def run_job(command: str, argv: list[str], spark: SparkSession | None = None) ->
     args = p.parse_args(argv)
     spark = spark or build_session(args.master, app_name=f"flightlens-{command}")
     if command == "load-typed":
-        loads.write_typed_flight_table(loads.typed_flight_table(spark, args.folder), args.target)
+        loads.typed_flight_table(spark, args.folder, args.target)
         return [args.target]
     if command == "validate":
-        return list(quality.write_validated_records(spark, args.folder, args.target).values())
+        quality.validate_flight_records(spark, args.folder, args.target)
+        return [f"{args.target}/outcome={x}" for x in ("flights", "quarantine")]
     if command == "split-lines":
-        return list(quality.split_loadable_lines(spark, args.folder, args.target).values())
+        quality.quarantine_bad_lines(spark, args.folder, args.target)
+        return [f"{args.target}/outcome={x}" for x in ("quarantine", "parsed")]
     if command in ("load-new", "merge-new"):
         records = read_flight_records(spark, args.folder)
         run = (loads.load_new_arrivals if command == "load-new" else loads.merge_new_deliveries)

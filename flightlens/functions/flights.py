@@ -51,7 +51,7 @@ def on_time(arr: Column, dep: Column, threshold: int = ON_TIME_THRESHOLD) -> Col
 def valid_hhmm(c) -> Column:
     """Unsigned integer text v with 0 <= v <= 2400 and v mod 100 < 60."""
     col = F.col(c) if isinstance(c, str) else c
-    v = F.when(col.rlike(r"^[0-9]+$"), col.try_cast("int"))
+    v = F.when(col.rlike(r"^[0-9]+\z"), col.try_cast("int"))
     return v.isNotNull() & (v <= 2400) & ((v % 100) < 60)
 
 

@@ -1,18 +1,18 @@
-"""Flights over time: every version with the period in which it was current, and the
-current versions written back as yearly files."""
+"""Flights over time: every version with the period in which it was current, the current
+versions written back as yearly files, and how published rankings changed since."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightlens.functions.flights import not_header
+from flightlens.functions.flights import ON_TIME_THRESHOLD, not_header
+from flightlens.functions.text import int32_or_null, is_int_text
+from flightlens.operators.aggregate import rate_by
 from flightlens.operators.versions import latest_per_key
 from flightlens.plans.loads import latest_versions
 from flightlens.schema import FLIGHT_KEY, LAYOUT
-from flightlens.session import job_dir
+from flightlens.session import new_dir
 from flightlens.sources.sinks import write_yearly_files
 from flightlens.sources.tables import read_flight_records
 
@@ -35,7 +35,7 @@ def version_history(records: DataFrame) -> DataFrame:
 
 def flight_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history of all flights, written as a table to a new folder and read back."""
-    target = f"{job_dir(spark, 'flight_version_history', folder)}/{uuid.uuid4().hex}"
+    target = new_dir(spark, "flight_version_history", folder)
     history = version_history(read_flight_records(spark, folder))
     history.write.parquet(target)
     return spark.read.schema(history.schema).parquet(target)
@@ -52,7 +52,7 @@ def yearly_lines(flights: DataFrame) -> DataFrame:
 def export_yearly_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The current flights written as clean yearly CSV files to ``target`` (a new folder
     unless given), and the flight lines read back from the files written."""
-    target = target or f"{job_dir(spark, 'export_yearly_files', folder)}/{uuid.uuid4().hex}"
+    target = target or new_dir(spark, "export_yearly_files", folder)
     header = ",".join(LAYOUT)
     flights = latest_versions(read_flight_records(spark, folder))
     files = write_yearly_files(yearly_lines(flights), target, header)
@@ -61,3 +61,33 @@ def export_yearly_files(spark: SparkSession, folder: str, target: str | None = N
     lines = spark.read.text([f"{target}/{name}" for name in files])
     return lines.where(F.col("value") != header).select(
         F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
+
+
+def _yearly_ranking(flights: DataFrame, name: str) -> DataFrame:
+    """``(year, carrier, <name>_flights, <name>_rate, <name>_rank)`` over current versions of flights."""
+    delay = [F.col(c).try_cast("decimal(38,0)") for c in ("ArrDelay", "DepDelay")]
+    counted = flights.where(~F.col("UniqueCarrier").isin("NA", "UniqueCarrier") & is_int_text("ArrDelay") & is_int_text("DepDelay"))
+    flags = counted.select(int32_or_null("Year").alias("year"), F.col("UniqueCarrier").alias("carrier"),
+                           (delay[0] + delay[1] <= ON_TIME_THRESHOLD).cast("int").alias("on_time"))
+    rates = rate_by(flags, ["year", "carrier"])
+    best = Window.partitionBy("year").orderBy(F.desc("on_time_rate"), "carrier")
+    return rates.select("year", "carrier", F.col("flights").alias(f"{name}_flights"), F.col("on_time_rate").alias(f"{name}_rate"),
+                        F.row_number().over(best).alias(f"{name}_rank"))
+
+
+def ranking_restatements(records: DataFrame, month: int = 3) -> DataFrame:
+    """Each year's carriers by on-time rate as published and as of today.
+
+    The published ranking takes what had been delivered when the given ``month`` of the next
+    year began. A carrier that one side lacks has no flights, rate and rank there."""
+    year = int32_or_null("Year")
+    dated = records.where(year.isNotNull())
+    published = F.make_timestamp_ntz(year + 1, F.lit(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    then = _yearly_ranking(latest_versions(dated.where(F.col("loaded_at") < published)), "published")
+    now = _yearly_ranking(latest_versions(dated), "current")
+    return then.join(now, ["year", "carrier"], "full").fillna(0, ["published_flights", "current_flights"])
+
+
+def on_time_ranking_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How late and corrected deliveries changed each year's carrier ranking since it was published."""
+    return ranking_restatements(read_flight_records(spark, folder))

@@ -31,6 +31,21 @@ def to_utc(zone: str, local: str) -> Column:
     return F.convert_timezone(F.col(zone), F.lit("UTC"), F.col(local))
 
 
+def unique_legs(legs: DataFrame) -> DataFrame:
+    """``legs`` without repeats: a leg logged several times keeps its smallest ``leg_id``."""
+    facts = [c for c in legs.columns if c != "leg_id"]
+    return legs.groupBy(*facts).agg(F.min("leg_id").alias("leg_id"))
+
+
+def legs_in_utc(legs: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every leg once, with its four times on the UTC clock. Legs with an airport of unknown
+    zone are left out, as they have no place in the order."""
+    known = with_zones(unique_legs(legs), zones).where("origin_zone is not null and dest_zone is not null")
+    times = [to_utc(f"{end}_zone", c).alias(c) for end, columns in (("origin", ("sched_out", "out_at")), ("dest", ("sched_in", "in_at")))
+             for c in columns]
+    return known.select("leg_id", "tail_num", "origin", "dest", "origin_zone", *times)
+
+
 def block_times(legs: DataFrame, zones: DataFrame) -> DataFrame:
     """Scheduled and actual gate-to-gate minutes of every leg, and how far they differ."""
     timed = with_zones(legs, zones).select(
@@ -64,9 +79,7 @@ def rotation_breaks(legs: DataFrame, zones: DataFrame, airports: DataFrame) -> D
 
     A leg logged twice counts once. Legs with an airport of unknown zone are left out, as
     they have no place in the order."""
-    facts = ["tail_num", "origin", "dest", "sched_out", "sched_in", "out_at", "in_at", "taxi_out"]
-    once = legs.groupBy(*facts).agg(F.min("leg_id").alias("leg_id"))
-    timed = (with_zones(once, zones).where("origin_zone is not null and dest_zone is not null")
+    timed = (with_zones(unique_legs(legs), zones).where("origin_zone is not null and dest_zone is not null")
              .select("leg_id", "tail_num", "origin", "dest", F.to_date("sched_out").alias("day"),
                      to_utc("origin_zone", "sched_out").alias("leaves"),
                      to_utc("dest_zone", "sched_in").alias("lands")))
@@ -89,3 +102,66 @@ def tail_rotation_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return rotation_breaks(read_table(spark, folder, "aircraft_legs"),
                            read_table(spark, folder, "airport_zones"),
                            read_airport_codes(spark, folder))
+
+
+def _aircraft_legs():
+    """The legs of each aircraft in order."""
+    return Window.partitionBy("tail_num").orderBy("sched_out", "leg_id")
+
+
+def ground_stays(legs: DataFrame) -> DataFrame:
+    """``(airport, came, went)``: how long aircraft stood where their last leg had landed, from
+    legs on the UTC clock. A missing actual time is taken as scheduled."""
+    landed = F.lag(F.struct("dest", F.coalesce("in_at", "sched_in").alias("at"))).over(_aircraft_legs())
+    stays = legs.select(F.col("origin").alias("airport"), landed.alias("landed"), F.coalesce("out_at", "sched_out").alias("went"))
+    return stays.where("landed.dest = airport and landed.at < went").select("airport", F.col("landed.at").alias("came"), "went")
+
+
+def most_at_once(stays: DataFrame) -> DataFrame:
+    """``(airport, stays, most_at_once, reached_at)``: the greatest number of stays at one instant
+    and the earliest such instant. An aircraft that leaves makes room for one that comes then.
+
+    Arrivals count +1 and departures -1, added up in order of time: first over whole days,
+    then inside each day, so a busy airport is spread over as many tasks as it has days."""
+    change = F.inline(F.array(F.struct(F.col("came").alias("at"), F.lit(1).alias("change")), F.struct(F.col("went").alias("at"), F.lit(-1).alias("change"))))
+    changes = (stays.select("airport", change).groupBy("airport", "at").agg(F.sum("change").alias("change"))
+               .withColumn("day", F.to_date("at")))
+    days = changes.groupBy("airport", "day").agg(F.sum("change").alias("of_day"))
+    earlier = Window.partitionBy("airport").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("airport", "day", F.coalesce(F.sum("of_day").over(earlier), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("airport", "day").orderBy("at")
+    counts = changes.join(days, ["airport", "day"]).select("airport", "at", (F.col("before") + F.sum("change").over(inside)).alias("standing"))
+    first = counts.groupBy("airport", "standing").agg(F.min("at").alias("at"))
+    peak = first.groupBy("airport").agg(F.max(F.struct("standing", "at")).alias("peak"))
+    total = stays.groupBy("airport").agg(F.count("*").alias("stays"))
+    return total.join(peak, "airport").select("airport", "stays", F.col("peak.standing").alias("most_at_once"), F.col("peak.at").alias("reached_at"))
+
+
+def peak_aircraft_on_ground(spark: SparkSession, folder: str) -> DataFrame:
+    """The most aircraft standing at each airport at once, to plan parking stands."""
+    legs = legs_in_utc(read_table(spark, folder, "aircraft_legs"), read_table(spark, folder, "airport_zones"))
+    return most_at_once(ground_stays(legs))
+
+
+def first_causes(legs: DataFrame, late_after: int = 15, turnaround: int = 30) -> DataFrame:
+    """For every late departure the leg where the lateness began, from legs on the UTC clock.
+
+    A late leg is held up if the aircraft's leg before was late too, landed at its origin, and
+    left less than ``turnaround`` minutes until the scheduled departure. As held-up legs follow one another, the
+    cause is the last leg so far that was not held up."""
+    late = F.coalesce(F.col("out_at") > F.col("sched_out") + F.make_dt_interval(mins=F.lit(late_after)), F.lit(False))
+    ready = F.col("in_at") + F.make_dt_interval(mins=F.lit(turnaround))
+    order = _aircraft_legs()
+    legs = legs.select("*", late.alias("late"), F.row_number().over(order).alias("place"),
+                       F.lag(F.struct(late.alias("late"), "dest", ready.alias("ready"))).over(order).alias("before"))
+    held_up = F.coalesce(F.col("late") & F.expr("before.late and before.dest = origin and before.ready > sched_out"), F.lit(False))
+    start = F.when(~held_up, F.struct("leg_id", "origin", "place", whole_minutes("sched_out", "out_at").alias("delay")))
+    cause = F.last(start, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return legs.withColumn("cause", cause).where("late").select(
+        "leg_id", "tail_num", F.col("cause.leg_id").alias("cause_leg_id"), F.col("cause.origin").alias("cause_airport"),
+        F.col("cause.delay").alias("cause_delay"), (F.col("place") - F.col("cause.place")).cast("long").alias("steps_back"))
+
+
+def late_leg_first_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every late departure traced back to the leg of the aircraft where the lateness began."""
+    return first_causes(legs_in_utc(read_table(spark, folder, "aircraft_legs"), read_table(spark, folder, "airport_zones")))

@@ -29,7 +29,7 @@ from flightlens.schema import (
     TYPED_SCHEMA,
     timestamp_output,
 )
-from flightlens.session import job_dir
+from flightlens.session import job_dir, new_dir
 from flightlens.sources.tables import DEFAULT_START_YEAR, read_flight_records
 from flightlens.sources.tables import scan_year_range as _scan_year_range
 
@@ -85,9 +85,13 @@ def typed_records(records: DataFrame) -> DataFrame:
     return records.where(not_header()).select(*typed_columns())
 
 
-def typed_flight_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw records loaded as the typed flight table."""
-    return typed_records(_records(spark, folder))
+def typed_flight_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Raw records loaded into the typed flight table at ``target``, whose files are partitioned by
+    Year and Month, and the table read back. Without a target the table is a new one in the
+    session's shared work folder."""
+    target = target or new_dir(spark, "typed_flight_table", folder)
+    write_typed_flight_table(typed_records(_records(spark, folder)), target)
+    return read_typed_flight_table(spark, target)
 
 
 # ---------------------------------------------------------------- versioned tables

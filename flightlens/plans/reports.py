@@ -6,8 +6,10 @@
   then the three longest and three shortest.
 * Cancellation report: the most common cancellation code and its count.
 
-Each report reads a run of consecutive yearly files chosen by file name and
-has the columns ``section, pos, key, value``.
+Each report reads a run of consecutive yearly files chosen by file name, has the
+columns ``section, pos, key, value``, and is written as ``key<TAB>value`` lines to
+an output folder that must not exist yet: ``out``, or a new one in the session's
+shared work folder.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from flightlens.operators.prepare import (
 )
 from flightlens.operators.ranking import ranked_sections
 from flightlens.schema import AS_WRITTEN_TAXI, INTENDED_TAXI
+from flightlens.session import new_dir
 from flightlens.sources.lines import split_line, strip_cr
 from flightlens.sources.sinks import write_report_tsv
 from flightlens.sources.tables import (
@@ -90,37 +93,48 @@ def _yearly(spark: SparkSession, folder: str, start_year: int, num_years: int) -
     return scan_year_range(read_flight_records(spark, folder), num_years, start_year)
 
 
+def published(report: DataFrame, out: str) -> DataFrame:
+    """The report, after its lines are written to ``out``. It has a row or two for each carrier,
+    airport or code, which stay in memory so that the input is read once."""
+    report = report.persist()
+    write_report_tsv(report, out)
+    return report
+
+
 def on_time_report(spark: SparkSession, folder: str, start_year: int = DEFAULT_START_YEAR,
                    num_years: int = DEFAULT_NUM_YEARS, threshold: int = ON_TIME_THRESHOLD,
-                   k: int = TOP_K) -> DataFrame:
+                   k: int = TOP_K, out: str | None = None) -> DataFrame:
     """Carriers ranked by on-time rate over consecutive yearly files, then the
     best three and the worst three."""
-    return on_time_report_from(_yearly(spark, folder, start_year, num_years), threshold, k)
+    report = on_time_report_from(_yearly(spark, folder, start_year, num_years), threshold, k)
+    return published(report, out or new_dir(spark, "on_time_report", folder))
 
 
 def taxi_time_report(spark: SparkSession, folder: str, start_year: int = DEFAULT_START_YEAR,
-                     num_years: int = DEFAULT_NUM_YEARS, k: int = TOP_K) -> DataFrame:
+                     num_years: int = DEFAULT_NUM_YEARS, k: int = TOP_K,
+                     out: str | None = None) -> DataFrame:
     """Pooled mean taxi minutes per airport (taxi-out at the origin, taxi-in at
     the destination), listed by code, then the three longest and shortest."""
-    return taxi_time_report_from(_yearly(spark, folder, start_year, num_years),
-                                 INTENDED_TAXI, k)
+    report = taxi_time_report_from(_yearly(spark, folder, start_year, num_years), INTENDED_TAXI, k)
+    return published(report, out or new_dir(spark, "taxi_time_report", folder))
 
 
 def taxi_time_report_as_written(spark: SparkSession, folder: str,
                                 start_year: int = DEFAULT_START_YEAR,
                                 num_years: int = DEFAULT_NUM_YEARS,
-                                k: int = TOP_K) -> DataFrame:
+                                k: int = TOP_K, out: str | None = None) -> DataFrame:
     """The taxi-time report computed over the fields one position right of the
     intended ones: (Dest, Cancelled) and (Distance, TaxiOut). Kept to
     reproduce figures that earlier runs produced with that field mapping."""
-    return taxi_time_report_from(_yearly(spark, folder, start_year, num_years),
-                                 AS_WRITTEN_TAXI, k)
+    report = taxi_time_report_from(_yearly(spark, folder, start_year, num_years), AS_WRITTEN_TAXI, k)
+    return published(report, out or new_dir(spark, "taxi_time_report_as_written", folder))
 
 
 def cancellation_report(spark: SparkSession, folder: str, start_year: int = DEFAULT_START_YEAR,
-                        num_years: int = DEFAULT_NUM_YEARS) -> DataFrame:
+                        num_years: int = DEFAULT_NUM_YEARS, out: str | None = None) -> DataFrame:
     """The most common cancellation code over consecutive yearly files and its count."""
-    return cancellation_report_from(_yearly(spark, folder, start_year, num_years))
+    report = cancellation_report_from(_yearly(spark, folder, start_year, num_years))
+    return published(report, out or new_dir(spark, "cancellation_report", folder))
 
 
 REPORT_NAMES = ["schedule", "taxitime", "cancellation"]
@@ -196,31 +210,34 @@ def all_reports_from(records: DataFrame, threshold: int = ON_TIME_THRESHOLD,
     return sections.select("report", "section", "pos", "key", "value")
 
 
+def write_reports(combined: DataFrame, out: str) -> list[str]:
+    """Write the rows of :func:`all_reports_from` as ``key<TAB>value`` lines: schedule, then
+    taxitime, then cancellation, each to ``<out>/<report>/``. An existing output folder is refused
+    and the first failure stops the run, so later reports are not written. Returns the folders."""
+    written = []
+    for name in REPORT_NAMES:
+        report = combined.where(F.col("report") == name).drop("report")
+        if name == "cancellation":
+            report = report.withColumn("value", F.col("value").cast("long"))
+        written.append(f"{out.rstrip('/')}/{name}")
+        write_report_tsv(report, written[-1])
+    return written
+
+
 def all_reports(spark: SparkSession, folder: str, start_year: int = DEFAULT_START_YEAR,
-                num_years: int = DEFAULT_NUM_YEARS) -> DataFrame:
-    """On-time, taxi-time and cancellation reports over the same yearly files."""
-    return all_reports_from(_yearly(spark, folder, start_year, num_years))
+                num_years: int = DEFAULT_NUM_YEARS, out: str | None = None) -> DataFrame:
+    """On-time, taxi-time and cancellation reports over the same yearly files, each
+    written to its own folder."""
+    combined = all_reports_from(_yearly(spark, folder, start_year, num_years)).persist()
+    write_reports(combined, out or new_dir(spark, "all_reports", folder))
+    return combined
 
 
 def write_all_reports(records: DataFrame, out: str, threshold: int = ON_TIME_THRESHOLD,
                       k: int = TOP_K) -> list[str]:
-    """Write schedule, then taxitime, then cancellation for already selected
-    ``records``, each as ``key<TAB>value`` lines into ``<out>/<report>/``. An
-    existing output folder is refused and the first failure stops the run, so
-    later reports are not written. Returns the written folders.
-
-    The three reports are computed in one pass and kept in memory (a few
-    hundred rows), then written one after another from the checkpoint."""
-    combined = all_reports_from(records, threshold, k).persist()
-    written = []
-    for name in REPORT_NAMES:
-        rep = combined.where(F.col("report") == name).drop("report")
-        if name == "cancellation":
-            rep = rep.withColumn("value", F.col("value").cast("long"))
-        path = f"{out.rstrip('/')}/{name}"
-        write_report_tsv(rep, path)
-        written.append(path)
-    return written
+    """:func:`write_reports` for already selected ``records``, which are read once: the few
+    hundred rows of all three reports are kept in memory."""
+    return write_reports(all_reports_from(records, threshold, k).persist(), out)
 
 
 def run_all_reports(spark: SparkSession, folder: str, out: str,

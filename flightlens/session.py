@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +70,8 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     input resumes its own state and a different input never shares it."""
     tag = hashlib.sha1("\x00".join([STATE_VERSION, *inputs]).encode()).hexdigest()[:16]
     return f"{work_root(spark)}/flightlens/{job}/{tag}"
+
+
+def new_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A folder for the output of one run of a job; it does not exist yet."""
+    return f"{job_dir(spark, job, *inputs)}/{uuid.uuid4().hex}"

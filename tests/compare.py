@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["flight_records", "flight_lines", "carrier_codes", "airport_codes"]
+TABLES = ["flight_records", "flight_lines", "carrier_codes", "airport_codes", "aircraft_legs", "airport_zones"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -1,30 +1,64 @@
-"""Writers that split input into a loadable part and a quarantined part."""
+"""Queries that write what they publish: reports, loaded tables, and rows set aside."""
 
 from __future__ import annotations
 
 import os
 
-from flightlens.plans import quality
+import pytest
+
+from flightlens.plans import loads, publish, quality, reports
+from flightlens.sources.sinks import SECTION_ORDER
 from flightlens.sources.tables import read_flight_lines, read_flight_records
 
 
 def test_validated_records_land_in_exactly_one_table(spark, odd, scratch):
     out = os.path.join(scratch, "validated")
-    paths = quality.write_validated_records(spark, odd, out)
-    flights = spark.read.parquet(paths["flights"])
-    quarantine = spark.read.parquet(paths["quarantine"])
-    total = read_flight_records(spark, odd).count()
-    assert flights.count() + quarantine.count() == total
+    failed = quality.validate_flight_records(spark, odd, out)
+    flights, quarantine = (spark.read.parquet(f"{out}/outcome={x}") for x in ("flights", "quarantine"))
+    assert flights.count() + quarantine.count() == read_flight_records(spark, odd).count()
     assert flights.where("reason IS NOT NULL").count() == 0
     assert quarantine.where("reason IS NULL").count() == 0
-    assert quarantine.count() == quality.validate_flight_records(spark, odd).count()
+    assert quarantine.count() == failed.count() > 0
 
 
 def test_bad_lines_are_quarantined_and_good_ones_parsed(spark, odd, scratch):
     out = os.path.join(scratch, "lines")
-    paths = quality.split_loadable_lines(spark, odd, out)
-    bad = spark.read.parquet(paths["quarantine"])
-    parsed = spark.read.parquet(paths["parsed"])
+    found = quality.quarantine_bad_lines(spark, odd, out)
+    bad, parsed = (spark.read.parquet(f"{out}/outcome={x}") for x in ("quarantine", "parsed"))
     assert bad.count() + parsed.count() == read_flight_lines(spark, odd).count()
-    assert bad.count() == quality.quarantine_bad_lines(spark, odd).count()
+    assert bad.count() == found.count() > 0
     assert parsed.where("n_fields <> 29").count() == 0
+
+
+@pytest.mark.parametrize("name", ["on_time_report", "taxi_time_report", "taxi_time_report_as_written", "cancellation_report"])
+def test_reports_write_their_lines(spark, small, scratch, name):
+    out = os.path.join(scratch, "report")
+    rows = getattr(reports, name)(spark, small, out=out).collect()
+    rows.sort(key=lambda r: (SECTION_ORDER.index(r["section"]), r["pos"]))
+    lines = [r["value"].split("\t") for r in spark.read.text(out).collect()]
+    assert [(key, float(value)) for key, value in lines] == [(r["key"], r["value"]) for r in rows]
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        getattr(reports, name)(spark, small, out=out)
+
+
+def test_workflow_query_writes_each_report(spark, small, scratch):
+    rows = reports.all_reports(spark, small, out=scratch).collect()
+    for name in reports.REPORT_NAMES:
+        assert spark.read.text(os.path.join(scratch, name)).count() == sum(r["report"] == name for r in rows)
+
+
+def test_typed_table_is_written_by_month(spark, small, scratch):
+    table = loads.typed_flight_table(spark, small, scratch)
+    months = table.select("Year", "Month").distinct().count()
+    folders = [d for d, _, files in os.walk(scratch) if "Month=" in d and files]
+    assert len(folders) == months and table.count() == loads.typed_records(read_flight_records(spark, small)).count()
+
+
+def test_published_flights_and_their_account(spark, odd, scratch):
+    counts = publish.clean_flights_and_reports(spark, odd, scratch)
+    total = counts.groupBy().sum().first().asDict()
+    assert total["sum(delivered)"] == read_flight_records(spark, odd).count()
+    assert spark.read.parquet(os.path.join(scratch, "flights")).count() == total["sum(current)"]
+    rejected = spark.read.parquet(os.path.join(scratch, "checked", "outcome=quarantine"))
+    assert rejected.where("reason != 'header'").count() == total["sum(rejected)"]
+    assert all(spark.read.text(os.path.join(scratch, name)).count() for name in reports.REPORT_NAMES)
