@@ -23,7 +23,7 @@ from flightlens.llm.common import slices
 #: Bytes in a counted window: the coded byte and up to four bytes of context.
 WINDOW = 5
 #: Bytes worked on at a time, so that memory does not grow with a text.
-PIECE = 1 << 18
+PIECE = 1 << 17
 #: Longer windows seen once say little about a language and are not kept.
 RARE = 1
 UNKNOWN = "und"

@@ -1,21 +1,20 @@
 """Document scores from a masked language model.
 
-A small network predicts each word from the two words on either side: the embeddings of
-the four neighbours, one table for each place, are summed and squashed, and a softmax over
-word classes and one over the words of the class give the word's probability. Only frequent
-words have a place of their own there. Any other word is predicted by its shape, and then its
-bytes one after the other given the shape and the bytes before, so every word has its own
-probability. The sum of the log-probabilities of all words is the pseudo-log-likelihood of a
-document.
-
-The network is trained in numpy on all documents. In each round every task starts from the
-shared weights and learns from its own part of the round's documents; the weights are then
-averaged, weighted by words.
+A small network predicts every word from the two words on either side. The vectors of the four
+neighbours, one table for each place, are summed and squashed. The word itself is found in a binary
+tree whose leaves are the hashes of words: at each node the sum decides how likely the way to the right is, and a
+word's probability is the product along its way. So all words are predicted in the same manner,
+and their probabilities add up to one. The sum of the log-probabilities of all words is the
+pseudo-log-likelihood of a document.
+
+The tree and the tables grow with the square root of the corpus. The tree starts from the counts of
+all words. The network is then trained in numpy on all documents: in each round every task starts
+from the shared weights and learns from its own part, and each row of weights is averaged over the
+tasks that used it.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -24,190 +23,137 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.common import slices, stored
+from flightlens.llm.common import slices
 
-CLASS = 32
-#: Frequent words with an id of their own, and shapes of all others, which are also spelled.
-FREQUENT, SHAPES = 30 * CLASS, 2 * CLASS
-WORDS = FREQUENT + SHAPES
-CLASSES = WORDS // CLASS
-EDGE = WORDS
 REACH = (-2, -1, 1, 2)
+#: Columns of the weights. The last one of a node weighs a constant.
 WIDTH = 16
-BATCH = 4096
+#: Characters that are worked on at a time. No window reaches from one piece to the next.
+PIECE = 1 << 16
 RATE = 0.1
-#: Distinct words that a task counts before it hands the counts on and starts anew.
-MOST_COUNTED = 200_000
-#: Symbols in a counted window of a spelled word, and the bits of a symbol: a byte or a shape.
-WINDOW, SYMBOL = 4, 9
-NEVER = 1 << 62
-#: Rows of the weight matrix: neighbour tables, word vectors, class vectors, biases.
-ROWS = np.cumsum([len(REACH) * (WORDS + 1), WORDS, CLASSES, WORDS // WIDTH, CLASSES // WIDTH])
-
-
-def shape(word: bytes) -> int:
-    return (len(word) * 7 + word[-1]) % SHAPES
-
-
-def windows(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of window the codes of all windows of that length that end in a byte of
-    a word or the space after it, and the places of these bytes. A word begins with its shape."""
-    data = np.frombuffer(b"".join(b" " + w + b" " for w in words), np.uint8).astype(np.int64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    starts = np.cumsum(sizes) - sizes
-    data[starts] = 256 + np.fromiter(map(shape, words), np.int64, len(words))
-    inside = np.arange(len(data)) - np.repeat(starts, sizes)
-    code = np.zeros_like(data)
-    for length in range(WINDOW):
-        code[length:] |= data[:len(data) - length] << SYMBOL * length
-        at = np.flatnonzero(inside >= max(length, 1))
-        yield code[at], at
-
-
-class Spelling:
-    """The probability of a word's bytes given its shape. Each byte's share after the last
-    symbols is mixed with its share after fewer, down to equal shares of all bytes.
-
-    ``counts`` has columns ``length, code, n`` with the windows of all words to spell."""
-
-    def __init__(self, counts: pd.DataFrame):
-        self.levels = []
-        shorter, below = np.zeros(1, np.int64), np.full(1, 1 / 256)
-        for length in range(1, WINDOW + 1):
-            part = counts[counts["length"] == length].sort_values("code")
-            code, n = part["code"].to_numpy(np.int64), part["n"].to_numpy(np.float64)
-            context, first, kinds = np.unique(code >> SYMBOL, return_index=True, return_counts=True)
-            total = np.add.reduceat(n, first) + kinds if len(n) else n
-            escape = kinds / total
-            less = below[np.searchsorted(shorter, code & (1 << SYMBOL * (length - 1)) - 1)]
-            p = n / np.repeat(total, kinds) + np.repeat(escape, kinds) * less
-            # The last entries stand for windows and contexts never seen.
-            self.levels.append((np.append(code, NEVER), np.append(p, 0), np.append(context, NEVER), np.append(escape, 1)))
-            shorter, below = code, p
-
-    def log_p(self, words: list[bytes]) -> np.ndarray:
-        """The log-probability of each word's bytes and of its end."""
-        if not words:
-            return np.empty(0)
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-        starts = np.cumsum(sizes) - sizes
-        p, left = np.ones(sizes.sum()), np.ones(sizes.sum(), bool)
-        left[starts] = False
-        for (codes, at), (known, share, contexts, escape) in zip(reversed(list(windows(words))), reversed(self.levels), strict=True):
-            codes, at = codes[left[at]], at[left[at]]
-            i = np.searchsorted(known, codes)
-            hit = known[i] == codes
-            p[at[hit]] *= share[i[hit]]
-            left[at[hit]] = False
-            codes, at = codes[~hit] >> SYMBOL, at[~hit]
-            j = np.searchsorted(contexts, codes)
-            p[at] *= np.where(contexts[j] == codes, escape[j], 1)
-        p[left] /= 256
-        return np.add.reduceat(np.log(p), starts)
+SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+#: An odd factor and its inverse modulo 2**64, for the hash of a run of bytes.
+FACTOR = 0x9E3779B97F4A7C15
+POWERS, INVERSE = (np.cumprod(np.append(np.uint64(1), np.full(8 * PIECE, f, np.uint64)))
+                   for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+
+
+def pieces(text: str) -> Iterator[str]:
+    """A text in pieces of at most :data:`PIECE` characters, cut at white space if there is any."""
+    start = 0
+    while len(text) - start > PIECE:
+        cut = max(text.rfind(c, start, start + PIECE) for c in " \n")
+        end = cut if cut > start else start + PIECE
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of all texts, A-Z in lower case, and the text that each is from."""
+    parts = [text.encode().lower() for text in texts]
+    data = np.frombuffer(b" ".join([*parts, b""]), np.uint8)
+    edges = np.flatnonzero(np.diff(~SPACE[data], prepend=False, append=False))
+    first, end = edges[::2], edges[1::2]
+    sums = np.append(np.uint64(0), np.cumsum(data * POWERS[:len(data)]))
+    code = (sums[end] - sums[first]) * INVERSE[first]
+    code = (code ^ code >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    starts = np.cumsum([len(part) + 1 for part in parts])
+    return code ^ code >> np.uint64(32), np.searchsorted(starts, first, side="right")
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """The vocabulary, the weights, all in one matrix of :data:`WIDTH` columns, and the
-    spelling of words outside the vocabulary."""
+    """The weights: first the ``2**bits`` nodes of the tree, of which the first is not used, then for each
+    place of :data:`REACH` the neighbours and the edge of a text."""
 
-    vocabulary: dict[bytes, int]
+    bits: int
     weights: np.ndarray
-    spelling: Spelling
-
-    def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Word ids of all texts with two edges around each, and the words of each text."""
-        known, out, lengths = self.vocabulary.get, [EDGE, EDGE], []
-        for text in texts:
-            found = text.encode().lower().split()
-            out += [i if (i := known(w)) is not None else FREQUENT + shape(w) for w in found]
-            out += (EDGE, EDGE)
-            lengths.append(len(found))
-        return np.array(out, np.int64), np.array(lengths, np.int64)
-
-    def spelled(self, texts: list[str], known: dict[bytes, float]) -> np.ndarray:
-        """For each text the log-probability of the bytes of its words outside the vocabulary,
-        given their shapes. ``known`` keeps what was found for words."""
-        rare = [[w for w in text.encode().lower().split() if w not in self.vocabulary] for text in texts]
-        if len(known) > MOST_COUNTED:
-            known.clear()
-        new = list({w for words in rare for w in words if w not in known})
-        for part in slices([len(w) for w in new], 1 << 18):
-            known.update(zip(new[part], self.spelling.log_p(new[part]).tolist(), strict=True))
-        return np.array([sum(map(known.__getitem__, words)) for words in rare], np.float64)
-
-
-def _parts(weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    near, words, classes, word_bias, class_bias = np.split(weights, ROWS[:-1])
-    return near.reshape(len(REACH), WORDS + 1, WIDTH), words, classes, word_bias.ravel(), class_bias.ravel()
-
-
-def _softmax(scores: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of each row's target and the probabilities of all."""
-    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-    scores /= scores.sum(axis=1, keepdims=True)
-    return np.log(np.maximum(scores[np.arange(len(target)), target], 1e-30)), scores
-
-
-def predict(weights: np.ndarray, ids: np.ndarray, at: np.ndarray,
-            slope: np.ndarray | None = None) -> np.ndarray:
-    """Log-probability of the words at the places ``at``, which must be sorted by class.
-    With ``slope``, the gradient of their mean is added to it."""
-    near, words, classes, word_bias, class_bias = _parts(weights)
-    target = ids[at]
-    kind = target // CLASS
-    hidden = np.tanh(sum(near[i].take(ids[at + shift], axis=0) for i, shift in enumerate(REACH)))
-    log_p, p_class = _softmax(hidden @ classes.T + class_bias, kind)
-    bounds = np.searchsorted(kind, np.arange(CLASSES + 1))
-    if slope is not None:
-        d_near, d_words, d_classes, d_word_bias, d_class_bias = _parts(slope)
-        p_class[np.arange(len(at)), kind] -= 1
-        back = p_class @ classes
-        d_classes -= p_class.T @ hidden / len(at)
-        d_class_bias -= p_class.sum(axis=0) / len(at)
-    for i in np.flatnonzero(np.diff(bounds)):
-        rows, own = slice(bounds[i], bounds[i + 1]), slice(i * CLASS, (i + 1) * CLASS)
-        inside, p = _softmax(hidden[rows] @ words[own].T + word_bias[own], target[rows] - i * CLASS)
-        log_p[rows] += inside
-        if slope is not None:
-            p[np.arange(len(p)), target[rows] - i * CLASS] -= 1
-            back[rows] += p @ words[own]
-            d_words[own] -= p.T @ hidden[rows] / len(at)
-            d_word_bias[own] -= p.sum(axis=0) / len(at)
-    if slope is not None:
-        back *= (1 - hidden * hidden) / len(at)
-        for i, shift in enumerate(REACH):
-            context = ids[at + shift]
-            for column in range(WIDTH):
-                d_near[i, :, column] -= np.bincount(context, back[:, column], WORDS + 1)
-    return log_p
-
-
-def by_class(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return at[np.argsort((ids[at] // CLASS).astype(np.int16), kind="stable")]
-
-
-def learn(model: MaskedModel, texts: Iterator[list[str]]) -> tuple[np.ndarray, int]:
-    """The weights after one pass of gradient steps over texts, and the words seen."""
-    weights, seen = model.weights.copy(), 0
-    spread = np.full_like(weights, 1e-6)
-    for part in texts:
-        ids, _ = model.ids(part)
-        places = np.flatnonzero(ids != EDGE)
-        for start in range(0, len(places), BATCH):
-            slope = np.zeros_like(weights)
-            predict(weights, ids, by_class(ids, places[start:start + BATCH]), slope)
-            spread += slope * slope
-            weights += RATE * slope / np.sqrt(spread)
-        seen += len(places)
-    return weights, seen
-
-
-def _text_parts(batches: Iterator[pd.DataFrame]) -> Iterator[list[str]]:
+
+    @property
+    def near_bits(self) -> int:
+        return self.bits - 3
+
+    def neighbours(self, code: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
+        """For each place the rows of weights of the words there."""
+        edge = 1 << self.near_bits
+        at = np.arange(len(code)) + 2 * (text + 1)  # two edges before, between and after the texts
+        near = np.full(len(code) + 2 * (text[-1] + 2) if len(code) else 0, edge)
+        near[at] = code >> np.uint64(64 - self.near_bits)
+        return [(1 << self.bits) + i * (edge + 1) + near[at + shift] for i, shift in enumerate(REACH)]
+
+    def log_p(self, code: np.ndarray, text: np.ndarray, learner: Learner | None = None) -> np.ndarray:
+        """The log-probability of each word. A ``learner`` takes a step for all of them."""
+        weights = self.weights if learner is None else learner.weights
+        near = self.neighbours(code, text)
+        leaf = (code >> np.uint64(64 - self.bits)).astype(np.int64) + (1 << self.bits)
+        order = np.argsort(leaf)  # so that the words of a node lie together
+        leaf = leaf[order]
+        hidden = np.tanh(sum(weights[rows] for rows in near))[order]
+        hidden[:, -1] = 1
+        odds, back, steps = np.ones(len(code)), np.zeros_like(hidden), []
+        for depth in range(self.bits):
+            node = leaf >> self.bits - depth
+            side = 1 - 2.0 * (leaf >> self.bits - depth - 1 & 1)
+            way = weights[node]
+            against = np.exp(np.minimum(-side * np.einsum("ij,ij->i", way, hidden), 30))
+            odds *= 1 + against
+            if learner is not None:
+                error = (side * against / (1 + against)).astype(np.float32)[:, None]
+                back += error * way
+                steps.append((node, error * hidden))
+        if learner is not None:
+            for node, slope in steps:
+                learner.step(node, slope)
+            back *= 1 - hidden * hidden
+            for rows in near:
+                rows = rows[order]
+                together = np.argsort(rows)
+                learner.step(rows[together], back[together])
+        found = np.empty(len(code))
+        found[order] = -np.log(odds)
+        return found
+
+
+class Learner:
+    """Weights that learn, each at a rate that falls with its past slopes."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights = weights.copy()
+        self.spread = np.full_like(weights, 1e-6)
+        self.used = np.zeros(len(weights), np.int64)
+
+    def step(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        """Move the weights of sorted ``rows`` along the sum of their slopes."""
+        if len(rows):
+            first = np.flatnonzero(np.diff(rows, prepend=-1))
+            rows, slope = rows[first], np.add.reduceat(slopes, first)
+            self.used[rows] += np.diff(first, append=len(slopes))
+            self.spread[rows] += slope * slope
+            self.weights[rows] += RATE * slope / np.sqrt(self.spread[rows])
+
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """The pieces of all texts in groups of about :data:`PIECE` characters, with their places in the batch."""
     for batch in batches:
-        texts = batch["text"].tolist()
-        for part in slices([len(t) for t in texts], 1 << 20):
-            yield texts[part]
+        found = [(i, part) for i, text in enumerate(batch["text"]) for part in pieces(text)]
+        for group in slices([len(part) for _, part in found], PIECE):
+            rows, parts = zip(*found[group], strict=True)
+            yield np.array(rows), list(parts)
+
+
+def _start(counts: np.ndarray) -> np.ndarray:
+    """Weights of a tree whose leaves are as likely as the ``counts``, and of small random neighbours."""
+    bits = len(counts).bit_length() - 1
+    near = len(REACH) * ((1 << bits - 3) + 1)
+    weights = np.random.default_rng(0).normal(0, 0.1, ((1 << bits) + near, WIDTH)).astype(np.float32)
+    weights[:1 << bits, -1] = 0
+    below = counts + 0.5
+    for depth in range(bits - 1, -1, -1):
+        left, right = below[::2], below[1::2]
+        weights[1 << depth:2 << depth, -1] = np.log(left / right)
+        below = left + right
+    return weights
 
 
 def fit(docs: DataFrame, text: str = "text", rounds: int = 2) -> MaskedModel:
@@ -215,49 +161,38 @@ def fit(docs: DataFrame, text: str = "text", rounds: int = 2) -> MaskedModel:
     texts are ignored."""
     spark = docs.sparkSession
     texts = docs.select(F.col(text).alias("text")).where("text is not null")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(10, int(size ** 0.5).bit_length())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[bytes] = Counter()
-        for part in _text_parts(batches):
-            counts.update(w for t in part for w in t.encode().lower().split())
-            if len(counts) > MOST_COUNTED:
-                yield pd.DataFrame({"word": list(counts.keys()), "n": list(counts.values())})
-                counts.clear()
-        yield pd.DataFrame({"word": list(counts.keys()), "n": list(counts.values())})
-
-    counts = stored(texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    rng = np.random.default_rng(0)
-    weights = rng.normal(0, 0.1, (ROWS[-1], WIDTH)).astype(np.float32)
-    weights[ROWS[2]:] = 0
-    vocabulary = {bytes(r["word"]): i for i, r in enumerate(frequent)}
-
-    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch[[bytes(w) not in vocabulary for w in batch["word"]]]
-            for rows in slices([len(w) for w in batch["word"]], 1 << 20):
-                words, n = list(map(bytes, batch["word"].iloc[rows])), batch["n"].iloc[rows].to_numpy()
-                of_word = np.repeat(n, [len(w) + 2 for w in words])
-                for length, (codes, at) in enumerate(windows(words), 1):
-                    code, place = np.unique(codes, return_inverse=True)
-                    yield pd.DataFrame({"length": length, "code": code, "n": np.bincount(place, of_word[at]).astype(np.int64)})
-
-    spelled = counts.mapInPandas(spell, "length int, code long, n long").groupBy("length", "code").agg(F.sum("n").alias("n"))
-    model = MaskedModel(vocabulary, weights, Spelling(spelled.toPandas()))
+        counts = np.zeros(1 << bits, np.int64)
+        for _, parts in _parts(batches):
+            counts += np.bincount((hashed_words(parts)[0] >> np.uint64(64 - bits)).astype(np.int64), minlength=len(counts))
+        leaf = np.flatnonzero(counts)
+        yield pd.DataFrame({"leaf": leaf, "n": counts[leaf]})
+
+    found = texts.mapInPandas(count, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << bits)
+    counts[found["leaf"].to_numpy(int)] = found["n"]
+    model = MaskedModel(bits, _start(counts))
     columns = [f"w{i}" for i in range(WIDTH)]
     for i in range(rounds):
         start = spark.sparkContext.broadcast(model)
 
         def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            learned, seen = learn(start.value, _text_parts(batches))
-            if seen:
-                yield pd.DataFrame(learned.astype(np.float64) * seen, columns=columns).assign(row=np.arange(len(learned)), seen=seen)
+            learner = Learner(start.value.weights)
+            for _, parts in _parts(batches):
+                start.value.log_p(*hashed_words(parts), learner)
+            rows = np.flatnonzero(learner.used)
+            used = learner.used[rows]
+            yield pd.DataFrame(learner.weights[rows] * used[:, None].astype(float), columns=columns).assign(row=rows, used=used)
 
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == i)
-        learned = part.mapInPandas(train, ", ".join(f"{c} double" for c in columns) + ", row int, seen long")
-        mean = learned.groupBy("row").agg(*[(F.sum(c) / F.sum("seen")).alias(c) for c in columns]).toPandas()
-        if len(mean):
-            model = replace(model, weights=mean.sort_values("row")[columns].to_numpy(np.float32))
+        learned = part.mapInPandas(train, ", ".join(f"{c} double" for c in columns) + ", row long, used long")
+        mean = learned.groupBy("row").agg(*[(F.sum(c) / F.sum("used")).cast("float").alias(c) for c in columns]).toPandas()
+        weights = model.weights.copy()
+        weights[mean["row"].to_numpy(int)] = mean[columns].to_numpy(np.float32)
+        model = replace(model, weights=weights)
     return model
 
 
@@ -268,19 +203,13 @@ def score(docs: DataFrame, model: MaskedModel, key: str = "doc_id", text: str =
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, float] = {}
         for batch in batches:
-            for rows in slices([len(t) for t in batch["text"]], 1 << 20):
-                part = batch.iloc[rows]
-                ids, lengths = shared.value.ids(part["text"].tolist())
-                places, log_p = np.flatnonzero(ids != EDGE), np.zeros(len(ids))
-                for start in range(0, len(places), 4 * BATCH):
-                    at = by_class(ids, places[start:start + 4 * BATCH])
-                    log_p[at] = predict(shared.value.weights, ids, at)
-                ends = np.cumsum(lengths + 2)
-                sums = np.append(0, np.cumsum(log_p))
-                total = np.where(lengths > 0, sums[ends] - sums[ends - lengths], 0.0) + shared.value.spelled(part["text"].tolist(), known)
-                yield pd.DataFrame({"key": part["key"], "n_words": lengths, "log_likelihood": total})
+            words, total = np.zeros(len(batch), np.int64), np.zeros(len(batch))
+            for rows, parts in _parts(iter([batch])):
+                code, part = hashed_words(parts)
+                words += np.bincount(rows[part], minlength=len(batch))
+                total += np.bincount(rows[part], shared.value.log_p(code, part), minlength=len(batch))
+            yield pd.DataFrame({"key": batch["key"], "n_words": words, "log_likelihood": total})
 
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()

@@ -125,10 +125,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                     ["token", "node", "n", "place"])
 
     entries = stored(texts.mapInArrow(index, "token long, node long, n int, place int"), "prefix-index")
+    several = entries.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    several = stored(several.select("token"), "shared-tokens")
+    # Equal texts have equal entries, of which one is enough.
+    held = entries.join(several, "token").groupBy("token", "node").agg(F.min("n").alias("n"), F.min("place").alias("place"))
+    held = stored(held, "held-entries")
     edited = F.struct((F.col("place") / F.col("n")).alias("edited"), "node", "n", "place")
-    buckets = entries.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                                           F.min("n").alias("least"), F.min(edited).alias("leader"))
-    buckets = stored(buckets.where("low != high").select("token", "least", "leader"), "shared-tokens")
+    buckets = held.groupBy("token").agg(F.min("n").alias("least"), F.min(edited).alias("leader"))
 
     def may_link(n: Column, place: Column, m: Column, other: Column) -> Column:
         """Whether sets of n and m tokens can be similar if no token before these places is shared."""
@@ -136,9 +139,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     # An entry that could not be linked even with the smallest set of its bucket is of no use.
     smallest = F.greatest(F.col("least"), F.col("n") * percent / 100)
-    shared = entries.join(buckets, "token").where(
+    shared = held.join(buckets, "token").where(
         (100 + percent) * (F.col("n") - F.col("place")) >= percent * (F.col("n") + smallest) - 1e-6)
-    shared = stored(shared.distinct(), "shared-entries")
+    shared = stored(shared, "shared-entries")
     leader = F.col("leader")
     led = (shared.where((F.col("node") != leader["node"])
                         & may_link(F.col("n"), F.col("place"), leader["n"], leader["place"]))

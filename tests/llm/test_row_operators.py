@@ -94,34 +94,65 @@ def test_masked_model_prefers_its_own_word_order(spark):
     assert all(scores[i]["log_likelihood"] == 0 and scores[i]["perplexity"] is None for i in (1, 2, 3))
 
 
-def test_vocabulary_does_not_depend_on_partitions(spark):
-    # Each short text has "often" once, and in its own partition "twice" twice.
-    docs = documents(spark, [(i, f"often w{i}") for i in range(6)] + [(9, "twice twice")])
-    vocabularies = [masked_lm.fit(docs.repartition(n, "doc_id"), rounds=1).vocabulary for n in (1, 7)]
-    assert vocabularies[0] == vocabularies[1]
-    assert vocabularies[0][b"often"] == 0 and vocabularies[0][b"twice"] == 1 and len(vocabularies[0]) == 8
-
-
-def test_words_outside_the_vocabulary_have_their_own_probability(spark):
-    # Made-up words, more than the vocabulary holds; the last three have the same shape.
-    frequent = [(i, " ".join([f"w{i}"] * 9)) for i in range(masked_lm.FREQUENT)]
-    model = masked_lm.fit(documents(spark, [*frequent, (2000, "rain " * 8 + "ruin ruin")]), rounds=1)
-    docs = documents(spark, [(1, "rain"), (2, "ruin"), (3, "rqzn")])
-    found = {r["doc_id"]: r["log_likelihood"] for r in masked_lm.score(docs, model).collect()}
-    assert 0 > found[1] > found[2] > found[3]
-
-
-def test_masked_model_gradient():
+def small_model(bits=10):
     rng = np.random.default_rng(0)
-    weights = rng.normal(0, 0.1, (masked_lm.ROWS[-1], masked_lm.WIDTH))
-    ids = np.concatenate([[masked_lm.EDGE] * 2, rng.integers(0, masked_lm.WORDS, 50), [masked_lm.EDGE] * 2])
-    at, slope = masked_lm.by_class(ids, np.arange(2, 52)), np.zeros_like(weights)
-    masked_lm.predict(weights, ids, at, slope)
-    for place in np.argwhere(np.abs(slope) > 1e-4)[::500]:
-        step = np.zeros_like(weights)
-        step[tuple(place)] = 1e-5
-        change = masked_lm.predict(weights + step, ids, at).mean() - masked_lm.predict(weights - step, ids, at).mean()
-        assert change / 2e-5 == pytest.approx(slope[tuple(place)], abs=1e-6)
+    model = masked_lm.MaskedModel(bits, masked_lm._start(rng.integers(0, 9, 1 << bits).astype(float)))
+    return masked_lm.MaskedModel(bits, model.weights.astype(np.float64) + rng.normal(0, 0.3, model.weights.shape))
+
+
+def test_masked_scores_equal_a_plain_loop():
+    texts = ["the cat  sat", "", " \n", "The end\tof it all "]
+    model = small_model()
+    code, text = masked_lm.hashed_words(texts)
+    assert text.tolist() == [0] * 3 + [3] * 5 and len(set(code.tolist())) == 7 and code[0] == code[3]
+    near = model.weights[1 << model.bits:].reshape(4, -1, masked_lm.WIDTH)
+    for i, found in enumerate(model.log_p(code, text)):
+        around = [code[i + s] >> np.uint64(64 - model.near_bits) if 0 <= i + s < len(code) and text[i + s] == text[i] else -1
+                  for s in masked_lm.REACH]
+        hidden = np.tanh(sum(table[int(w)] for table, w in zip(near, around, strict=True)))
+        hidden[-1] = 1
+        expected, node = 0.0, 1
+        for bit in f"{int(code[i]):064b}"[:model.bits]:
+            p_left = 1 / (1 + np.exp(-model.weights[node] @ hidden))
+            expected += np.log(p_left if bit == "0" else 1 - p_left)
+            node = 2 * node + int(bit)
+        assert found == pytest.approx(expected)
+
+
+def test_masked_probabilities_add_up_to_one():
+    model = small_model()
+    around = masked_lm.hashed_words(["a b c d"])[0]
+    every = np.arange(1 << model.bits, dtype=np.uint64) << np.uint64(64 - model.bits)
+    code = np.insert(np.repeat(around[None], len(every), 0), 2, every, axis=1)
+    log_p = model.log_p(code.ravel(), np.repeat(np.arange(len(every)), 5)).reshape(code.shape)[:, 2]
+    assert np.exp(log_p).sum() == pytest.approx(1)
+
+
+def test_masked_model_gradient(monkeypatch):
+    model, slopes = small_model(), {}
+
+    class Slopes(masked_lm.Learner):
+        def step(self, rows, slope):
+            for row, x in zip(rows, slope, strict=True):
+                slopes[row] = slopes.get(row, 0) + x
+
+    words = masked_lm.hashed_words(["the cat and the dog", "and the end"])
+    model.log_p(*words, Slopes(model.weights))
+    for row in list(slopes)[::7]:
+        step = np.zeros_like(model.weights)
+        step[row, 3] = 1e-5
+        up, down = (masked_lm.MaskedModel(model.bits, model.weights + s).log_p(*words).sum() for s in (step, -step))
+        assert (up - down) / 2e-5 == pytest.approx(slopes[row][3], abs=1e-5)
+
+
+def test_masked_model_of_long_texts_and_of_nothing(spark):
+    text = "one two three\n" * 20_000
+    assert "".join(masked_lm.pieces(text)) == text and max(map(len, masked_lm.pieces(text))) <= masked_lm.PIECE
+    assert [len(x) for x in masked_lm.pieces("x" * (masked_lm.PIECE + 1))] == [masked_lm.PIECE, 1]
+    model = masked_lm.fit(documents(spark, []))
+    found = {r["doc_id"]: r["n_words"] for r in masked_lm.score(documents(spark, [(1, text), (2, "x")]), model).collect()}
+    assert found == {1: 60_000, 2: 1}
+    assert masked_lm.score(documents(spark, []), model).count() == 0
 
 
 PAGE = """<html><head><title>T</title><script>"</p>"</script></head><body><header class="site">Top</header>
