@@ -1,8 +1,8 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 Every document gets a few counts, from which come ratios such as symbols per character.
-Quantile sketches of the ratios are built for each language and source and merged for
-each language; a document fails if a ratio lies far outside what its own language and
+Sketches of the ratios, counts of documents in small fixed steps, are built for each language and
+source and merged for each language by adding; a document fails if a ratio lies far outside what its own language and
 source normally show. Only DataFrame functions are used.
 """
 
@@ -10,24 +10,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.llm.common import stored, words_pattern
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-#: Ratios with the least distance from the middle half that counts as far outside.
+#: Ratios with the least distance from the middle half that counts as far outside, and the steps
+#: of their sketches.
 RATIOS = {
-    "word_length": ("word_chars / n_words", 2.0),
-    "symbol_share": ("n_symbols / word_chars", 0.05),
-    "dup_line_share": ("n_dup_lines / n_words", 0.05),
-    "repeat_share": ("n_repeat_words / n_words", 0.2),
+    "word_length": ("word_chars / n_words", 2.0, 0.01),
+    "symbol_share": ("n_symbols / word_chars", 0.05, 0.0005),
+    "dup_line_share": ("n_dup_lines / n_words", 0.05, 0.0005),
+    "repeat_share": ("n_repeat_words / n_words", 0.2, 0.0005),
 }
 SPREADS = 3.0
 #: Documents at which a group's own quantiles weigh as much as those of its whole language.
 EVEN_DOCUMENTS = 50
-SKETCH_SIZE = 1000
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -70,19 +70,35 @@ def text_counts(docs: DataFrame, key: str = "doc_id", text: str = "text", lang:
              "n_dup_lines", F.col("words.repeated").cast("long").alias("n_repeat_words"))
 
 
+def sketches(counts: DataFrame) -> DataFrame:
+    """``(of_lang, of_source, ratio, step, n)``: the documents whose ratio lies nearest to each step.
+    Sketches merge by adding ``n``, so the same documents always give the same sketch."""
+    steps = [F.struct(F.lit(name).alias("ratio"), F.round(F.expr(ratio) / step).cast("long").alias("step"))
+             for name, (ratio, _, step) in RATIOS.items()]
+    found = counts.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.inline(F.array(*steps)))
+    return found.groupBy("of_lang", "of_source", "ratio", "step").agg(F.count("*").alias("n"))
+
+
+def quartiles(sketch: DataFrame, *group: str) -> DataFrame:
+    """``(group, documents, <ratio>_q1, <ratio>_q3)`` from merged sketches."""
+    merged = sketch.groupBy(*group, "ratio", "step").agg(F.sum("n").alias("n"))
+    one = Window.partitionBy(*group, "ratio")
+    placed = merged.select(*group, "ratio", "step", F.sum("n").over(one.orderBy("step")).alias("up_to"), F.sum("n").over(one).alias("all"))
+    found = [F.min(F.when((F.col("ratio") == name) & (F.col("up_to") >= q * F.col("all") / 4), F.col("step") * step)).alias(f"{name}_q{q}")
+             for name, (_, _, step) in RATIOS.items() for q in (1, 3)]
+    return placed.groupBy(*group).agg(F.max("all").alias("documents"), *found)
+
+
 def thresholds(counts: DataFrame) -> DataFrame:
     """``(of_lang, of_source, <ratio>_low, <ratio>_high)`` for each language and source."""
-    sketches = counts.groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source")).agg(
-        F.count("*").alias("documents"),
-        *[F.kll_sketch_agg_double(F.expr(ratio), F.lit(SKETCH_SIZE)).alias(name) for name, (ratio, _) in RATIOS.items()])
-    whole = sketches.groupBy(F.col("of_lang").alias("whole_lang")).agg(
-        *[F.kll_merge_agg_double(name, F.lit(SKETCH_SIZE)).alias(f"{name}_whole") for name in RATIOS])
-    both = sketches.join(whole, F.col("of_lang").eqNullSafe(F.col("whole_lang")))
+    sketch = stored(sketches(counts), "sketches")
+    whole = quartiles(sketch.withColumnRenamed("of_lang", "whole_lang"), "whole_lang").drop("documents")
+    whole = whole.select("whole_lang", *[F.col(c).alias(f"whole_{c}") for c in whole.columns[1:]])
+    both = quartiles(sketch, "of_lang", "of_source").join(whole, F.col("of_lang").eqNullSafe(F.col("whole_lang")))
+    weight = F.col("documents") / (F.col("documents") + EVEN_DOCUMENTS)
     limits = []
-    for name, (_, least) in RATIOS.items():
-        weight = F.col("documents") / (F.col("documents") + EVEN_DOCUMENTS)
-        low, high = (weight * F.kll_sketch_get_quantile_double(F.col(name), F.lit(q))
-                     + (1 - weight) * F.kll_sketch_get_quantile_double(F.col(f"{name}_whole"), F.lit(q)) for q in (0.25, 0.75))
+    for name, (_, least, _) in RATIOS.items():
+        low, high = (weight * F.col(f"{name}_q{q}") + (1 - weight) * F.col(f"whole_{name}_q{q}") for q in (1, 3))
         far = F.greatest(SPREADS * (high - low), F.lit(least))
         limits += [(low - far).alias(f"{name}_low"), (high + far).alias(f"{name}_high")]
     return both.select("of_lang", "of_source", *limits)
@@ -101,7 +117,7 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     counts = stored(text_counts(docs, key, text, lang, source).withColumn("base_failed", failed), "text-counts")
     limits = stored(thresholds(counts.where(~F.col("base_failed"))), "thresholds")
     usual = F.lit(True)
-    for name, (ratio, _) in RATIOS.items():
+    for name, (ratio, _, _) in RATIOS.items():
         usual = usual & F.expr(ratio).between(F.col(f"{name}_low"), F.col(f"{name}_high"))
     joined = counts.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
     return joined.select(F.col("key").alias(key), "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines",

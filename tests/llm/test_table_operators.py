@@ -198,6 +198,23 @@ def test_stages_keep_all_columns_and_take_text_ids(spark):
         assert {tuple(r) for r in found} <= set(rows) and len({r["doc_id"] for r in found}) >= 25
 
 
+def test_quartiles_are_exact_to_a_step_and_repeat(spark):
+    # Made-up counts of 200,000 documents of one source.
+    counts = spark.range(200_000).selectExpr("id", "'en' lang", "'web' source", "100L n_words", "400 + id * 7919 % 211 word_chars",
+                                             "id * 31 % 17 n_symbols", "0L n_dup_lines", "id * 13 % 97 n_repeat_words")
+    found = [quality_rules.quartiles(quality_rules.sketches(counts.repartition(n)), "of_lang").first() for n in (3, 8)]
+    assert found[0] == found[1] and found[0]["documents"] == 200_000
+    rows = counts.toPandas()
+    for name, (ratio, _, step) in quality_rules.RATIOS.items():
+        for q in (1, 3):
+            exact = rows.eval(ratio).quantile(q / 4, interpolation="lower")
+            assert abs(found[0][f"{name}_q{q}"] - exact) <= step
+
+
+def test_no_documents_to_judge(spark):
+    assert quality_rules.judge(documents(spark, [])).count() == 0
+
+
 def test_encoded_corpus_decodes_to_its_texts(spark):
     found = corpus_pipeline.encode_corpus(spark, documents(spark, ODD), "").collect()
     expected = sorted((r[0], hashlib.sha256((r[1] or "").encode()).hexdigest()) for r in ODD)
