@@ -89,17 +89,17 @@ class MaskedModel:
         leaf = (code >> np.uint64(64 - self.bits)).astype(np.int64) + (1 << self.bits)
         order = np.argsort(leaf)  # so that the words of a node lie together
         leaf = leaf[order]
-        hidden = np.tanh(sum(weights[rows] for rows in near))[order]
+        hidden = np.tanh(sum(weights.take(rows, axis=0) for rows in near)).take(order, axis=0)
         hidden[:, -1] = 1
         odds, back, steps = np.ones(len(code)), np.zeros_like(hidden), []
         for depth in range(self.bits):
             node = leaf >> self.bits - depth
-            side = 1 - 2.0 * (leaf >> self.bits - depth - 1 & 1)
-            way = weights[node]
+            side = 1 - 2 * (leaf >> self.bits - depth - 1 & 1).astype(weights.dtype)
+            way = weights.take(node, axis=0)
             against = np.exp(np.minimum(-side * np.einsum("ij,ij->i", way, hidden), 30))
             odds *= 1 + against
             if learner is not None:
-                error = (side * against / (1 + against)).astype(np.float32)[:, None]
+                error = (side * against / (1 + against))[:, None]
                 back += error * way
                 steps.append((node, error * hidden))
         if learner is not None:
@@ -109,7 +109,7 @@ class MaskedModel:
             for rows in near:
                 rows = rows[order]
                 together = np.argsort(rows)
-                learner.step(rows[together], back[together])
+                learner.step(rows[together], back.take(together, axis=0))
         found = np.empty(len(code))
         found[order] = -np.log(odds)
         return found
