@@ -126,11 +126,14 @@ class Learner:
     def step(self, rows: np.ndarray, slopes: np.ndarray) -> None:
         """Move the weights of sorted ``rows`` along the sum of their slopes."""
         if len(rows):
-            first = np.flatnonzero(np.diff(rows, prepend=-1))
+            first = np.append(0, np.flatnonzero(rows[1:] != rows[:-1]) + 1)
             rows, slope = rows[first], np.add.reduceat(slopes, first)
+            spread = self.spread.take(rows, axis=0) + slope * slope
             self.used[rows] += np.diff(first, append=len(slopes))
-            self.spread[rows] += slope * slope
-            self.weights[rows] += RATE * slope / np.sqrt(self.spread[rows])
+            self.spread[rows] = spread
+            slope *= RATE
+            slope /= np.sqrt(spread)
+            self.weights[rows] += slope
 
 
 def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[str]]]:
