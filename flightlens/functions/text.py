@@ -17,6 +17,11 @@ INT_PATTERN = r"^[+-]?[0-9]+\z"
 # An optionally signed decimal number with an optional fraction ("-3", "2.5", ".5").
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
+# What a common floating-point parser reads: also padding, exponents, a type letter,
+# hexadecimal numbers and the two special words.
+FLOAT_PATTERN = (r"^[\x00-\x20]*[+-]?(NaN|Infinity|(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+                 r"|0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[dDfF]?)[\x00-\x20]*\z")
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -68,3 +73,10 @@ def decimal_or_null(c) -> Column:
     """The double value of decimal-number text, null for anything else."""
     col = _col(c)
     return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
+
+
+def float_or_null(c) -> Column:
+    """The double value of any text that a floating-point parser reads, such as ' 7' and '1e3';
+    null for anything else."""
+    col = _col(c)
+    return F.when(col.rlike(FLOAT_PATTERN), col.try_cast("double"))

@@ -98,25 +98,25 @@ def taxi_guard(pairs=INTENDED_TAXI) -> F.Column:
 
 
 def unpivot_taxi(df: DataFrame, pairs=INTENDED_TAXI,
-                 endpoints: Sequence[str] = ("out", "in")) -> DataFrame:
+                 endpoints: Sequence[str] = ("out", "in"), number=decimal_or_null) -> DataFrame:
     """One row per (airport, taxi) observation, up to two per flight, in a
     single key space: ``endpoint``, ``airport`` and ``taxi`` as a double.
 
-    An observation whose value is not a decimal number is dropped alone; the
-    flight's other observation survives. A missing airport keeps the key 'NA'."""
+    An observation whose value is not a decimal number (or whatever ``number``
+    reads) is dropped alone; the flight's other observation survives. A missing airport keeps the key 'NA'."""
     structs = []
     for (key, value), end in zip(pairs, endpoints):
         structs.append(F.struct(
             F.lit(end).alias("endpoint"),
             F.coalesce(F.col(key).cast("string"), F.lit("NA")).alias("airport"),
-            decimal_or_null(F.col(value).cast("string")).alias("taxi")))
+            number(F.col(value).cast("string")).alias("taxi")))
     return (df.select(F.inline(F.array(*structs)))
             .where(F.col("taxi").isNotNull()))
 
 
-def taxi_observations_of(df: DataFrame, pairs=INTENDED_TAXI) -> DataFrame:
+def taxi_observations_of(df: DataFrame, pairs=INTENDED_TAXI, number=decimal_or_null) -> DataFrame:
     """The guarded rows of ``df`` unpivoted into taxi observations."""
-    return unpivot_taxi(df.where(taxi_guard(pairs)), pairs)
+    return unpivot_taxi(df.where(taxi_guard(pairs)), pairs, number=number)
 
 
 def distinct_values(df: DataFrame, col: str = "TaxiOut") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.functions.flights import not_header
-from flightlens.functions.text import decimal_or_null, int32_or_null, is_decimal_text
+from flightlens.functions.text import decimal_or_null, float_or_null, int32_or_null, is_decimal_text
 from flightlens.operators.aggregate import pooled_mean
 from flightlens.operators.joins import join_lookup
 from flightlens.operators.prepare import distinct_values, taxi_observations_of
@@ -27,8 +27,9 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 def mean_taxi_by_airport(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled mean taxi minutes per airport over all years: taxi-out at the
-    origin and taxi-in at the destination in one key space."""
-    return taxi_means_from(_records(spark, folder), INTENDED_TAXI)
+    origin and taxi-in at the destination in one key space. Any text that a floating-point
+    parser reads counts."""
+    return pooled_mean(taxi_observations_of(_records(spark, folder), number=float_or_null))
 
 
 def mean_taxi_as_written(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlens.functions.flights import hhmm_minutes, lag_days_after_month_end, on_time, valid_hhmm
-from flightlens.functions.text import decimal_or_null, int32_or_null, is_decimal_text, is_int_text
+from flightlens.functions.text import decimal_or_null, float_or_null, int32_or_null, is_decimal_text, is_int_text
 
 
 def one_column(spark, values, expr):
@@ -55,3 +55,9 @@ def test_on_time_threshold_is_inclusive(spark):
 def test_lag_after_month_end(spark, year, month, loaded, days):
     df = spark.createDataFrame([(year, month, loaded)], "Year string, Month string, loaded_at timestamp_ntz")
     assert df.select(lag_days_after_month_end()).first()[0] == days
+
+
+def test_floating_point_texts(spark):
+    read = {"-3": -3.0, ".5": 0.5, " 7": 7.0, "7\n": 7.0, "1e3": 1000.0, "+2.5E-1f": 0.25, "4.d": 4.0, "Infinity": float("inf"), "0x1.8p1": 3.0}
+    assert one_column(spark, list(read), float_or_null) == list(read.values())
+    assert one_column(spark, ["", "-", "nan", "1,5", "0x10", "1 2", "e3", "inf"], float_or_null) == [None] * 8
