@@ -1,6 +1,6 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
-Each tree splits the vectors again and again at the median of a random projection.
+Each tree splits the vectors again and again at a place of a random projection where few lie.
 Vectors close to a split go to both sides, so near neighbours seldom part, and a pair is
 missed only if every tree parts it. Vectors are compared within leaves only, by their
 exact cosine. The splits are fitted on a bounded sample; all vectors are put into leaves.
@@ -25,6 +25,12 @@ SPILL = 0.05
 #: Least distance from a split within which vectors go both ways, so that a split through
 #: a dense group does not part it. Projections of unit vectors have a deviation of one.
 MARGIN = 0.15
+#: Random directions tried for a split, and the shares of vectors below it.
+TRIALS = 4
+PLACES = (0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9)
+#: A node is a leaf if every split tried sends more than this share of its vectors both ways,
+#: as in a group of near copies: parting it would only repeat the group in many leaves.
+MOST_SPILL = 0.3
 #: Vectors that a leaf should hold, and that one task compares with as many others.
 LEAF = 256
 BLOCK = 2048
@@ -41,19 +47,31 @@ class Tree:
         self.root = self._grow(sample, least, rng)
 
     def _grow(self, rows: np.ndarray, least: float, rng: np.random.Generator) -> int:
-        """The number of a split, or -1 for a leaf."""
+        """The number of a split, or -1 for a leaf. Of some random splits the one that sends
+        the fewest rows both ways for those on its smaller side is taken; rows that none can
+        part well stay together."""
         if len(rows) <= least:
             return -1
-        direction = rng.standard_normal(rows.shape[1]).astype(np.float32)
-        along = rows @ direction
-        low, middle, high = np.quantile(along, [0.5 - SPILL, 0.5, 0.5 + SPILL])
-        if not (along <= middle).any() or not (along > middle).any():
+        best = None
+        for direction in rng.standard_normal((TRIALS, rows.shape[1])).astype(np.float32):
+            along = np.sort(rows @ direction)
+            for share in PLACES:
+                low, at, high = along[[int(len(rows) * x) for x in (share - SPILL, share, share + SPILL)]]
+                if at == along[0]:
+                    continue
+                low, high = min(low, at - MARGIN), max(high, at + MARGIN)
+                both = np.searchsorted(along, high, "right") - np.searchsorted(along, low)
+                cost = both / min(share, 1 - share)
+                if best is None or cost < best[0]:
+                    best = cost, both, direction, low, at, high
+        if best is None or best[1] > MOST_SPILL * len(rows):
             return -1
+        _, _, direction, low, at, high = best
         number = len(self.splits)
-        low, high = min(low, middle - MARGIN), max(high, middle + MARGIN)
         self.splits.append((direction, low, high, -1, -1))
-        left = self._grow(rows[along <= middle], least, rng)
-        right = self._grow(rows[along > middle], least, rng)
+        along = rows @ direction
+        left = self._grow(rows[along < at], least, rng)
+        right = self._grow(rows[along >= at], least, rng)
         self.splits[number] = (direction, low, high, left, right)
         return number
 

@@ -60,11 +60,13 @@ def test_near_duplicates_of_nothing(spark):
     assert shingle_join.near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_vector_links_equal_brute_force(spark):
+def test_vector_links_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_forest, "LEAF", 16)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 16))
     vectors = np.vstack([base, *(base[:25] + rng.normal(size=(25, 16)) * 0.15 for _ in range(8)), base[:3], base[:3] * 2])
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    assert len(vector_forest.Tree(unit.astype(np.float32), 16 / len(unit), rng).splits) > 5
     near = unit @ unit.T >= 0.9
     root = groups(range(len(vectors)), [(int(a), int(b)) for a, b in np.argwhere(near)])
     odd = [(900, None), (901, []), (902, [0.0] * 16), (903, [1.0, None]), (904, [float("nan")] * 16), (905, [1.0] * 3)]
@@ -74,6 +76,19 @@ def test_vector_links_equal_brute_force(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_near_copies_stay_in_few_leaves():
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(20_000, 64))
+    rows[:5000] = rows[0] + 0.1 * rng.normal(size=(5000, 64))
+    rows = (rows / np.linalg.norm(rows, axis=1)[:, None]).astype(np.float32)
+    held, leaf_sizes = np.zeros(len(rows), int), []
+    for _, at in vector_forest.Tree(rows, 256 / 600_000, rng).leaves(rows):
+        held[at] += 1
+        leaf_sizes.append(len(at))
+    assert held.min() >= 1 and held.max() <= 60 and held[:5000].mean() < 4
+    assert max(leaf_sizes) < 2 * 5000
+
+
 def test_large_leaves_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(vector_forest, "BLOCK", 7)
     rows = [(i, [1.0, i / 1000]) for i in range(60)]
