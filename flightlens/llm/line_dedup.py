@@ -9,13 +9,16 @@ line is rewritten only about log(batches) times and the number of runs stays sma
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm.common import stored
+from flightlens.llm.common import stored, work_folder
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 HASH = ["hash_a", "hash_b"]
@@ -27,28 +30,55 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), UPPER, LOWER)
 
 
+@contextmanager
+def sorted_buckets(spark: SparkSession) -> Iterator[None]:
+    """Let plans made meanwhile rely on the order of rows in bucketed tables with one file
+    for each bucket; otherwise Spark sorts them again."""
+    setting = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class LineRuns:
-    """Sorted runs of ``(hash_a, hash_b, owner)`` in levels."""
+    """Sorted runs of ``(hash_a, hash_b, owner)`` in levels. Each is a table bucketed and
+    sorted by hash, so a merge join reads it as it lies, without a shuffle or a sort."""
 
     def __init__(self, fanout: int = 3):
         self.fanout = fanout
         self.levels: list[list[DataFrame]] = []
 
+    def look_up(self, lines: DataFrame) -> DataFrame:
+        """``(hash_a, hash_b, first, last, owner)`` for each line of a batch: its first and
+        last document there, and the owner if a run has the line."""
+        found = lines.groupBy(*HASH).agg(F.min("document").alias("first"), F.max("document").alias("last"))
+        found = found.withColumn("owner", F.expr("if(false, first, null)"))
+        for run in (run for level in self.levels for run in level):
+            held = run.select(*HASH, F.col("owner").alias("holder")).hint("merge")
+            found = found.join(held, HASH, "left").select(*HASH, "first", "last", F.coalesce("owner", "holder").alias("owner"))
+        return found
+
     def add(self, lines: DataFrame) -> DataFrame:
         """Take in a batch ``(document, hash_a, hash_b)`` whose documents come after all
         earlier ones. Returns ``(hash_a, hash_b, owner)`` for the lines of the batch that
         more than one document holds."""
-        found = lines.groupBy(*HASH).agg(F.min("document").alias("first"), F.max("document").alias("last"))
-        known = [run for level in self.levels for run in level]
-        if known:
-            found = found.join(reduce(DataFrame.unionByName, known).hint("merge"), HASH, "left")
-        else:
-            found = found.withColumn("owner", F.expr("if(false, first, null)"))
-        found = stored(found.sortWithinPartitions(*HASH), "line-batch")
+        with sorted_buckets(lines.sparkSession):
+            found = self._written(self.look_up(lines))
         self._push(found.where("owner is null").select(*HASH, F.col("first").alias("owner")), 0)
         return (found.where("owner is not null or first < last")
                 .select(*HASH, F.coalesce("owner", "first").alias("owner")))
 
+    def _written(self, rows: DataFrame) -> DataFrame:
+        """``rows``, which are partitioned by hash, as a bucketed and sorted table."""
+        spark, name = rows.sparkSession, f"line_run_{uuid.uuid4().hex}"
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (rows.write.bucketBy(buckets, *HASH).sortBy(*HASH)
+         .option("path", f"{work_folder(spark)}/corpus/{name}").saveAsTable(name))
+        return spark.table(name)
+
     def _push(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
             self.levels.append([])
@@ -56,8 +86,8 @@ class LineRuns:
         if len(self.levels[level]) == self.fanout:
             merged = reduce(DataFrame.unionByName, self.levels[level])
             self.levels[level] = []
-            merged = merged.repartitionByRange(*HASH).sortWithinPartitions(*HASH)
-            self._push(stored(merged, "line-run"), level + 1)
+            buckets = int(merged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            self._push(self._written(merged.repartition(buckets, *HASH)), level + 1)
 
 
 def _bounds(docs: DataFrame, key: str, batches: int) -> list:

@@ -127,6 +127,17 @@ def test_runs_are_compacted(spark):
     assert [len(level) for level in runs.levels] == [1, 0, 1]
 
 
+def test_runs_are_joined_as_they_lie(spark):
+    runs = line_dedup.LineRuns()
+    batch = spark.range(100).selectExpr("id document", "id % 40 hash_a", "id % 40 hash_b")
+    for _ in range(2):
+        runs.add(batch)
+    with line_dedup.sorted_buckets(spark):
+        plan = runs.look_up(batch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == plan.count("Bucketed: true") == 2
+    assert plan.count("Exchange") == 1 and plan.count(" Sort ") == 1, plan
+
+
 def test_mix_reaches_targets(spark):
     draw = random.Random(6)
     rows = [(i, "w " * draw.randint(1, 60), "en", draw.choice(["a", "b", "c", "d", None])) for i in range(3000)]
