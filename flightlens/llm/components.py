@@ -33,5 +33,5 @@ def components(links: DataFrame) -> DataFrame:
     roots = rounds[-1]
     for chosen in reversed(rounds[:-1]):
         later = roots.select(F.col("node").alias("root"), F.col("root").alias("final"))
-        roots = stored(chosen.join(later, "root", "left").select("node", F.coalesce("final", "root").alias("root")), "roots")
-    return roots
+        roots = chosen.join(later, "root", "left").select("node", F.coalesce("final", "root").alias("root"))
+    return stored(roots, "roots")

@@ -193,9 +193,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     rest = placed.join(other, "token").where((F.col("root") != F.col("other_root")) & (F.col("node") < F.col("other_node"))
                                              & may_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place")))
     rest = verified(rest.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
-    if not rest.isEmpty():
-        roots = components(links.unionByName(rest))
     rooted = profiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    if not rest.isEmpty():
+        # These links join whole components, so only the components' roots take part.
+        for end in ("a", "b"):
+            known = roots.select(F.col("node").alias(end), "root")
+            rest = rest.join(known, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+        joined = components(rest).select(F.col("node").alias("root"), F.col("root").alias("final"))
+        rooted = rooted.join(joined, "root", "left").withColumn("root", F.coalesce("final", "root"))
     rooted = stored(rooted.select("key", "n", "root"), "rooted")
     smallest = stored(rooted.where("n > 0").groupBy("root").agg(F.min("key").alias("component_id"), F.count("*").alias("members"))
                       .where("members > 1").drop("members"), "smallest")
