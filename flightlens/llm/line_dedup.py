@@ -65,19 +65,26 @@ class LineRuns:
         """Take in a batch ``(document, hash_a, hash_b)`` whose documents come after all
         earlier ones. Returns ``(hash_a, hash_b, owner)`` for the lines of the batch that
         more than one document holds."""
-        with sorted_buckets(lines.sparkSession):
-            found = self._written(self.look_up(lines))
+        spark = lines.sparkSession
+        with sorted_buckets(spark):
+            path = self._write(self.look_up(lines))
+        found = self._run(spark, path)
         self._push(found.where("owner is null").select(*HASH, F.col("first").alias("owner")), 0)
+        # Read as plain files: in a join with buckets Spark could not split a very common line.
+        found = spark.read.schema(found.schema).parquet(path)
         return (found.where("owner is not null or first < last")
                 .select(*HASH, F.coalesce("owner", "first").alias("owner")))
 
-    def _written(self, rows: DataFrame) -> DataFrame:
-        """``rows``, which are partitioned by hash, as a bucketed and sorted table."""
+    def _write(self, rows: DataFrame) -> str:
+        """The folder of a new run made of ``rows``, which are partitioned by hash."""
         spark, name = rows.sparkSession, f"line_run_{uuid.uuid4().hex}"
+        path = f"{work_folder(spark)}/corpus/{name}"
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (rows.write.bucketBy(buckets, *HASH).sortBy(*HASH)
-         .option("path", f"{work_folder(spark)}/corpus/{name}").saveAsTable(name))
-        return spark.table(name)
+        rows.write.bucketBy(buckets, *HASH).sortBy(*HASH).option("path", path).saveAsTable(name)
+        return path
+
+    def _run(self, spark: SparkSession, path: str) -> DataFrame:
+        return spark.table(path.rsplit("/", 1)[1])
 
     def _push(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
@@ -87,7 +94,8 @@ class LineRuns:
             merged = reduce(DataFrame.unionByName, self.levels[level])
             self.levels[level] = []
             buckets = int(merged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            self._push(self._written(merged.repartition(buckets, *HASH)), level + 1)
+            path = self._write(merged.repartition(buckets, *HASH))
+            self._push(self._run(merged.sparkSession, path), level + 1)
 
 
 def _bounds(docs: DataFrame, key: str, batches: int) -> list:
