@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm import bpe_codec, language_id, line_dedup, shingle_join, source_mix
-from flightlens.llm.common import for_join, stored, table
+from flightlens.llm.common import for_join, small_batches_to_python, stored, table
 from flightlens.llm.queries import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told, which fills in a missing ``lang``. Texts without
     letters go. If no document says its language, all texts with letters stay as they are."""
+    small_batches_to_python(spark)
     model = language_id.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -36,6 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row, of those with the smallest id, of each group of near copies. Rows are told
     apart by id and text, so rows with equal ids, or without one, are compared as well."""
+    small_batches_to_python(spark)
     name = F.struct(F.isnull("doc_id").alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
     rows = docs.select(F.struct("*").alias("row"), name.alias("name"))
     groups = shingle_join.near_duplicates(rows, key="name", text="row.text").where("name <=> component_id")
@@ -48,6 +50,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: never, once or twice. Rows with
     equal ids and texts are taken equally often."""
+    small_batches_to_python(spark)
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("name"))
     mixed = source_mix.mix(rows, key="name", text="row.text", source="row.source").where("copies > 0")
     taken = stored(mixed.groupBy("name").agg(F.max("copies").alias("copies")), "mix")
@@ -57,6 +60,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``(doc_id, ids, n_tokens, decoded_sha256)``: token ids packed as unsigned 32-bit
     integers, and a digest of the bytes they decode to, to compare with the text's."""
+    small_batches_to_python(spark)
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     # Stored in between, so that a task needs one Python worker at a time.
     encoded = stored(bpe_codec.encode_documents(docs, ranks), "token-ids")

@@ -34,6 +34,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_batches_to_python(spark: SparkSession) -> None:
+    """Let the session hand texts to Python in batches of 4 MB, unless it sets a size itself.
+    Spark's own limit lets a few batches of long texts take hundreds of megabytes of an executor."""
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(size, None) is None:
+        spark.conf.set(size, 4 << 20)
+
+
 def for_join(rows: DataFrame, most_rows: int = 200_000) -> DataFrame:
     """Stored narrow rows marked for broadcast if they are few (some 10 MB), so that long
     texts on the other side of a join stay where they are. More rows join by a shuffle."""
