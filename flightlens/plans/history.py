@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.flights import ON_TIME_THRESHOLD, not_header
 from flightlens.functions.text import int32_or_null, is_int_text
 from flightlens.operators.aggregate import rate_by
-from flightlens.operators.versions import latest_per_key
+from flightlens.operators.versions import latest_per_key, pack_texts, unpack_texts
 from flightlens.plans.loads import latest_versions
 from flightlens.schema import FLIGHT_KEY, LAYOUT
 from flightlens.session import new_dir
@@ -22,15 +22,18 @@ def version_history(records: DataFrame) -> DataFrame:
 
     Of rows delivered at the same time the greatest by its fields counts. A delivery that
     changes nothing starts no new version. ``valid_to`` is null for the current version."""
+    state = [c for c in LAYOUT if c not in FLIGHT_KEY]
     rows = records.where(not_header()).select(*LAYOUT, "loaded_at")
-    rows = latest_per_key(rows, [*FLIGHT_KEY, "loaded_at"], LAYOUT)
-    flight = Window.partitionBy(*FLIGHT_KEY).orderBy("loaded_at")
-    fields = F.struct(*LAYOUT)
-    changed = (rows.withColumn("_same", fields.eqNullSafe(F.lag(fields).over(flight)))
-               .where("not _same"))
-    return changed.select(*LAYOUT, F.row_number().over(flight).cast("long").alias("version"),
-                          F.col("loaded_at").alias("valid_from"),
-                          F.lead("loaded_at").over(flight).alias("valid_to"))
+    rows = pack_texts(pack_texts(rows, FLIGHT_KEY, "_flight"), state, "_state")
+    rows = latest_per_key(rows, ["_flight", "loaded_at"], ["_state"])
+    flight = Window.partitionBy("_flight").orderBy("loaded_at")
+    changed = (rows.withColumn("_same", F.col("_state").eqNullSafe(F.lag("_state").over(flight)))
+                   .where("not _same"))
+    versions = changed.select("_flight", "_state", F.row_number().over(flight).cast("long").alias("version"),
+                              F.col("loaded_at").alias("valid_from"),
+                              F.lead("loaded_at").over(flight).alias("valid_to"))
+    versions = unpack_texts(unpack_texts(versions, FLIGHT_KEY, "_flight"), state, "_state")
+    return versions.select(*LAYOUT, "version", "valid_from", "valid_to")
 
 
 def flight_version_history(spark: SparkSession, folder: str) -> DataFrame:
