@@ -44,12 +44,11 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep_empty: bool = Fal
     if not keep_empty:
         cleaned = cleaned.where(F.col("_text") != "")
     pieces = cleaned.select(*keep, split_line(F.col("_text")).alias("_p"))
-    fields = []
-    for i, name in enumerate(LAYOUT):
-        piece = F.coalesce(F.get(F.col("_p"), i), F.lit(""))
-        fields.append(F.when(piece == "NA", F.lit(None).cast("string"))
-                      .otherwise(piece).alias(name))
-    return pieces.select(*keep, F.size("_p").alias("n_fields"), *fields)
+    # Padded and with its nulls set as a whole, which leaves little code for each field.
+    padded = F.concat(F.coalesce("_p", F.array().cast("array<string>")), F.array_repeat(F.lit(""), len(LAYOUT)))
+    values = F.transform(padded, lambda x: F.nullif(x, F.lit("NA")))
+    valued = pieces.select(*keep, F.size("_p").alias("n_fields"), values.alias("_values"))
+    return valued.select(*keep, "n_fields", *[F.get("_values", F.lit(i)).alias(name) for i, name in enumerate(LAYOUT)])
 
 
 def line_class(line: Column) -> Column:

@@ -1,11 +1,12 @@
-"""How records are written by outcome, on made-up rows."""
+"""How records are written by outcome and how lines are split, on made-up rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrameWriter
 
 from flightlens.plans.quality import split_validated
-from tests.rows import golden_records
+from flightlens.sources.lines import parse_lines
+from tests.rows import csv_line, golden_records
 
 SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -17,3 +18,11 @@ def test_rows_are_written_by_outcome_without_a_sort(spark, scratch, monkeypatch)
     passed, failed = split_validated(records, f"{scratch}/checked")
     assert seen == ["2"] and spark.conf.get(SETTING) == before
     assert passed.count() + failed.count() == records.count()
+
+
+def test_missing_values_of_a_line_are_found_at_once(spark):
+    lines = spark.createDataFrame([(csv_line({"Year": "1990", "TailNum": ""}),)], "line string")
+    parsed = parse_lines(lines)
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("NA") <= 2
+    row = parsed.first()
+    assert (row.n_fields, row.Year, row.TailNum, row.Month) == (29, "1990", "", None)
