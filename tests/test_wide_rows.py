@@ -16,7 +16,7 @@ def test_rows_are_written_by_outcome_without_a_sort(spark, scratch, monkeypatch)
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(spark.conf.get(SETTING)), write(self, path)))
     records = golden_records(spark)
     passed, failed = split_validated(records, f"{scratch}/checked")
-    assert seen == ["2"] and spark.conf.get(SETTING) == before
+    assert seen == ["3"] and spark.conf.get(SETTING) == before
     assert passed.count() + failed.count() == records.count()
 
 
