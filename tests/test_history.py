@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import DataFrameWriter
+
 from flightlens.plans import history
 from flightlens.schema import LAYOUT
+from flightlens.sources.sinks import write_yearly_files
 from tests.rows import csv_line, records
 
 FIRST = {"Year": "1990", "Month": "1", "DayofMonth": "2", "UniqueCarrier": "ZZ", "FlightNum": "7",
@@ -59,3 +62,15 @@ def test_export_replaces_only_its_years(spark, scratch, monkeypatch):
 def test_export_of_no_flights(spark, scratch, monkeypatch):
     monkeypatch.setattr(history, "read_flight_records", lambda s, f: records(spark, []))
     assert history.export_yearly_files(spark, "unused", scratch).isEmpty()
+
+
+def test_yearly_files_are_written_without_a_sort(spark, scratch, monkeypatch):
+    plans, write = [], DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", lambda self, path: (plans.append(self._df._jdf.queryExecution().toString()), write(self, path)))
+    lines = spark.range(30_000).selectExpr("concat(1990 + id % 3, '.csv') AS source_file", "cast(id AS string) AS line")
+    assert write_yearly_files(lines.coalesce(1), scratch, "header") == ["1990.csv", "1991.csv", "1992.csv"]
+    assert "Sort" not in plans[0]
+    for i in range(3):
+        with open(f"{scratch}/{1990 + i}.csv") as file:
+            first, *rest = file.read().splitlines()
+        assert first == "header" and sorted(map(int, rest)) == list(range(i, 30_000, 3))
