@@ -115,11 +115,12 @@ def _live_parts(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
 
 def _write_parts(rows: DataFrame, path: str, by: list[str]) -> None:
     """Make ``rows`` the current rows of their parts (column ``part``). Other parts
-    stay as they are."""
+    stay as they are. Rows equal in ``by`` should come in few partitions, as each
+    writes its own file."""
     spark = rows.sparkSession
     live, last = _live_parts(spark, path)
     folder = f"{path}/rows/load={last + 1}"
-    rows.hint("rebalance", *by).write.partitionBy(*by).mode("overwrite").parquet(folder)
+    rows.write.partitionBy(*by).mode("overwrite").parquet(folder)
     written = spark.read.schema(rows.schema).parquet(folder).select("part").distinct()
     parts = written.withColumn("from_load", F.lit(last + 1))
     if live is not None:
@@ -144,7 +145,8 @@ def write_typed_flight_table(typed: DataFrame, path: str) -> None:
     file, including those without a year and of months that it no longer has; other
     files' rows stay. A stopped load changes nothing."""
     part = F.coalesce("source_file", F.lit(""))
-    _write_parts(typed.withColumn("part", part), path, ["Year", "Month"])
+    rows = typed.withColumn("part", part).hint("rebalance", "Year", "Month")
+    _write_parts(rows, path, ["Year", "Month"])
 
 
 def read_typed_flight_table(spark: SparkSession, path: str) -> DataFrame:
@@ -274,7 +276,7 @@ def upsert_current(spark: SparkSession, rows: DataFrame, data: str) -> None:
     touched = rows.select("part").distinct()
     current = _read_parts(spark, data, RECORD_SCHEMA).join(touched, "part", "left_semi")
     merged = latest_per_key(current.unionByName(rows),
-                            [*FLIGHT_KEY, "part"], ["loaded_at", *LAYOUT])
+                            [*FLIGHT_KEY, "part"], ["loaded_at", *LAYOUT], together=["part"])
     _write_parts(merged, data, ["part"])
 
 
