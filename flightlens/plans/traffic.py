@@ -21,6 +21,7 @@ from flightlens.functions.text import (
 )
 from flightlens.operators.aggregate import count_by
 from flightlens.operators.joins import join_lookup
+from flightlens.operators.versions import pack_texts, unpack_texts
 from flightlens.schema import UNKNOWN_TAILS
 from flightlens.plans.loads import latest_versions
 from flightlens.sources.tables import read_flight_records
@@ -191,27 +192,29 @@ def aircraft_daily_rotations(spark: SparkSession, folder: str) -> DataFrame:
 # delivered millions of times is expanded by many tasks, not one.
 COPY_CHUNK = 1_000_000
 
-LEG_ORDER = ["_dep", "_num", "Origin", "Dest", "CRSArrTime"]
+LEG = ["Origin", "Dest", "CRSArrTime", "CRSDepTime"]
 
 
-def _distinct_legs(legs: DataFrame, extra: list[str]) -> DataFrame:
-    """Legs collapsed to one row per distinct (aircraft day, order, ``extra``)
-    with ``copies``, in day order with ``before`` (copies of earlier legs) and
+def _distinct_legs(legs: DataFrame) -> DataFrame:
+    """Legs collapsed to one row per distinct leg of an aircraft's day with
+    ``copies``, in day order with ``before`` (copies of earlier legs) and
     the next distinct leg's fields. Collapsing is an aggregation that combines
     map-side, so repeated deliveries never pile up in one window task; the
-    window sees each distinct leg of an aircraft's day once."""
-    cols = [*DAY_KEY, *LEG_ORDER, "CRSDepTime", *extra]
-    distinct = legs.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    window sees each distinct leg of an aircraft's day once. Both hold the
+    texts of a day and of a leg packed, which takes less memory."""
+    rows = pack_texts(legs.select(*DAY_KEY, "_dep", "_num", *LEG), DAY_KEY, "_day")
+    distinct = pack_texts(rows, LEG, "_leg").groupBy("_day", "_dep", "_num", "_leg").agg(F.count(F.lit(1)).alias("copies"))
     # Legs tied on the schedule order (revisions of one flight) are ordered by
     # their remaining fields, so the pairing is deterministic.
-    w = Window.partitionBy(*DAY_KEY).orderBy(*LEG_ORDER, "CRSDepTime", *extra)
+    w = Window.partitionBy("_day").orderBy("_dep", "_num", "_leg")
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    return distinct.select(
-        *cols, "copies",
+    seq = distinct.select(
+        "_day", "_leg", "copies",
         F.coalesce(F.sum("copies").over(earlier), F.lit(0)).alias("before"),
-        F.lead("Origin").over(w).alias("_next_origin"),
-        F.lead("CRSDepTime").over(w).alias("_next_dep"),
-        *[F.lead(c).over(w).alias(f"_next_{c}") for c in extra])
+        F.lead("_leg").over(w).alias("_next"))
+    for columns, name in ((DAY_KEY, "_day"), (LEG, "_leg"), ([f"_next_{c}" for c in LEG], "_next")):
+        seq = unpack_texts(seq, columns, name)
+    return seq
 
 
 def turnaround_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,11 +222,11 @@ def turnaround_times(spark: SparkSession, folder: str) -> DataFrame:
     and whether the next leg leaves from where the previous one landed.
     Identical legs are adjacent copies: each copy but the last pairs with the
     next copy, the last with the next distinct leg."""
-    seq = _distinct_legs(_flown_legs(spark, folder, need_arrival=True), [])
-    last = seq.where(F.col("_next_dep").isNotNull()).select(
+    seq = _distinct_legs(_flown_legs(spark, folder, need_arrival=True))
+    last = seq.where(F.col("_next_CRSDepTime").isNotNull()).select(
         *DAY_KEY, "Origin", "Dest", "CRSArrTime",
         (F.col("before") + F.col("copies")).alias("leg"),
-        F.col("_next_origin").alias("next_origin"), F.col("_next_dep").alias("next_dep"))
+        F.col("_next_Origin").alias("next_origin"), F.col("_next_CRSDepTime").alias("next_dep"))
     # Copies of one leg: rows before+1 .. before+copies-1, each followed by a copy.
     chunked = seq.where(F.col("copies") > 1).select(
         *DAY_KEY, "Origin", "Dest", "CRSArrTime", "CRSDepTime", "before", "copies",

@@ -6,6 +6,7 @@ import datetime as dt
 
 from flightlens.plans import traffic
 from tests.rows import records
+from tests.test_versions import shuffled_columns
 
 
 def legs_table(spark):
@@ -59,3 +60,8 @@ def test_no_flight_follows_itself(spark, monkeypatch):
     bands = sorted(map(tuple, traffic.delay_recovery_by_turnaround(spark, "unused").collect()))
     assert bands == [(30, 1, 0, 0.0), (60, 1, 0, 0.0)]
 
+
+def test_days_and_legs_are_shuffled_as_one_text_each(spark, monkeypatch):
+    df, _ = legs_table(spark)
+    monkeypatch.setattr(traffic, "read_flight_records", lambda s, f: df)
+    assert min(shuffled_columns(traffic.turnaround_times(spark, "unused"))) <= 5
