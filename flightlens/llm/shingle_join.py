@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.llm.common import for_join, slices, stored
@@ -82,13 +82,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     linked only through rows with exactly the same shingles.
     """
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    texts = texts.withColumn("digest", F.xxhash64("text"))
     kind = texts.schema["key"].dataType.simpleString()
 
     def prefix_length(n: int) -> int:
         return n - -(-percent * n // 100) + 1
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "n", "node", "tokens", "counts"]
+        names = ["key", "digest", "n", "node", "tokens", "counts"]
         for batch in batches:
             sizes = pa.compute.binary_length(batch.column(1)).to_pylist()
             for part in slices(sizes, 1 << 24):
@@ -96,15 +97,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                 sets = [shingles(t.as_py(), words) for t in rows.column(1)]
                 node = pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], pa.uint64())
                 none = pa.nulls(len(sets), pa.list_(pa.int64()))
-                yield pa.record_batch([rows.column(0), pa.array(map(len, sets), pa.int64()),
+                yield pa.record_batch([rows.column(0), rows.column(2), pa.array(map(len, sets), pa.int64()),
                                        _signed(node.to_numpy()), none, none], names)
                 tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
                 again = counts > 1
-                yield pa.record_batch([pa.nulls(1, batch.schema.field(0).type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
+                yield pa.record_batch([pa.nulls(1, batch.schema.field(0).type), *[pa.nulls(1, pa.int64())] * 3,
                                        _lists([tokens[again]]), _lists([counts[again]])], names)
 
-    found = stored(texts.mapInArrow(profile, f"key {kind}, n long, node long, tokens array<long>, counts array<long>"), "profiles")
-    profiles = found.where("n is not null").select("key", "n", "node")
+    found = stored(texts.mapInArrow(profile, f"key {kind}, digest long, n long, node long, tokens array<long>, counts array<long>"), "profiles")
+    profiles = found.where("n is not null").select("key", "digest", "n", "node")
     ranked = (found.where("n is null").select(F.explode(F.arrays_zip("tokens", "counts")).alias("x"))
               .groupBy("x.tokens").agg(F.sum("x.counts").alias("n")).orderBy(F.desc("n"), "tokens").limit(RANKED_TOKENS).toPandas())
     orders = docs.sparkSession.sparkContext.broadcast(
@@ -112,83 +113,71 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pa.compute.binary_length(batch.column(1)).to_pylist()
+            sizes = pa.compute.binary_length(batch.column(0)).to_pylist()
             for part in slices(sizes, 1 << 23):
-                sets = [s for t in batch.column(1)[part.start:part.stop] if len(s := shingles(t.as_py(), words))]
-                first = [orders.value.prefix(s, prefix_length(len(s)), 0) for s in sets]
-                node = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64)
+                found = (shingles(t.as_py(), words) for t in batch.column(0)[part.start:part.stop])
+                sets = {xxhash.xxh3_64_intdigest(s.tobytes()): s for s in found if len(s)}
+                first = [orders.value.prefix(s, prefix_length(len(s)), 0) for s in sets.values()]
                 lengths = [len(p) for p in first]
                 yield pa.record_batch([
-                    _signed(np.concatenate([np.empty(0, np.uint64), *first])), _signed(np.repeat(node, lengths)),
-                    pa.array(np.repeat([len(s) for s in sets], lengths).astype(np.int32)),
+                    _signed(np.concatenate([np.empty(0, np.uint64), *first])), _signed(np.repeat(np.array([*sets], np.uint64), lengths)),
+                    pa.array(np.repeat([len(s) for s in sets.values()], lengths).astype(np.int32)),
                     pa.array(np.concatenate([np.empty(0, np.int32), *(np.arange(n, dtype=np.int32) for n in lengths)]))],
                     ["token", "node", "n", "place"])
 
-    entries = stored(texts.mapInArrow(index, "token long, node long, n int, place int"), "prefix-index")
-    several = entries.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    several = stored(several.select("token"), "shared-tokens")
-    # Equal texts have equal entries, of which one is enough.
-    held = entries.join(several, "token").groupBy("token", "node").agg(F.min("n").alias("n"), F.min("place").alias("place"))
-    held = stored(held, "held-entries")
+    def spread(rows: DataFrame, column: str) -> DataFrame:
+        """The rows of the tokens that are found with several values of the column."""
+        rows = rows.withColumn("low", F.min(column).over(same_token)).withColumn("high", F.max(column).over(same_token))
+        return rows.where("low != high").drop("low", "high")
+
+    # All that follows needs entries by token, so they are moved once.
+    same_token = Window.partitionBy("token")
+    held = spread(texts.select("text").mapInArrow(index, "token long, node long, n int, place int"), "node")
     edited = F.struct((F.col("place") / F.col("n")).alias("edited"), "node", "n", "place")
-    buckets = held.groupBy("token").agg(F.min("n").alias("least"), F.min(edited).alias("leader"))
+    held = held.withColumn("least", F.min("n").over(same_token)).withColumn("leader", F.min(edited).over(same_token))
 
     def may_link(n: Column, place: Column, m: Column, other: Column) -> Column:
         """Whether sets of n and m tokens can be similar if no token before these places is shared."""
         return (100 + percent) * F.least(n - place, m - other) >= percent * (n + m)
 
     # An entry that could not be linked even with the smallest set of its bucket is of no use.
+    # Equal texts have equal entries, of which one is enough.
     smallest = F.greatest(F.col("least"), F.col("n") * percent / 100)
-    shared = held.join(buckets, "token").where(
-        (100 + percent) * (F.col("n") - F.col("place")) >= percent * (F.col("n") + smallest) - 1e-6)
-    shared = stored(shared, "shared-entries")
+    shared = held.where((100 + percent) * (F.col("n") - F.col("place")) >= percent * (F.col("n") + smallest) - 1e-6)
+    shared = stored(shared.distinct(), "shared-entries")
     leader = F.col("leader")
     led = (shared.where((F.col("node") != leader["node"])
                         & may_link(F.col("n"), F.col("place"), leader["n"], leader["place"]))
            .groupBy("node").agg(F.min("leader").alias("leader")).select(F.col("node").alias("a"), F.col("leader.node").alias("b")))
 
-    def sets_of(nodes: DataFrame) -> DataFrame:
-        """``(node, tokens, under_1, under_2, ...)``: whole sets and their prefixes."""
-        chosen = profiles.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
-        chosen = stored(chosen, "chosen")
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(pa.compute.binary_length(batch.column(1)).to_pylist(), 1 << 23):
-                    sets = [shingles(t.as_py(), words) for t in batch.column(1)[part.start:part.stop]]
-                    under = [[orders.value.prefix(s, prefix_length(len(s)), i) for s in sets] for i in range(1, ORDERS)]
-                    node = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64)
-                    yield pa.record_batch([_signed(node), _lists(sets), *map(_lists, under)],
-                                          ["node", "tokens", *(f"under_{i}" for i in range(1, ORDERS))])
-
-        columns = ", ".join(f"under_{i} array<long>" for i in range(1, ORDERS))
-        sets = texts.join(for_join(chosen.select("key")), "key", "left_semi").mapInArrow(run, f"node long, tokens array<long>, {columns}")
-        return stored(sets.join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of ``(a, b, a_text, b_text)`` the pairs that pass the other orders' filters and are similar."""
+        shared = lambda x, y: len(np.intersect1d(x, y, assume_unique=True))
+        for batch in batches:
+            passed = []
+            for one, other in zip(batch.column(2), batch.column(3)):
+                x, y = shingles(one.as_py(), words), shingles(other.as_py(), words)
+                under = lambda s, i: orders.value.prefix(s, prefix_length(len(s)), i)
+                both = shared(x, y) if all(shared(under(x, i), under(y, i)) for i in range(1, ORDERS)) else 0
+                passed.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs ``(a, b)`` that pass the other orders' filters and are similar."""
+        """The similar ones of the pairs ``(a, b)``. Their texts are moved, as sets take several times the room."""
         pairs = stored(pairs, "candidates")
-        sets = sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
-        under = [f"under_{i}" for i in range(1, ORDERS)]
-
-        def with_sets(rows: DataFrame, columns: list[str]) -> DataFrame:
-            for end in ("a", "b"):
-                rows = rows.join(sets.select(F.col("node").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in columns]), end)
-            return rows
-
-        passed = with_sets(pairs, under)
-        for name in under:
-            passed = passed.where(F.arrays_overlap(f"a_{name}", f"b_{name}"))
-        rows = with_sets(passed.select("a", "b"), ["tokens"])
-        both = F.size(F.array_intersect("a_tokens", "b_tokens"))
-        rows = rows.select("a", "b", both.alias("both"), (F.size("a_tokens") + F.size("b_tokens")).alias("sizes"))
-        return stored(rows.where(100 * F.col("both") >= percent * (F.col("sizes") - F.col("both"))).select("a", "b"), "similar")
+        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        chosen = (profiles.where("key is not null").join(nodes, "node", "left_semi")
+                  .groupBy("node").agg(F.min(F.struct("key", "digest")).alias("row")).select("node", "row.*"))
+        held = texts.join(for_join(stored(chosen, "chosen")), ["key", "digest"]).select("node", "text").dropDuplicates(["node"])
+        # Many pairs can have the same b, so its text joins them while they are still narrow.
+        for end in ("b", "a"):
+            pairs = pairs.join(held.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text")), end)
+        return stored(pairs.select("a", "b", "a_text", "b_text").mapInArrow(similar, "a long, b long"), "similar")
 
     links = verified(led)
     roots = components(links)
     placed = shared.join(roots, "node", "left").select("token", "node", "n", "place", F.coalesce("root", "node").alias("root"))
-    mixed = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    placed = stored(placed.join(stored(mixed.select("token"), "mixed-tokens"), "token"), "unsettled")
+    placed = stored(spread(placed, "root"), "unsettled")
     other = placed.select("token", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "root")])
     rest = placed.join(other, "token").where((F.col("root") != F.col("other_root")) & (F.col("node") < F.col("other_node"))
                                              & may_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place")))

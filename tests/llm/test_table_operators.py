@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 
 import corpus_pipeline
-from flightlens.llm import line_dedup, quality_rules, shingle_join, source_mix, vector_forest
+from flightlens.llm import common, line_dedup, quality_rules, shingle_join, source_mix, vector_forest
 from flightlens.llm.components import components
 from tests.llm.rows import ODD, documents
 
@@ -60,6 +60,18 @@ def test_near_duplicates_of_nothing(spark):
     assert shingle_join.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_take_less_room_than_the_texts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(common, "work_folder", lambda spark: str(tmp_path))
+    draw = random.Random(8)
+    rows = []
+    for i in range(0, 60, 2):
+        words = [f"w{draw.randint(0, 9999)}" for _ in range(10_000)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(["edited", *words[1:]]))]
+    found = shingle_join.near_duplicates(documents(spark, rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i, _ in rows}
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(len(text) for _, text in rows)
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_forest, "LEAF", 16)
     rng = np.random.default_rng(2)
