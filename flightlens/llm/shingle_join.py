op4_multi_order_jaccard: rule out most candidates before their texts are moved

Symptom: Shuffled data grew faster than the number of documents. Pairs that share a rare passage without being near copies become more with every document, and each had both of its texts moved.
Evidence: On 256,410 documents (0.51 GB) 77,320 candidate pairs were compared on their texts.
Fix: Each document now has a tally of its shingles in 128 classes. Tallies differ by no more than the sets do, so a large difference rules a pair out exactly, from narrow rows. The groups found stay the same.
Effect: at 0.6 GB of input CPU 844 -> 681 s, shuffle 1.72 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.75 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 13569 -> 5264 s, shuffle 54.94 -> 14.67 GB, spill 0.00 -> 0.00 GB, read 27.39 -> 28.35 GB, longest task 56 -> 40 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 728 -> 583 s, shuffle 0.38 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.85 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 139 -> 138 MB.

@@ -3,8 +3,10 @@
 Two sets of similarity ``t`` share a token among the first ``(1 - t) n + 1`` tokens of each
 in *any* order of all tokens, so candidates must share such prefix tokens under several
 orders. All orders put rare tokens first and differ in how they break ties. The first order
-makes the candidates through an index of prefix tokens, also using the tokens' places; the
-others filter them; what is left is verified on the whole sets.
+makes the candidates through an index of prefix tokens, also using the tokens' places. Each
+set has a tally, the number of its tokens in each of some classes; two tallies differ by no more than
+their sets do, so they rule out most candidates before any text is moved. The other orders
+filter the rest; what is left is verified on the whole sets.
 
 Large groups of near copies would make a candidate of every pair. Therefore each document
 is first compared with one leader, the least edited document that shares a prefix token,
@@ -29,6 +31,8 @@ from flightlens.llm.components import components
 #: broadcast below 4 MB; it affects the number of candidates, never the result.
 RANKED_TOKENS = 200_000
 ORDERS = 3
+#: Classes of a tally. It affects the number of texts that are compared, never the result.
+CLASSES = 128
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,6 +50,13 @@ def shingles(text: str, words: int) -> np.ndarray:
     return np.unique(total)
 
 
+def tallies(sets: list[np.ndarray]) -> pa.Array:
+    """How many tokens of each set are in each class, 127 at most."""
+    counts = [np.bincount((s % np.uint64(CLASSES)).view(np.int64), minlength=CLASSES) for s in sets]
+    values = np.minimum(np.concatenate(counts), 127).astype(np.int8)
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, CLASSES, dtype=np.int32), values)
+
+
 class TokenOrders:
     """Orders of all tokens: by frequency, then by a hash that differs for each order."""
 
@@ -89,7 +100,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         return n - -(-percent * n // 100) + 1
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "digest", "n", "node", "tokens", "counts"]
+        names = ["key", "digest", "n", "node", "tally", "tokens", "counts"]
         for batch in batches:
             sizes = pa.compute.binary_length(batch.column(1)).to_pylist()
             for part in slices(sizes, 1 << 24):
@@ -98,14 +109,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                 node = pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], pa.uint64())
                 none = pa.nulls(len(sets), pa.list_(pa.int64()))
                 yield pa.record_batch([rows.column(0), rows.column(2), pa.array(map(len, sets), pa.int64()),
-                                       _signed(node.to_numpy()), none, none], names)
+                                       _signed(node.to_numpy()), tallies(sets), none, none], names)
                 tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
                 again = counts > 1
                 yield pa.record_batch([pa.nulls(1, batch.schema.field(0).type), *[pa.nulls(1, pa.int64())] * 3,
-                                       _lists([tokens[again]]), _lists([counts[again]])], names)
+                                       pa.nulls(1, pa.list_(pa.int8())), _lists([tokens[again]]), _lists([counts[again]])], names)
 
-    found = stored(texts.mapInArrow(profile, f"key {kind}, digest long, n long, node long, tokens array<long>, counts array<long>"), "profiles")
-    profiles = found.where("n is not null").select("key", "digest", "n", "node")
+    found = stored(texts.mapInArrow(profile, f"key {kind}, digest long, n long, node long, tally array<tinyint>, tokens array<long>, counts array<long>"), "profiles")
+    profiles = found.where("n is not null").select("key", "digest", "n", "node", "tally")
     ranked = (found.where("n is null").select(F.explode(F.arrays_zip("tokens", "counts")).alias("x"))
               .groupBy("x.tokens").agg(F.sum("x.counts").alias("n")).orderBy(F.desc("n"), "tokens").limit(RANKED_TOKENS).toPandas())
     orders = docs.sparkSession.sparkContext.broadcast(
@@ -162,12 +173,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
                 passed.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(passed, pa.bool_()))
 
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+
+    def comparable(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs ``(a, b)`` whose tallies do not rule out that they are similar."""
+        for end in ("b", "a"):
+            pairs = pairs.join(sets.select(F.col("node").alias(end), F.col("n").alias(f"{end}_n"), F.col("tally").alias(f"{end}_tally")), end)
+        apart = F.aggregate(F.zip_with("a_tally", "b_tally", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+        return pairs.where((100 + percent) * apart <= (100 - percent) * (F.col("a_n") + F.col("b_n"))).select("a", "b")
+
     def verified(pairs: DataFrame) -> DataFrame:
         """The similar ones of the pairs ``(a, b)``. Their texts are moved, as sets take several times the room."""
-        pairs = stored(pairs, "candidates")
-        nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        chosen = (profiles.where("key is not null").join(nodes, "node", "left_semi")
-                  .groupBy("node").agg(F.min(F.struct("key", "digest")).alias("row")).select("node", "row.*"))
+        pairs = stored(pairs, "pairs")
+        sets = stored(profiles.where("key is not null").join(ends(pairs), "node", "left_semi")
+                      .groupBy("node").agg(F.min(F.struct("key", "digest", "n", "tally")).alias("row")).select("node", "row.*"), "sets")
+        pairs = stored(comparable(pairs, sets), "candidates")
+        chosen = sets.join(ends(pairs), "node", "left_semi").select("node", "key", "digest")
         held = texts.join(for_join(stored(chosen, "chosen")), ["key", "digest"]).select("node", "text").dropDuplicates(["node"])
         # Many pairs can have the same b, so its text joins them while they are still narrow.
         for end in ("b", "a"):

@@ -72,6 +72,22 @@ def test_near_duplicates_take_less_room_than_the_texts(spark, monkeypatch, tmp_p
     assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(len(text) for _, text in rows)
 
 
+def test_texts_that_share_only_a_passage_are_not_compared(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(common, "work_folder", lambda spark: str(tmp_path))
+    draw = random.Random(5)
+    passages = [[f"w{draw.randint(0, 99_999)}" for _ in range(60)] for _ in range(31)]
+    rows = [(i, " ".join(passages[i] + passages[i + 1])) for i in range(30)]
+    long = [f"w{draw.randint(0, 99_999)}" for _ in range(20_000)]
+    rows += [(30, "edited " + rows[0][1]), (31, " ".join(long)), (32, " ".join(["edited", *long]))]
+    # Rows without a key: the first has a twin with one, the second is only like one.
+    rows += [(None, rows[3][1]), (None, "edited " + rows[6][1])]
+    found = shingle_join.near_duplicates(documents(spark, rows), words=4, percent=85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found if r["doc_id"] is not None} == {i: {30: 0, 32: 31}.get(i, i) for i in range(33)}
+    assert {r["component_id"] for r in found if r["doc_id"] is None} == {3, None}
+    compared = spark.read.parquet(*map(str, tmp_path.rglob("candidates-*"))).collect()
+    assert len({frozenset(pair) for pair in compared}) == 2
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_forest, "LEAF", 16)
     rng = np.random.default_rng(2)
